@@ -1,0 +1,7 @@
+"""Streaming.
+
+The catalog jobs are daily batch refreshes of whole tables: there is no event
+stream, watermark or incremental state to maintain, so this package defines no
+streaming operators.  A caller that wants the daily run triggered by new landed
+files can start ``strata.plans.layers.medallion_run`` from its own scheduler.
+"""
