@@ -13,7 +13,8 @@ daily run) after a failure replaces or creates tables until all are current.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,10 +58,42 @@ RUN_SCHEMA = T.StructType(
 )
 
 
+PARALLEL_WRITES_CONF = "spark.strata.parallelWrites"
+DEFAULT_PARALLEL_WRITES = 6
+
+
 class SchemaCheckFailed(ValueError):
     """A landed snapshot lacks columns its Silver step needs."""
 
 
+def run_writes(spark: SparkSession, tasks: Sequence[tuple[str, Callable[[], object]]]) -> list:
+    """Run a layer's table writes as concurrent Spark jobs; results in task order.
+
+    Tables of one layer are independent, so their jobs share the cluster: a
+    small table fills executors a large one leaves idle.  At most
+    ``spark.strata.parallelWrites`` writes run at once.  When a write fails, no
+    further write starts, the running ones finish, and the first error (in
+    task order) is raised.
+    """
+    width = max(1, int(spark.conf.get(PARALLEL_WRITES_CONF, str(DEFAULT_PARALLEL_WRITES))))
+    if width == 1 or len(tasks) <= 1:
+        return [(name, fn()) for name, fn in tasks]
+    with ThreadPoolExecutor(max_workers=min(width, len(tasks))) as pool:
+        futures = [(name, pool.submit(fn)) for name, fn in tasks]
+        results, first_error = [], None
+        for name, fut in futures:
+            try:
+                results.append((name, fut.result()))
+            except BaseException as exc:
+                if first_error is None:
+                    first_error = exc
+                    for _, other in futures:
+                        other.cancel()
+        if first_error is not None:
+            raise first_error
+        return results
+
+
 def _layer_tables(spark: SparkSession, layers: Layers, layer: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     return {t: read_table(spark, layers.table(layer, t)) for t in tables}
 
@@ -71,11 +104,15 @@ def bronze_load_rows(
     spark: SparkSession, landing: str, layers: Layers, tables: Sequence[str] = SOURCE_TABLES
 ) -> list[tuple[str, int]]:
     layers.ensure(spark, "bronze")
-    rows = []
-    for t in tables:
-        snapshot = read_snapshot(spark, snapshot_path(landing, t))
-        rows.append((t, overwrite_table(snapshot, layers.table("bronze", t), fmt=layers.fmt)))
-    return rows
+    # Resolve every snapshot first: a missing one fails the job before any write.
+    snapshots = {t: read_snapshot(spark, snapshot_path(landing, t)) for t in tables}
+    return run_writes(
+        spark,
+        [
+            (t, lambda t=t: overwrite_table(snapshots[t], layers.table("bronze", t), fmt=layers.fmt))
+            for t in tables
+        ],
+    )
 
 
 def bronze_load(
@@ -107,12 +144,15 @@ def silver_build_rows(
     inputs = dict(bronze) if bronze is not None else _layer_tables(spark, layers, "bronze", tables)
     check_silver_inputs(inputs)
     layers.ensure(spark, "silver")
-    rows = []
-    for t, df in inputs.items():
-        shaped = silver_table(t, df)
-        n = overwrite_table(shaped, layers.table("silver", t), fmt=layers.fmt)
-        rows.append((t, n, len(shaped.columns)))
-    return rows
+    shaped = {t: silver_table(t, df) for t, df in inputs.items()}
+    written = run_writes(
+        spark,
+        [
+            (t, lambda t=t: overwrite_table(shaped[t], layers.table("silver", t), fmt=layers.fmt))
+            for t in shaped
+        ],
+    )
+    return [(t, n, len(shaped[t].columns)) for t, n in written]
 
 
 def silver_build(
@@ -137,9 +177,14 @@ def gold_copies(
     """Publish the six Silver tables unchanged to Gold: ``(table_name, row_count, column_count)``."""
     inputs = dict(silver) if silver is not None else _layer_tables(spark, layers, "silver", SOURCE_TABLES)
     layers.ensure(spark, "gold")
-    rows = []
-    for t, df in inputs.items():
-        rows.append((t, overwrite_table(df, layers.table("gold", t), fmt=layers.fmt), len(df.columns)))
+    written = run_writes(
+        spark,
+        [
+            (t, lambda t=t: overwrite_table(inputs[t], layers.table("gold", t), fmt=layers.fmt))
+            for t in inputs
+        ],
+    )
+    rows = [(t, n, len(inputs[t].columns)) for t, n in written]
     return spark.createDataFrame(rows, SHAPE_SCHEMA)
 
 
@@ -153,10 +198,13 @@ def gold_build_rows(
     inputs = dict(silver) if silver is not None else _layer_tables(spark, layers, "silver", SOURCE_TABLES)
     layers.ensure(spark, "gold")
     outputs = gold_tables(inputs, dated=False, hot_key_rows=hot_key_rows)
-    return [
-        (name, overwrite_table(df, layers.table("gold", name), fmt=layers.fmt))
-        for name, df in outputs.items()
-    ]
+    return run_writes(
+        spark,
+        [
+            (n, lambda n=n: overwrite_table(outputs[n], layers.table("gold", n), fmt=layers.fmt))
+            for n in outputs
+        ],
+    )
 
 
 def gold_build(
@@ -201,10 +249,13 @@ def warehouse_build_rows(
         raise TableExistsError(f"warehouse tables already exist: {existing}")
     outputs = _warehouse_outputs(spark, layers, silver, as_of, hot_key_rows)
     layers.ensure(spark, "warehouse")
-    return [
-        (name, create_table(df, layers.table("warehouse", name), fmt=layers.fmt))
-        for name, df in outputs.items()
-    ]
+    return run_writes(
+        spark,
+        [
+            (n, lambda n=n: create_table(outputs[n], layers.table("warehouse", n), fmt=layers.fmt))
+            for n in outputs
+        ],
+    )
 
 
 def warehouse_build(
@@ -245,13 +296,13 @@ def warehouse_refresh_rows(
     for n in present:
         aligned_to_table(spark, outputs[n], names[n])
     layers.ensure(spark, "warehouse")
-    rows = []
-    for n, df in outputs.items():
+
+    def write(n: str) -> int:
         if n in present:
-            rows.append((n, refresh_table(df, names[n])))
-        else:
-            rows.append((n, create_table(df, names[n], fmt=layers.fmt)))
-    return rows
+            return refresh_table(outputs[n], names[n])
+        return create_table(outputs[n], names[n], fmt=layers.fmt)
+
+    return run_writes(spark, [(n, lambda n=n: write(n)) for n in outputs])
 
 
 def warehouse_refresh(

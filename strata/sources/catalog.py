@@ -6,8 +6,8 @@ Tables are managed tables in a configurable format, Parquet by default.
 Parquet has no transaction log, so a plain overwrite deletes the old files
 before the new query runs, and a failing query would leave an empty or missing
 table.  Every writer here therefore materializes the new rows into a staging
-table first; only when that succeeds is the target swapped (drop, then rename)
-or overwritten from the staged copy.  The swap itself is a short metadata step
+table first; only when that succeeds does it take the target's place (drop,
+then rename).  The swap itself is a short metadata step
 and is not atomic across the two statements.  With a transactional format
 (``delta``, ``iceberg``) the overwrite is a single atomic commit instead.
 """
@@ -233,16 +233,22 @@ def refresh_table(df: DataFrame, name: str) -> int:
     """Replace all rows of the existing table ``name``, keeping its definition.
 
     Columns are matched by name (see ``aligned_to_table``); a mismatch is
-    rejected before anything is written.  The result is staged first, so a
-    failing query leaves the old rows in place.  Returns the rows written.
+    rejected before anything is written.  The rows are written once, into a
+    staging table created ``LIKE`` the target (same columns, types, format and
+    partitioning), which then takes the target's place.  A failing query leaves
+    the old rows in place.  Returns the rows written.
     """
     spark = df.sparkSession
     target = _resolve(spark, name)
     aligned = aligned_to_table(spark, df, target)
     stage = _stage_name(target)
-    rows = _stage(aligned, stage, "parquet")
+    spark.sql(f"CREATE TABLE {stage} LIKE {target}")
+    obs = Observation()
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {stage}")
-    finally:
+        aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(stage)
+    except BaseException:
         _drop_quietly(spark, stage)
-    return rows
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    spark.sql(f"ALTER TABLE {stage} RENAME TO {_db_and_table(target)}")
+    return int(obs.get["rows"])
