@@ -10,11 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import missing_columns, qcol, resolve_column, resolve_columns
+from strata.functions.columns import (
+    missing_columns,
+    qcol,
+    resolve_column,
+    resolve_columns,
+    resolve_present,
+)
 from strata.functions.flags import flag_is_true
 from strata.operators.joins import anti_join
 from strata.operators.projection import add_null_flags
@@ -283,6 +289,87 @@ def row_count_check(
     return out
 
 
+def nation_spelling_variants(cards: DataFrame) -> DataFrame:
+    """Nation values that differ only in case or surrounding blanks.
+
+    The bar chart groups values exactly as stored, so 'Osteria' and 'OSTERIA '
+    are separate bars.  One row per stored spelling whose normalized form
+    (trimmed, lower case) has more than one spelling: ``(normalized_nation,
+    CardNation, card_count, spellings)``.  The grouping runs over the per-value
+    counts, which hold one row per distinct stored value.
+    """
+    nation = resolve_column(cards, "CardNation")
+    counts = (
+        cards.where(qcol(nation).isNotNull())
+        .groupBy(qcol(nation).alias("CardNation"))
+        .agg(F.count(F.lit(1)).alias("card_count"))
+        .withColumn("normalized_nation", F.lower(F.trim(F.col("CardNation"))))
+    )
+    spellings = counts.groupBy("normalized_nation").agg(F.count(F.lit(1)).alias("spellings"))
+    return (
+        counts.join(spellings.where(F.col("spellings") > 1), "normalized_nation", "inner")
+        .select("normalized_nation", "CardNation", "card_count", F.col("spellings").cast("int"))
+    )
+
+
+def audit_date_anomalies(
+    tables: Mapping[str, DataFrame], as_of: Column | None = None
+) -> DataFrame:
+    """Audit-time problems per table, before Silver drops the audit columns.
+
+    ``(table_name, row_count, null_modified, backdated, late_stamped)``:
+    ModifiedDate NULL, earlier than CreatedDate, or later than ``as_of`` (the
+    extract time; by default the current time of the query as a UTC wall-clock
+    time, since audit columns are stored without a time zone).  Tables without
+    both audit columns are skipped.
+    """
+    now = as_of if as_of is not None else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    parts = []
+    for name, df in tables.items():
+        present = resolve_present(df, ("CreatedDate", "ModifiedDate"))
+        if len(present) < 2:
+            continue
+        created, modified = qcol(present[0]), qcol(present[1])
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(modified.isNull()).alias("null_modified"),
+                F.count_if(modified < created).alias("backdated"),
+                F.count_if(modified > now).alias("late_stamped"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    if not parts:
+        raise ValueError("no table has both audit columns")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def veteran_flag_conflicts(cards: DataFrame, columns: Sequence[str] = VETERAN_COLUMNS) -> DataFrame:
+    """Card rows whose veteran statistics disagree with IsVeteran.
+
+    ``(CardId, IsVeteran, filled_columns, reason)``: ``veteran_stats_missing``
+    when the flag is true but some veteran column is NULL, ``stats_without_veteran``
+    when the flag is false or NULL but some veteran column is filled.  Repeated
+    rows stay repeated.
+    """
+    names = resolve_columns(cards, columns)
+    key = resolve_column(cards, CARD_KEY)
+    flag = resolve_column(cards, VETERAN)
+    filled = sum((qcol(c).isNotNull().cast("int") for c in names), F.lit(0))
+    is_vet = F.coalesce(flag_is_true(cards, VETERAN), F.lit(False))
+    tagged = cards.select(
+        qcol(key).alias(CARD_KEY),
+        qcol(flag).alias(VETERAN),
+        filled.alias("filled_columns"),
+        F.when(is_vet & (filled < len(names)), F.lit("veteran_stats_missing"))
+        .when(~is_vet & (filled > 0), F.lit("stats_without_veteran"))
+        .alias("reason"),
+    )
+    return tagged.where(F.col("reason").isNotNull())
+
+
 # --- Reference SQL over the raw source tables -------------------------------------------
 
 # Column lists of the six source tables, as stored.
@@ -428,3 +515,32 @@ LANDING_SCHEMA_CHECK_SQL = (
     "len(list_filter(req.required, lambda x: NOT list_contains(cols.names, lower(x)))) = 0 AS ok "
     "FROM req JOIN cols ON req.t = cols.t"
 )
+
+NATION_SPELLING_VARIANTS_SQL = """
+WITH c AS (SELECT CardNation, count(*) AS card_count, lower(trim(CardNation)) AS normalized_nation
+           FROM cards WHERE CardNation IS NOT NULL GROUP BY CardNation),
+     s AS (SELECT normalized_nation, CAST(count(*) AS INTEGER) AS spellings FROM c GROUP BY normalized_nation)
+SELECT c.normalized_nation, c.CardNation, c.card_count, s.spellings
+FROM c JOIN s ON c.normalized_nation = s.normalized_nation
+WHERE s.spellings > 1
+"""
+
+AUDIT_DATE_ANOMALIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    "count(*) FILTER (WHERE ModifiedDate IS NULL) AS null_modified, "
+    "count(*) FILTER (WHERE ModifiedDate < CreatedDate) AS backdated, "
+    "count(*) FILTER (WHERE ModifiedDate > CAST(now() AT TIME ZONE 'UTC' AS TIMESTAMP)) AS late_stamped "
+    f"FROM {t}"
+    for t in SOURCE_COLUMNS
+)
+
+_VETERAN_FILLED = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in VETERAN_COLUMNS)
+
+VETERAN_FLAG_CONFLICTS_SQL = f"""
+SELECT CardId, IsVeteran, filled_columns,
+       CASE WHEN coalesce(IsVeteran, false) THEN 'veteran_stats_missing'
+            ELSE 'stats_without_veteran' END AS reason
+FROM (SELECT CardId, IsVeteran, {_VETERAN_FILLED} AS filled_columns FROM cards) v
+WHERE (coalesce(IsVeteran, false) AND filled_columns < {len(VETERAN_COLUMNS)})
+   OR (NOT coalesce(IsVeteran, false) AND filled_columns > 0)
+"""

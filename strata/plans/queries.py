@@ -368,6 +368,21 @@ def spawn_fanout_by_card(spark: SparkSession, landing: str) -> DataFrame:
     return audits.spawn_fanout_by_card(src["cards"], src["spawnables"])
 
 
+def nation_spelling_variants(spark: SparkSession, landing: str) -> DataFrame:
+    """Nation values that differ only in case or blanks, with their card counts."""
+    return audits.nation_spelling_variants(source_tables(spark, landing)["cards"])
+
+
+def audit_date_anomalies(spark: SparkSession, landing: str) -> DataFrame:
+    """NULL, back-dated and late ModifiedDate counts of every landed table."""
+    return audits.audit_date_anomalies(source_tables(spark, landing))
+
+
+def veteran_flag_conflicts(spark: SparkSession, landing: str) -> DataFrame:
+    """Card rows whose veteran statistics disagree with IsVeteran."""
+    return audits.veteran_flag_conflicts(source_tables(spark, landing)["cards"])
+
+
 def duplicate_card_ids(spark: SparkSession, landing: str) -> DataFrame:
     """Card keys stored more than once, with their number of distinct versions."""
     return audits.duplicate_card_ids(source_tables(spark, landing)["cards"])

@@ -60,6 +60,9 @@ CASES = {
     "warehouse_refresh": (q.warehouse_refresh, layers.GOLD_BUILD_COUNTS_SQL),
     "gold_parity_check": (q.gold_parity_check, q.GOLD_PARITY_SQL),
     "medallion_run": (q.medallion_run, layers.MEDALLION_RUN_COUNTS_SQL),
+    "nation_spelling_variants": (q.nation_spelling_variants, audits.NATION_SPELLING_VARIANTS_SQL),
+    "audit_date_anomalies": (q.audit_date_anomalies, audits.AUDIT_DATE_ANOMALIES_SQL),
+    "veteran_flag_conflicts": (q.veteran_flag_conflicts, audits.VETERAN_FLAG_CONFLICTS_SQL),
 }
 
 # The layer jobs write dozens of tables; checking them on one data set is enough.
