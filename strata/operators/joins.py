@@ -146,6 +146,10 @@ def inner_join(
     _check_clashes(left, right, lk, rk)
     if rk != lk:
         right = right.withColumnRenamed(rk, lk)
+    # NULL keys never match; dropping them here keeps the filter at the scans,
+    # which the nondeterministic salt would otherwise block.
+    left = left.where(qcol(lk).isNotNull())
+    right = right.where(qcol(lk).isNotNull())
     out_cols = [qcol(c) for c in left.columns] + [
         qcol(c) for c in right.columns if c != lk
     ]
