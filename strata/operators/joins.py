@@ -15,8 +15,10 @@ a proven bound.
   uses salt 0.  The heavy-key table is broadcast; its size is bounded as above.
 
 The result is exact: every pair is produced once, none is dropped or capped.
-The salt is derived from each row's position in its input partition, which is
-stable when a lost partition is recomputed from the same input.
+A split row's bucket is a hash of its input partition id and its content, so a
+lost partition recomputed from the same rows gets the same salts whatever their
+order.  Exact copies within one input partition share a bucket; that bounds any
+leftover imbalance by the input split size, not by the size of the key.
 """
 
 from __future__ import annotations
@@ -95,15 +97,26 @@ def _hot_table(
     return spark.createDataFrame(plan, schema)
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return False
+
+
 def _salted(df: DataFrame, key: str, hot: DataFrame, split_when: bool) -> DataFrame:
     """``df`` plus ``_salt``: split (round-robin) or replicated rows for heavy keys, 0 otherwise."""
     tagged = df.join(F.broadcast(hot), qcol(key).eqNullSafe(F.col(_HK)), "left")
     buckets = F.col(_BUCKETS)
     split = F.col(_SPLIT_LEFT) if split_when else ~F.col(_SPLIT_LEFT)
-    position = F.monotonically_increasing_id()
+    hashable = [qcol(f.name) for f in df.schema.fields if not _has_map(f.dataType)]
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
     salts = (
         F.when(buckets.isNull(), F.array(F.lit(0)))
-        .when(split, F.array(F.pmod(position, buckets.cast("long")).cast("int")))
+        .when(split, F.array(F.pmod(spread, buckets.cast("long")).cast("int")))
         .otherwise(F.sequence(F.lit(0), buckets - 1))
     )
     return tagged.select(*[qcol(c) for c in df.columns], F.explode(salts).alias(_SALT))

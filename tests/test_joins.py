@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import bag_of
 from strata.operators import anti_join, inner_join, semi_join
@@ -85,3 +86,19 @@ def test_inner_join_property(spark, left, right, hot):
     l_df, r_df = _frames(spark, left, right)
     out = inner_join(l_df, r_df, "CardId", hot_key_rows=hot)
     assert bag_of(out) == _brute_inner(left, right)
+
+
+def test_salted_join_spreads_a_heavy_key_over_partitions(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left_rows, right_rows = _skewed()
+        left, right = _frames(spark, left_rows, right_rows)
+        out = inner_join(left, right, "CardId", hot_key_rows=10).where("CardId = 1")
+        per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 2 * (200 + 20)
+        assert len(per_task) >= 4 and max(per_task) < sum(per_task) / 2
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
