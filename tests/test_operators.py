@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,3 +126,26 @@ def test_multiset_difference_counts_multiplicity(spark):
     assert (r.a_rows, r.b_rows, r.only_in_a, r.only_in_b) == (3, 2, 2, 1)
     same = multiset_difference(a, a).collect()[0]
     assert (same.only_in_a, same.only_in_b) == (0, 0)
+
+
+_row = st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from(["", "a", "A "])))
+
+
+@settings(max_examples=20, deadline=None)
+@given(a=st.lists(_row, max_size=15), b=st.lists(_row, max_size=15))
+def test_multiset_difference_matches_counters(spark, a, b):
+    left = spark.createDataFrame(a, "k int, v string")
+    right = spark.createDataFrame(b, "k int, v string")
+    r = multiset_difference(left, right).collect()[0]
+    ca, cb = Counter(a), Counter(b)
+    assert (r.a_rows, r.b_rows) == (len(a), len(b))
+    assert r.only_in_a == sum((ca - cb).values())
+    assert r.only_in_b == sum((cb - ca).values())
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=st.lists(_row, max_size=20))
+def test_null_profile_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "k int, v string")
+    prof = null_profile(df).collect()[0]
+    assert (prof.k, prof.v) == (sum(r[0] is None for r in rows), sum(r[1] is None for r in rows))
