@@ -183,12 +183,17 @@ def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
 def create_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
     """Create ``name`` from ``df``; refuse (``TableExistsError``) if it already exists.
 
-    An existing table is left unchanged.  Returns the number of rows written.
+    The table's layer (database) is created first if absent.  An existing table
+    is left unchanged.  Returns the number of rows written.
     """
     spark = df.sparkSession
     target = _resolve(spark, name)
     if spark.catalog.tableExists(target):
         raise TableExistsError(f"table {name} already exists")
+    parts = split_name(target)
+    if len(parts) >= 2:
+        database = ".".join("`" + p.replace("`", "``") + "`" for p in parts[:-1])
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     stage = _stage_name(target)
     rows = _stage(df, stage, fmt)
     if spark.catalog.tableExists(target):

@@ -114,3 +114,12 @@ def test_read_table_by_two_and_three_part_names(spark, layer):
     assert table_exists(spark, name.upper())
     with pytest.raises(AnalysisException):
         read_table(spark, layer.table("silver", "unknown"))
+
+
+def test_create_once_creates_the_layer(spark):
+    lay = fresh_layers(spark)
+    name = lay.table("newlayer", "t")
+    assert not spark.catalog.databaseExists(lay.database("newlayer"))
+    create_table(spark.createDataFrame([(1,)], "a int"), name)
+    assert spark.catalog.databaseExists(lay.database("newlayer"))
+    assert read_table(spark, name).count() == 1
