@@ -94,31 +94,21 @@ def multiset_difference(
     if not pairs:
         raise ValueError("the two tables share no column")
     names = [f"c{i}" for i in range(len(pairs))]
-    ta = a.select(
-        *[qcol(ca).alias(n) for (ca, _), n in zip(pairs, names)],
-        F.lit(1).alias("_in_a"),
-        F.lit(0).alias("_in_b"),
-    )
-    tb = b.select(
-        *[qcol(cb).alias(n) for (_, cb), n in zip(pairs, names)],
-        F.lit(0).alias("_in_a"),
-        F.lit(1).alias("_in_b"),
-    )
+    # Both sides get the same column names in the same order, so a positional union
+    # is exact and cheaper to analyze than a union by name.
+    ta = a.select(*[qcol(ca).alias(n) for (ca, _), n in zip(pairs, names)], F.lit(True).alias("_in_a"))
+    tb = b.select(*[qcol(cb).alias(n) for (_, cb), n in zip(pairs, names)], F.lit(False).alias("_in_a"))
     grouped = (
-        ta.unionByName(tb)
+        ta.union(tb)
         .groupBy(*names)
-        .agg(F.sum("_in_a").alias("na"), F.sum("_in_b").alias("nb"))
+        .agg(F.count_if(F.col("_in_a")).alias("na"), F.count_if(~F.col("_in_a")).alias("nb"))
     )
     zero = F.lit(0).cast("bigint")
     return grouped.agg(
-        F.coalesce(F.sum("na"), zero).cast("bigint").alias("a_rows"),
-        F.coalesce(F.sum("nb"), zero).cast("bigint").alias("b_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))), zero)
-        .cast("bigint")
-        .alias("only_in_a"),
-        F.coalesce(F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))), zero)
-        .cast("bigint")
-        .alias("only_in_b"),
+        F.coalesce(F.sum("na"), zero).alias("a_rows"),
+        F.coalesce(F.sum("nb"), zero).alias("b_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))), zero).alias("only_in_a"),
+        F.coalesce(F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))), zero).alias("only_in_b"),
     )
 
 
