@@ -8,7 +8,7 @@ over the raw source tables (``cards``, ``spawnables``, ...), sits beside it.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -125,35 +125,51 @@ def spawn_chain_report(chain: DataFrame) -> DataFrame:
     return keep_columns(chain, SPAWN_REPORT_COLUMNS)
 
 
-def gold_tables(
+def gold_builders(
     silver: Mapping[str, DataFrame],
     *,
     dated: bool = False,
     as_of: _dt.date | str | None = None,
     hot_key_rows: int | None = None,
-) -> dict[str, DataFrame]:
-    """The eleven Gold outputs from the six Silver tables.
+) -> dict[str, Callable[[], DataFrame]]:
+    """Functions building each of the eleven Gold outputs from the six Silver tables.
 
+    Building a join output counts its heavy keys (one small job), so a caller
+    writing the tables concurrently calls each builder in its own writer.
     ``dated`` selects the warehouse shape of spawn_chain (fixed columns plus the
     build date) instead of the lakehouse shape (all child columns).
     """
     cards, spawnables, exile = silver["cards"], silver["spawnables"], silver["exile"]
-    if dated:
-        chain = spawn_chain_dated(cards, spawnables, as_of=as_of, hot_key_rows=hot_key_rows)
-    else:
-        chain = spawn_chain(cards, spawnables, hot_key_rows=hot_key_rows)
-    out = {
+
+    def chain() -> DataFrame:
+        if dated:
+            return spawn_chain_dated(cards, spawnables, as_of=as_of, hot_key_rows=hot_key_rows)
+        return spawn_chain(cards, spawnables, hot_key_rows=hot_key_rows)
+
+    out: dict[str, Callable[[], DataFrame]] = {
         "spawn_chain": chain,
-        "eligible_for_forecast": eligible_for_forecast(cards),
-        "veteran_cards": veteran_cards(cards),
-        "permanent_pool_cards": permanent_pool_cards(cards),
-        "exile_data": exile_data(cards, exile, hot_key_rows=hot_key_rows),
+        "eligible_for_forecast": lambda: eligible_for_forecast(cards),
+        "veteran_cards": lambda: veteran_cards(cards),
+        "permanent_pool_cards": lambda: permanent_pool_cards(cards),
+        "exile_data": lambda: exile_data(cards, exile, hot_key_rows=hot_key_rows),
     }
     for name in SOURCE_TABLES:
-        out[name] = silver[name]
+        out[name] = lambda name=name: silver[name]
     return out
 
 
+def gold_tables(
+    silver: Mapping[str, DataFrame],
+    *,
+    dated: bool = False,
+    as_of: _dt.date | str | None = None,
+    hot_key_rows: int | None = None,
+) -> dict[str, DataFrame]:
+    """The eleven Gold outputs from the six Silver tables (see ``gold_builders``)."""
+    builders = gold_builders(silver, dated=dated, as_of=as_of, hot_key_rows=hot_key_rows)
+    return {name: build() for name, build in builders.items()}
+
+
 # --- Reference SQL over the raw source tables -------------------------------------------
 
 _CARDS_23 = ", ".join(CARD_COLUMNS)

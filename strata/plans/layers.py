@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from strata.plans import gold as _gold
 from strata.plans.audits import landing_schema_rows
 from strata.plans.card_catalog import GOLD_TABLES, SOURCE_TABLES
-from strata.plans.gold import gold_tables, silver_table
+from strata.plans.gold import gold_builders, silver_table
 from strata.sources.catalog import (
     Layers,
     TableExistsError,
@@ -197,12 +197,12 @@ def gold_build_rows(
 ) -> list[tuple[str, int]]:
     inputs = dict(silver) if silver is not None else _layer_tables(spark, layers, "silver", SOURCE_TABLES)
     layers.ensure(spark, "gold")
-    outputs = gold_tables(inputs, dated=False, hot_key_rows=hot_key_rows)
+    builders = gold_builders(inputs, dated=False, hot_key_rows=hot_key_rows)
     return run_writes(
         spark,
         [
-            (n, lambda n=n: overwrite_table(outputs[n], layers.table("gold", n), fmt=layers.fmt))
-            for n in outputs
+            (n, lambda n=n: overwrite_table(builders[n](), layers.table("gold", n), fmt=layers.fmt))
+            for n in builders
         ],
     )
 
@@ -225,15 +225,15 @@ def gold_build(
 
 # --- Warehouse Gold -----------------------------------------------------------------------
 
-def _warehouse_outputs(
+def _warehouse_builders(
     spark: SparkSession,
     layers: Layers,
     silver: Mapping[str, DataFrame] | None,
     as_of: _dt.date | str | None,
     hot_key_rows: int | None,
-) -> dict[str, DataFrame]:
+) -> dict[str, Callable[[], DataFrame]]:
     inputs = dict(silver) if silver is not None else _layer_tables(spark, layers, "silver", SOURCE_TABLES)
-    return gold_tables(inputs, dated=True, as_of=as_of, hot_key_rows=hot_key_rows)
+    return gold_builders(inputs, dated=True, as_of=as_of, hot_key_rows=hot_key_rows)
 
 
 def warehouse_build_rows(
@@ -247,13 +247,13 @@ def warehouse_build_rows(
     existing = [n for n in GOLD_TABLES if table_exists(spark, layers.table("warehouse", n))]
     if existing:
         raise TableExistsError(f"warehouse tables already exist: {existing}")
-    outputs = _warehouse_outputs(spark, layers, silver, as_of, hot_key_rows)
+    builders = _warehouse_builders(spark, layers, silver, as_of, hot_key_rows)
     layers.ensure(spark, "warehouse")
     return run_writes(
         spark,
         [
-            (n, lambda n=n: create_table(outputs[n], layers.table("warehouse", n), fmt=layers.fmt))
-            for n in outputs
+            (n, lambda n=n: create_table(builders[n](), layers.table("warehouse", n), fmt=layers.fmt))
+            for n in builders
         ],
     )
 
@@ -286,13 +286,15 @@ def warehouse_refresh_rows(
     hot_key_rows: int | None = None,
     create_missing: bool = False,
 ) -> list[tuple[str, int]]:
-    outputs = _warehouse_outputs(spark, layers, silver, as_of, hot_key_rows)
-    names = {n: layers.table("warehouse", n) for n in outputs}
+    builders = _warehouse_builders(spark, layers, silver, as_of, hot_key_rows)
+    names = {n: layers.table("warehouse", n) for n in builders}
     present = {n for n, full in names.items() if table_exists(spark, full)}
-    absent = [n for n in outputs if n not in present]
+    absent = [n for n in builders if n not in present]
     if absent and not create_missing:
         raise TableMissingError(f"warehouse tables missing: {absent}")
-    # Check every column mapping before the first write, so a mismatch changes nothing.
+    # Build every output and check its column mapping before the first write, so a
+    # mismatch changes nothing.
+    outputs = dict(run_writes(spark, [(n, builders[n]) for n in builders]))
     for n in present:
         aligned_to_table(spark, outputs[n], names[n])
     layers.ensure(spark, "warehouse")
