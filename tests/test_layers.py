@@ -132,3 +132,14 @@ def test_gold_and_warehouse_agree_on_shared_columns(spark, landing):
     layers.warehouse_build_rows(spark, lay, silver)
     for t in GOLD_TABLES:
         assert _equal(read_table(spark, lay.table("gold", t)), read_table(spark, lay.table("warehouse", t))), t
+
+
+def test_daily_job_on_empty_snapshots(spark, landing):
+    lay = fresh_layers(spark)
+    area = fresh_folder(spark, "landing")
+    staging = lay.database("staging")
+    for t, df in source_tables(spark, landing).items():
+        write_snapshot(df.where(F.lit(False)), snapshot_path(area, t), staging_database=staging)
+    counts = _counts(layers.medallion_run(spark, area, lay, as_of="2024-06-01"))
+    assert len(counts) == 34 and set(counts.values()) == {0}
+    assert read_table(spark, lay.table("warehouse", "spawn_chain")).columns[-1] == "createddate"
