@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,6 +34,7 @@ from strata.sources.catalog import (
     table_exists,
 )
 from strata.sources.landing import read_snapshot, snapshot_path
+from strata.sources.parallel import run_concurrently
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -58,40 +58,13 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-PARALLEL_WRITES_CONF = "spark.strata.parallelWrites"
-DEFAULT_PARALLEL_WRITES = 6
-
-
 class SchemaCheckFailed(ValueError):
     """A landed snapshot lacks columns its Silver step needs."""
 
 
 def run_writes(spark: SparkSession, tasks: Sequence[tuple[str, Callable[[], object]]]) -> list:
-    """Run a layer's table writes as concurrent Spark jobs; results in task order.
-
-    Tables of one layer are independent, so their jobs share the cluster: a
-    small table fills executors a large one leaves idle.  At most
-    ``spark.strata.parallelWrites`` writes run at once.  When a write fails, no
-    further write starts, the running ones finish, and the first error (in
-    task order) is raised.
-    """
-    width = max(1, int(spark.conf.get(PARALLEL_WRITES_CONF, str(DEFAULT_PARALLEL_WRITES))))
-    if width == 1 or len(tasks) <= 1:
-        return [(name, fn()) for name, fn in tasks]
-    with ThreadPoolExecutor(max_workers=min(width, len(tasks))) as pool:
-        futures = [(name, pool.submit(fn)) for name, fn in tasks]
-        results, first_error = [], None
-        for name, fut in futures:
-            try:
-                results.append((name, fut.result()))
-            except BaseException as exc:
-                if first_error is None:
-                    first_error = exc
-                    for _, other in futures:
-                        other.cancel()
-        if first_error is not None:
-            raise first_error
-        return results
+    """Write a layer's tables as concurrent Spark jobs (see ``run_concurrently``)."""
+    return run_concurrently(spark, tasks)
 
 
 def _layer_tables(spark: SparkSession, layers: Layers, layer: str, tables: Sequence[str]) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """Multi-table ingest: extract each source table and land it as a Parquet snapshot.
 
-Each table is tried independently.  A connection error is retried at once (or
+Each table is tried independently, and several tables are extracted at once
+(``spark.strata.parallelWrites``).  A connection error is retried at once (or
 after ``delay_seconds``) up to ``max_attempts`` attempts in total; a login error
 or any other error ends that table after the failing attempt.  Because Spark is
 lazy, an attempt covers both the read and the staging write that forces it.
@@ -31,6 +32,7 @@ from strata.sources.landing import (
     snapshot_path,
     stage_snapshot,
 )
+from strata.sources.parallel import run_concurrently
 
 CONNECTION_ERROR = "connection_error"
 LOGIN_ERROR = "login_error"
@@ -74,6 +76,18 @@ class IngestFailed(RuntimeError):
 _SQLSTATE_KINDS = {"08": CONNECTION_ERROR, "28": LOGIN_ERROR}
 
 
+# Exception class names that mark connection and login failures when a driver
+# reports no SQLSTATE.
+_CONNECTION_NAMES = (
+    "java.net.ConnectException",
+    "java.net.SocketTimeoutException",
+    "java.net.UnknownHostException",
+    "SQLNonTransientConnectionException",
+    "SQLTransientConnectionException",
+)
+_LOGIN_NAMES = ("SQLInvalidAuthorizationSpecException",)
+
+
 def _java_chain(exc: BaseException):
     java = getattr(exc, "java_exception", None)
     seen = 0
@@ -83,13 +97,19 @@ def _java_chain(exc: BaseException):
         seen += 1
 
 
+def _kind_of_state(state) -> str | None:
+    return _SQLSTATE_KINDS.get(str(state)[:2]) if state else None
+
+
 def classify_error(exc: BaseException) -> str:
     """Classify an extract failure as connection, login or other.
 
-    Python exceptions: ``ConnectionError`` (and ``TimeoutError``) are connection
-    errors, ``PermissionError`` is a login error.  Errors raised in the JVM are
-    walked along their cause chain for a ``java.sql.SQLException`` whose
-    SQLSTATE class is 08 (connection) or 28 (authorization).
+    In order: Python ``PermissionError`` is a login error and ``ConnectionError``
+    or ``TimeoutError`` a connection error; a SQLSTATE of class 08 (connection)
+    or 28 (authorization), from a PySpark error or a ``java.sql.SQLException``
+    anywhere in the JVM cause chain; finally the JDBC exception class names of
+    connection and login failures in the error text.  Drivers differ, so the
+    ingest functions accept another classifier.
     """
     chain: list[BaseException] = []
     e: BaseException | None = exc
@@ -102,15 +122,26 @@ def classify_error(exc: BaseException) -> str:
         if isinstance(item, (ConnectionError, TimeoutError)):
             return CONNECTION_ERROR
     for item in chain:
+        getter = getattr(item, "getSqlState", None)
+        if callable(getter):
+            try:
+                kind = _kind_of_state(getter())
+            except Exception:
+                kind = None
+            if kind:
+                return kind
         for java in _java_chain(item):
             try:
-                state = java.getSQLState() if hasattr(java, "getSQLState") else None
+                kind = _kind_of_state(java.getSQLState()) if hasattr(java, "getSQLState") else None
             except Exception:
-                state = None
-            if state:
-                kind = _SQLSTATE_KINDS.get(str(state)[:2])
-                if kind:
-                    return kind
+                kind = None
+            if kind:
+                return kind
+    text = " ".join(str(item) for item in chain)
+    if any(name in text for name in _LOGIN_NAMES):
+        return LOGIN_ERROR
+    if any(name in text for name in _CONNECTION_NAMES):
+        return CONNECTION_ERROR
     return OTHER_ERROR
 
 
@@ -163,8 +194,8 @@ def ingest_tables(
     ``extracts`` maps a lower-case table name to a function returning its source
     DataFrame.  ``row_count`` is the number of rows landed, NULL when not landed.
     """
-    rows = []
-    for table, extract in extracts.items():
+
+    def land(table: str, extract: Callable[[], DataFrame]) -> tuple:
         result = extract_with_retry(
             table,
             extract,
@@ -173,11 +204,17 @@ def ingest_tables(
             delay_seconds=delay_seconds,
             classify=classify,
         )
-        if result.staged is not None:
-            count = publish_snapshot(spark, result.staged, snapshot_path(landing, table))
-            rows.append((table, True, result.attempts, count))
-        else:
-            rows.append((table, False, result.attempts, None))
+        if result.staged is None:
+            return (table, False, result.attempts, None)
+        count = publish_snapshot(spark, result.staged, snapshot_path(landing, table))
+        return (table, True, result.attempts, count)
+
+    rows = [
+        row
+        for _, row in run_concurrently(
+            spark, [(t, lambda t=t, fn=fn: land(t, fn)) for t, fn in extracts.items()]
+        )
+    ]
     if raise_on_failure and not all(r[1] for r in rows):
         failed = [r[0] for r in rows if not r[1]]
         raise IngestFailed(f"tables not landed: {failed}")
@@ -201,15 +238,24 @@ def ingest_all_or_nothing(
     attempted even after one fails, so the status shows every problem at once.
     """
     results: list[Attempted] = [
-        extract_with_retry(
-            table,
-            extract,
-            staging_database=staging_database,
-            max_attempts=max_attempts,
-            delay_seconds=delay_seconds,
-            classify=classify,
+        attempted
+        for _, attempted in run_concurrently(
+            spark,
+            [
+                (
+                    table,
+                    lambda table=table, extract=extract: extract_with_retry(
+                        table,
+                        extract,
+                        staging_database=staging_database,
+                        max_attempts=max_attempts,
+                        delay_seconds=delay_seconds,
+                        classify=classify,
+                    ),
+                )
+                for table, extract in extracts.items()
+            ],
         )
-        for table, extract in extracts.items()
     ]
     ok = all(r.staged is not None for r in results)
     for r in results:

@@ -118,3 +118,22 @@ def test_classify_error_walks_causes():
         assert classify_error(outer) == CONNECTION_ERROR
     assert classify_error(PermissionError("made-up")) == LOGIN_ERROR
     assert classify_error(ValueError("made-up")) == OTHER_ERROR
+
+
+class _StateError(Exception):
+    """An error carrying a SQLSTATE, as PySpark errors do (made up for the test)."""
+
+    def __init__(self, state):
+        super().__init__(f"made-up error with state {state}")
+        self._state = state
+
+    def getSqlState(self):
+        return self._state
+
+
+def test_classify_error_by_sqlstate_and_name():
+    assert classify_error(_StateError("08001")) == CONNECTION_ERROR
+    assert classify_error(_StateError("28000")) == LOGIN_ERROR
+    assert classify_error(_StateError("42P01")) == OTHER_ERROR
+    assert classify_error(RuntimeError("made-up: java.net.ConnectException: refused")) == CONNECTION_ERROR
+    assert classify_error(RuntimeError("made-up: SQLInvalidAuthorizationSpecException")) == LOGIN_ERROR
