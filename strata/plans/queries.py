@@ -32,6 +32,13 @@ def silver_inputs(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
     return gold.silver_tables(source_tables(spark, landing))
 
 
+def staging_database(spark: SparkSession) -> str:
+    """A new staging database for landing writes, stored under the session's shared folder."""
+    lay = fresh_layers(spark)
+    lay.ensure(spark, "landing_staging")
+    return lay.database("landing_staging")
+
+
 def _store_and_read(df: DataFrame, name: str, fmt: str) -> DataFrame:
     overwrite_table(df, name, fmt=fmt)
     return read_table(df.sparkSession, name)
@@ -54,7 +61,7 @@ def landing_snapshot_write(spark: SparkSession, landing: str) -> DataFrame:
     area = fresh_folder(spark, "landing")
     path = snapshot_path(area, "cards")
     cards = read_snapshot(spark, snapshot_path(landing, "cards"))
-    write_snapshot(cards, path, table="cards", staging_database=fresh_layers(spark).database("landing_staging"))
+    write_snapshot(cards, path, table="cards", staging_database=staging_database(spark))
     return read_snapshot(spark, path)
 
 
@@ -65,7 +72,7 @@ def source_ingest(spark: SparkSession, landing: str) -> DataFrame:
         spark,
         source_extracts(spark, ParquetSource(landing), SOURCE_TABLES),
         area,
-        staging_database=fresh_layers(spark).database("landing_staging"),
+        staging_database=staging_database(spark),
     )
 
 
