@@ -131,35 +131,27 @@ def silver_build(spark: SparkSession, landing: str) -> DataFrame:
     return layers.silver_build(spark, lay)
 
 
-def _silver_only(spark: SparkSession, landing: str):
-    lay = fresh_layers(spark)
-    layers.silver_build_rows(spark, lay, bronze=source_tables(spark, landing))
-    return lay
-
-
 def gold_copies(spark: SparkSession, landing: str) -> DataFrame:
-    """Build Silver, then publish the six copies to Gold."""
-    lay = _silver_only(spark, landing)
-    return layers.gold_copies(spark, lay)
+    """Publish the six Silver tables (shaped from the landing area) as Gold copies."""
+    return layers.gold_copies(spark, fresh_layers(spark), silver_inputs(spark, landing))
 
 
 def gold_build(spark: SparkSession, landing: str) -> DataFrame:
-    """Build Silver, then lakehouse Gold: ``(table_name, row_count)``, eleven rows."""
-    lay = _silver_only(spark, landing)
-    return layers.gold_build(spark, lay)
+    """Lakehouse Gold from the Silver shapes of the landing area: ``(table_name, row_count)``."""
+    return layers.gold_build(spark, fresh_layers(spark), silver_inputs(spark, landing))
 
 
 def warehouse_build(spark: SparkSession, landing: str) -> DataFrame:
-    """Build Silver, then the first warehouse Gold: ``(table_name, row_count)``."""
-    lay = _silver_only(spark, landing)
-    return layers.warehouse_build(spark, lay)
+    """The first warehouse Gold from the Silver shapes: ``(table_name, row_count)``."""
+    return layers.warehouse_build(spark, fresh_layers(spark), silver_inputs(spark, landing))
 
 
 def warehouse_refresh(spark: SparkSession, landing: str) -> DataFrame:
-    """Build Silver and a first warehouse, then refresh it: ``(table_name, row_count)``."""
-    lay = _silver_only(spark, landing)
-    layers.warehouse_build_rows(spark, lay)
-    return layers.warehouse_refresh(spark, lay)
+    """Build a first warehouse, then refresh it from current Silver: ``(table_name, row_count)``."""
+    lay = fresh_layers(spark)
+    silver = silver_inputs(spark, landing)
+    layers.warehouse_build_rows(spark, lay, silver)
+    return layers.warehouse_refresh(spark, lay, silver)
 
 
 def medallion_run(spark: SparkSession, landing: str) -> DataFrame:
@@ -199,9 +191,10 @@ def silver_row_count_check(spark: SparkSession, landing: str) -> DataFrame:
 
 def gold_parity_check(spark: SparkSession, landing: str) -> DataFrame:
     """Build both Golds from the same Silver and compare them table by table."""
-    lay = _silver_only(spark, landing)
-    layers.gold_build_rows(spark, lay)
-    layers.warehouse_build_rows(spark, lay)
+    lay = fresh_layers(spark)
+    silver = silver_inputs(spark, landing)
+    layers.gold_build_rows(spark, lay, silver)
+    layers.warehouse_build_rows(spark, lay, silver)
     return audits.reconcile(
         {t: read_table(spark, lay.table("gold", t)) for t in GOLD_TABLES},
         {t: read_table(spark, lay.table("warehouse", t)) for t in GOLD_TABLES},
