@@ -1,6 +1,6 @@
 """Generic DataFrame -> DataFrame operators; none depends on a particular schema."""
 
-from strata.operators.filters import flag_filter
+from strata.operators.filters import flag_filter, predicate_filter
 from strata.operators.joins import anti_join, inner_join, semi_join
 from strata.operators.projection import (
     add_null_flags,
@@ -28,6 +28,7 @@ __all__ = [
     "multiset_difference",
     "null_profile",
     "null_profile_long",
+    "predicate_filter",
     "row_counts",
     "semi_join",
     "share_by",

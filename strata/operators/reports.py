@@ -8,22 +8,23 @@ per input partition, not one overloaded task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import qcol, resolve_column
-from strata.operators.filters import flag_filter
+from strata.operators.filters import predicate_filter
 
 
 def count_by(
-    df: DataFrame, column: str, *, flag: str | None = None, count_name: str = "row_count"
+    df: DataFrame, column: str, *, flag: str | Column | None = None, count_name: str = "row_count"
 ) -> DataFrame:
     """``(column, count_name)``: rows per distinct value of ``column``.
 
-    With ``flag``, only rows whose flag is TRUE are counted.
+    With ``flag`` (a flag column name or a boolean Column), only rows where it is
+    TRUE are counted.
     """
     if flag is not None:
-        df = flag_filter(df, flag)
+        df = predicate_filter(df, flag)
     name = resolve_column(df, column)
     return df.groupBy(qcol(name)).agg(F.count(F.lit(1)).alias(count_name))
 
@@ -32,7 +33,7 @@ def share_by(
     df: DataFrame,
     column: str,
     *,
-    flag: str | None = None,
+    flag: str | Column | None = None,
     count_name: str = "row_count",
     share_name: str = "share",
 ) -> DataFrame:
@@ -42,7 +43,7 @@ def share_by(
     groups into one partition and no join replicates the total.
     """
     if flag is not None:
-        df = flag_filter(df, flag)
+        df = predicate_filter(df, flag)
     counts = count_by(df, column, count_name=count_name)
     total = df.select(F.count(F.lit(1))).scalar()
     return counts.withColumn(share_name, F.col(count_name) / total)

@@ -187,7 +187,7 @@ def card_null_flags(cards: DataFrame, columns: Sequence[str] = VETERAN_COLUMNS)
     return add_null_flags(cards, columns)
 
 
-def cards_by_nation(cards: DataFrame, flag: str | None = None) -> DataFrame:
+def cards_by_nation(cards: DataFrame, flag: str | Column | None = None) -> DataFrame:
     """Card count per stored CardNation value (the bar chart): ``(CardNation, card_count)``."""
     return count_by(cards, "CardNation", flag=flag, count_name="card_count")
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from strata.functions.columns import qcol, resolve_column, resolve_columns
-from strata.operators.filters import flag_filter
+from strata.operators.filters import flag_filter, predicate_filter
 from strata.operators.joins import inner_join, semi_join
 from strata.operators.projection import append_build_date, drop_columns, keep_columns
 from strata.plans.card_catalog import (
@@ -107,17 +107,17 @@ def exile_data(
 def related_spawns(
     cards: DataFrame,
     spawnables: DataFrame,
-    flag: str = VETERAN,
+    flag: str | Column = VETERAN,
     *,
     hot_key_rows: int | None = None,
 ) -> DataFrame:
-    """Children of the cards whose ``flag`` is true, each child row at most once.
+    """Children of the cards passing ``flag`` (a flag name or a boolean Column), each child row at most once.
 
     This is the report model's card-to-child relationship with a report-level
     filter on cards: a semi-join, so a child matched by several card rows is
     still listed once, and repeated child rows stay repeated.
     """
-    return semi_join(spawnables, flag_filter(cards, flag), CARD_KEY, hot_key_rows=hot_key_rows)
+    return semi_join(spawnables, predicate_filter(cards, flag), CARD_KEY, hot_key_rows=hot_key_rows)
 
 
 def spawn_chain_report(chain: DataFrame) -> DataFrame:

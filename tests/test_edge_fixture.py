@@ -8,6 +8,7 @@ rows) and a NULL key that must never match.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import audits, gold
 from strata.plans.card_catalog import CARD_COLUMNS, DATED_SPAWN_COLUMNS
@@ -109,3 +110,11 @@ def test_audits(catalog):
     assert unflagged == [(3, False, 1), (4, None, 1)]
     fan = {r.CardId: (r.child_rows, r.distinct_children, r.parent_found) for r in audits.spawn_fanout_by_card(cards, spawnables).collect()}
     assert fan == {1: (2, 2, True), 3: (1, 1, True), 4: (1, 1, True), 99: (1, 1, False)}
+
+
+def test_report_filters_take_any_predicate(catalog):
+    cards, spawnables, _ = catalog
+    related = gold.related_spawns(cards, spawnables, F.col("CardNation") == "B")
+    assert sorted(r.SpawnId for r in related.collect()) == [12]
+    counts = {r.CardNation: r.card_count for r in audits.cards_by_nation(cards, F.col("IsPermanentPool")).collect()}
+    assert counts == {"A": 2}
