@@ -10,9 +10,9 @@ a proven bound.
 * With no heavy key the join is a plain DataFrame join and Catalyst chooses
   broadcast or sort-merge by the size estimates it checks.
 * Otherwise both sides get a ``_salt`` column and are joined on ``(key, _salt)``:
-  for each heavy key the bigger side is split round-robin into ``b`` buckets and
-  the other side's rows of that key are replicated ``b`` times; every other key
-  uses salt 0.  The heavy-key table is broadcast; its size is bounded as above.
+  for each heavy key the bigger side is split into ``b`` buckets by a hash of each
+  row and the other side's rows of that key are replicated ``b`` times; every
+  other key uses salt 0.  The heavy-key table is broadcast; its size is bounded as above.
 
 The result is exact: every pair is produced once, none is dropped or capped.
 A split row's bucket is a hash of its input partition id and its content, so a
@@ -108,7 +108,7 @@ def _has_map(dtype: T.DataType) -> bool:
 
 
 def _salted(df: DataFrame, key: str, hot: DataFrame, split_when: bool) -> DataFrame:
-    """``df`` plus ``_salt``: split (round-robin) or replicated rows for heavy keys, 0 otherwise."""
+    """``df`` plus ``_salt``: split (by row hash) or replicated rows for heavy keys, 0 otherwise."""
     tagged = df.join(F.broadcast(hot), qcol(key).eqNullSafe(F.col(_HK)), "left")
     buckets = F.col(_BUCKETS)
     split = F.col(_SPLIT_LEFT) if split_when else ~F.col(_SPLIT_LEFT)
