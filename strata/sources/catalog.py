@@ -47,17 +47,21 @@ class Layers:
     ``suffix``  appended to every database name (``gold`` + ``_daily``), so that
                 independent deployments can share one catalog.
     ``fmt``     table format of every layer table.
+    ``catalog`` catalog holding the layer databases (``catalog.layer.table``
+                names); ``None`` uses the session's current catalog.
     """
 
     root: str | None = None
     suffix: str = ""
     fmt: str = "parquet"
+    catalog: str | None = None
 
     def database(self, layer: str) -> str:
         return f"{layer}{self.suffix}"
 
     def table(self, layer: str, name: str) -> str:
-        return f"{self.database(layer)}.{name}"
+        prefix = f"{self.catalog}." if self.catalog else ""
+        return f"{prefix}{self.database(layer)}.{name}"
 
     def ensure(self, spark: SparkSession, layer: str) -> None:
         """Create the layer database if absent."""
@@ -65,7 +69,8 @@ class Layers:
         location = ""
         if self.root is not None:
             location = f" LOCATION '{self.root.rstrip('/')}/{db}.db'"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}{location}")
+        qualified = f"{self.catalog}.{db}" if self.catalog else db
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(qualified)}{location}")
 
 
 def split_name(name: str) -> list[str]:

@@ -10,6 +10,7 @@ from helpers import bag_of
 from strata.plans.workspace import fresh_layers
 from strata.sources import (
     ColumnMismatchError,
+    Layers,
     TableExistsError,
     TableMissingError,
     create_table,
@@ -123,3 +124,13 @@ def test_create_once_creates_the_layer(spark):
     create_table(spark.createDataFrame([(1,)], "a int"), name)
     assert spark.catalog.databaseExists(lay.database("newlayer"))
     assert read_table(spark, name).count() == 1
+
+
+def test_layers_with_an_explicit_catalog(spark):
+    base = fresh_layers(spark)
+    lay = Layers(root=base.root, suffix=base.suffix, catalog=spark.catalog.currentCatalog())
+    lay.ensure(spark, "gold")
+    name = lay.table("gold", "t")
+    assert name.count(".") == 2
+    overwrite_table(spark.createDataFrame([(1,), (2,)], "a int"), name)
+    assert read_table(spark, base.table("gold", "t")).count() == 2
