@@ -102,3 +102,17 @@ def test_salted_join_spreads_a_heavy_key_over_partitions(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    children=st.lists(st.tuples(st.integers(0, 50), st.one_of(st.none(), st.integers(0, 4))), max_size=40),
+    parents=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["a", "b"])), max_size=10),
+    hot=st.integers(2, 6),
+)
+def test_semi_and_anti_join_property(spark, children, parents, hot):
+    kids = spark.createDataFrame(children, "SpawnId bigint, CardId bigint")
+    cards = spark.createDataFrame(parents, "CardId bigint, name string")
+    keys = {k for k, _ in parents if k is not None}
+    assert bag_of(semi_join(kids, cards, "CardId", hot_key_rows=hot)) == Counter(r for r in children if r[1] in keys)
+    assert bag_of(anti_join(kids, cards, "CardId", hot_key_rows=hot)) == Counter(r for r in children if r[1] not in keys)
