@@ -74,7 +74,10 @@ def heavy_keys(
         union = union.unionByName(p)
     out: dict[str, dict] = {tag: {} for tag, _, _ in sides}
     for row in union.collect():
-        out[row["_side"]][row["_k"]] = row["_n"]
+        key = row["_k"]
+        if isinstance(key, bytearray):
+            key = bytes(key)
+        out[row["_side"]][key] = row["_n"]
     return out
 
 

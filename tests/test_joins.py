@@ -116,3 +116,14 @@ def test_semi_and_anti_join_property(spark, children, parents, hot):
     keys = {k for k, _ in parents if k is not None}
     assert bag_of(semi_join(kids, cards, "CardId", hot_key_rows=hot)) == Counter(r for r in children if r[1] in keys)
     assert bag_of(anti_join(kids, cards, "CardId", hot_key_rows=hot)) == Counter(r for r in children if r[1] not in keys)
+
+
+def test_heavy_binary_and_string_keys(spark):
+    keys = {"binary": [b"\x00", b"\x01", b"\x02"], "string": ["k0", "k1", "k2"]}
+    for key_type, (k0, k1, k2) in keys.items():
+        left = spark.createDataFrame([(k0, 1), (k1, 2), (k2, 3)], f"k {key_type}, a int")
+        # k0 is heavy (30 rows), k1 light (10 rows), k2 has no partner.
+        right = spark.createDataFrame([(k0, i) for i in range(30)] + [(k1, i) for i in range(10)], f"k {key_type}, b int")
+        salted = inner_join(left, right, "k", hot_key_rows=5)
+        plain = inner_join(left, right, "k", hot_key_rows=1_000_000)
+        assert bag_of(salted) == bag_of(plain) and salted.count() == 40
