@@ -20,6 +20,7 @@ from strata.sources.catalog import create_table, overwrite_table, read_table, re
 from strata.sources.ingest import ingest_tables, source_extracts
 from strata.sources.jdbc import ParquetSource
 from strata.sources.landing import read_snapshot, snapshot_path, write_snapshot
+from strata.sources.parallel import run_concurrently
 
 
 def source_tables(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
@@ -193,8 +194,14 @@ def gold_parity_check(spark: SparkSession, landing: str) -> DataFrame:
     """Build both Golds from the same Silver and compare them table by table."""
     lay = fresh_layers(spark)
     silver = silver_inputs(spark, landing)
-    layers.gold_build_rows(spark, lay, silver)
-    layers.warehouse_build_rows(spark, lay, silver)
+    # The two Golds are independent; building them at once shares the cluster.
+    run_concurrently(
+        spark,
+        [
+            ("gold", lambda: layers.gold_build_rows(spark, lay, silver)),
+            ("warehouse", lambda: layers.warehouse_build_rows(spark, lay, silver)),
+        ],
+    )
     return audits.reconcile(
         {t: read_table(spark, lay.table("gold", t)) for t in GOLD_TABLES},
         {t: read_table(spark, lay.table("warehouse", t)) for t in GOLD_TABLES},
