@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--max-attempts", type=int, default=5)
     ing.add_argument("--delay-seconds", type=float, default=0.0)
     ing.add_argument("--raise-on-failure", action="store_true")
+    ing.add_argument("--run-log", default=None, help="table to append the status rows to")
 
     for name in ("bronze", "medallion"):
         cmd = sub.add_parser(name)
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         layered(cmd)
         if name == "medallion":
             cmd.add_argument("--as-of", default=None, help="build date of the warehouse spawn_chain")
+            cmd.add_argument("--run-log", default=None, help="table to append the status rows to")
     for name in ("silver", "gold", "gold-copies", "warehouse-build", "warehouse-refresh"):
         cmd = sub.add_parser(name)
         layered(cmd)
@@ -89,7 +91,7 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     if args.command == "ingest":
         extracts = source_extracts(spark, _source(args), SOURCE_TABLES)
         kwargs = dict(max_attempts=args.max_attempts, delay_seconds=args.delay_seconds,
-                      raise_on_failure=args.raise_on_failure)
+                      raise_on_failure=args.raise_on_failure, run_log=args.run_log)
         if args.all_or_nothing:
             return ingest_all_or_nothing(spark, extracts, args.landing, **kwargs)
         return ingest_tables(spark, extracts, args.landing, **kwargs)
@@ -97,7 +99,7 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     if args.command == "bronze":
         return layers.bronze_load(spark, args.landing, lay)
     if args.command == "medallion":
-        return layers.medallion_run(spark, args.landing, lay, as_of=args.as_of)
+        return layers.medallion_run(spark, args.landing, lay, as_of=args.as_of, run_log=args.run_log)
     if args.command == "silver":
         return layers.silver_build(spark, lay)
     if args.command == "gold":

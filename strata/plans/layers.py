@@ -35,6 +35,7 @@ from strata.sources.catalog import (
 )
 from strata.sources.landing import read_snapshot, snapshot_path
 from strata.sources.parallel import run_concurrently
+from strata.sources.runlog import append_run_log
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -310,6 +311,7 @@ def medallion_run(
     *,
     as_of: _dt.date | str | None = None,
     hot_key_rows: int | None = None,
+    run_log: str | None = None,
 ) -> DataFrame:
     """The daily job: Bronze, Silver, lakehouse Gold, then the warehouse.
 
@@ -318,7 +320,8 @@ def medallion_run(
     half-way) are created.  The first failing step raises and no later step
     runs, so the warehouse is untouched when an earlier layer fails.  Rerunning
     after any failure reaches the same stored tables as an uninterrupted run.
-    Returns ``(layer, table_name, row_count)``, one row per stored table.
+    Returns ``(layer, table_name, row_count)``, one row per stored table; with
+    ``run_log``, the rows are also appended to that run-log table.
     """
     rows: list[tuple[str, str, int]] = []
     rows += [("bronze", t, n) for t, n in bronze_load_rows(spark, landing, layers)]
@@ -332,6 +335,8 @@ def medallion_run(
     else:
         wh = warehouse_build_rows(spark, layers, as_of=as_of, hot_key_rows=hot_key_rows)
     rows += [("warehouse", t, n) for t, n in wh]
+    if run_log is not None:
+        append_run_log(spark, run_log, "medallion_run", [(layer, t, True, None, n) for layer, t, n in rows])
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 

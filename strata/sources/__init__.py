@@ -19,6 +19,7 @@ from strata.sources.ingest import (
 )
 from strata.sources.jdbc import JdbcSource, ParquetSource, jdbc_extract
 from strata.sources.landing import read_snapshot, snapshot_path, write_snapshot
+from strata.sources.runlog import append_run_log
 
 __all__ = [
     "ColumnMismatchError",
@@ -27,6 +28,7 @@ __all__ = [
     "ParquetSource",
     "TableExistsError",
     "TableMissingError",
+    "append_run_log",
     "classify_error",
     "create_table",
     "ingest_all_or_nothing",

@@ -33,6 +33,7 @@ from strata.sources.landing import (
     stage_snapshot,
 )
 from strata.sources.parallel import run_concurrently
+from strata.sources.runlog import append_run_log
 
 CONNECTION_ERROR = "connection_error"
 LOGIN_ERROR = "login_error"
@@ -188,11 +189,13 @@ def ingest_tables(
     classify: Callable[[BaseException], str] = classify_error,
     raise_on_failure: bool = False,
     staging_database: str = DEFAULT_STAGING_DATABASE,
+    run_log: str | None = None,
 ) -> DataFrame:
     """Land each table independently; return ``(table_name, landed, attempts, row_count)``.
 
     ``extracts`` maps a lower-case table name to a function returning its source
     DataFrame.  ``row_count`` is the number of rows landed, NULL when not landed.
+    With ``run_log``, the statuses are also appended to that run-log table.
     """
 
     def land(table: str, extract: Callable[[], DataFrame]) -> tuple:
@@ -215,6 +218,8 @@ def ingest_tables(
             spark, [(t, lambda t=t, fn=fn: land(t, fn)) for t, fn in extracts.items()]
         )
     ]
+    if run_log is not None:
+        append_run_log(spark, run_log, "ingest", [("landing", t, ok, a, n) for t, ok, a, n in rows])
     if raise_on_failure and not all(r[1] for r in rows):
         failed = [r[0] for r in rows if not r[1]]
         raise IngestFailed(f"tables not landed: {failed}")
@@ -231,6 +236,7 @@ def ingest_all_or_nothing(
     classify: Callable[[BaseException], str] = classify_error,
     raise_on_failure: bool = False,
     staging_database: str = DEFAULT_STAGING_DATABASE,
+    run_log: str | None = None,
 ) -> DataFrame:
     """Land every table only if all of them extract; otherwise land none.
 
@@ -265,6 +271,13 @@ def ingest_all_or_nothing(
             publish_snapshot(spark, r.staged, snapshot_path(landing, r.table))
         else:
             discard_snapshot(spark, r.staged)
+    if run_log is not None:
+        append_run_log(
+            spark,
+            run_log,
+            "ingest_all_or_nothing",
+            [("landing", r.table, ok, r.attempts, r.staged.row_count if ok else None) for r in results],
+        )
     if raise_on_failure and not ok:
         raise IngestFailed(f"tables not extracted: {[r.table for r in results if r.staged is None]}")
     rows = [(r.table, r.staged is not None, r.attempts, ok) for r in results]

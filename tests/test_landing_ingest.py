@@ -11,6 +11,7 @@ from strata.sources import (
     ingest_all_or_nothing,
     ingest_tables,
     read_snapshot,
+    read_table,
     snapshot_path,
     write_snapshot,
 )
@@ -137,3 +138,13 @@ def test_classify_error_by_sqlstate_and_name():
     assert classify_error(_StateError("42P01")) == OTHER_ERROR
     assert classify_error(RuntimeError("made-up: java.net.ConnectException: refused")) == CONNECTION_ERROR
     assert classify_error(RuntimeError("made-up: SQLInvalidAuthorizationSpecException")) == LOGIN_ERROR
+
+
+def test_ingest_appends_to_run_log(spark, staging):
+    landing = fresh_folder(spark, "landing")
+    log = fresh_layers(spark).table("audit", "runs")
+    ingest_tables(spark, _script(spark, {"a": [], "b": ["login"]}), landing, staging_database=staging, run_log=log)
+    ingest_all_or_nothing(spark, _script(spark, {"a": [], "b": []}), landing, staging_database=staging, run_log=log)
+    rows = {(r.job, r.table_name): (r.succeeded, r.attempts, r.row_count) for r in read_table(spark, log).collect()}
+    assert rows[("ingest", "a")] == (True, 1, 3) and rows[("ingest", "b")] == (False, 1, None)
+    assert rows[("ingest_all_or_nothing", "b")] == (True, 1, 3)

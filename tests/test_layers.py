@@ -143,3 +143,14 @@ def test_daily_job_on_empty_snapshots(spark, landing):
     counts = _counts(layers.medallion_run(spark, area, lay, as_of="2024-06-01"))
     assert len(counts) == 34 and set(counts.values()) == {0}
     assert read_table(spark, lay.table("warehouse", "spawn_chain")).columns[-1] == "createddate"
+
+
+def test_run_log_keeps_every_run(spark, landing):
+    lay = fresh_layers(spark)
+    log = lay.table("audit", "runs")
+    layers.medallion_run(spark, landing, lay, as_of="2024-06-01", run_log=log)
+    layers.medallion_run(spark, landing, lay, as_of="2024-06-01", run_log=log)
+    history = read_table(spark, log)
+    assert history.count() == 68
+    assert history.select("run_id").distinct().count() == 2
+    assert {r.layer for r in history.select("layer").distinct().collect()} == {"bronze", "silver", "gold", "warehouse"}
