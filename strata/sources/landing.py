@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_STAGING_DATABASE = "landing_staging"
 
@@ -24,14 +25,19 @@ def snapshot_path(landing: str, table: str) -> str:
     return f"{landing.rstrip('/')}/{table}.parquet"
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
+) -> DataFrame:
     """Read a snapshot with the schema stored in its Parquet footers.
 
     Nothing is inferred from values: names keep their stored case and order,
-    timestamps without time zone stay ``timestamp_ntz``.  A missing snapshot
-    raises ``AnalysisException``; it is never read as an empty table.
+    timestamps without time zone stay ``timestamp_ntz``.  ``schema`` overrides the
+    footers for files whose writer stored unsuitable types (for example integer
+    columns widened to double by a dataframe library).  A missing snapshot raises
+    ``AnalysisException``; it is never read as an empty table.
     """
-    return spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

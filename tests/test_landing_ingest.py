@@ -148,3 +148,11 @@ def test_ingest_appends_to_run_log(spark, staging):
     rows = {(r.job, r.table_name): (r.succeeded, r.attempts, r.row_count) for r in read_table(spark, log).collect()}
     assert rows[("ingest", "a")] == (True, 1, 3) and rows[("ingest", "b")] == (False, 1, None)
     assert rows[("ingest_all_or_nothing", "b")] == (True, 1, 3)
+
+
+def test_snapshot_read_with_an_explicit_schema(spark, data_dir):
+    path = snapshot_path(f"{data_dir}/sf0.001", "synergy_combo_rules")
+    stored = read_snapshot(spark, path)
+    forced = read_snapshot(spark, path, "ComboId bigint, ComboName string")
+    assert forced.dtypes == [("ComboId", "bigint"), ("ComboName", "string")]
+    assert forced.count() == stored.count()
