@@ -15,6 +15,11 @@ def test_commands_end_to_end(spark, data_dir):
     layered = ["--root", root, "--suffix", suffix]
     status = run(spark, ["ingest", "--source-parquet", f"{data_dir}/sf0.001", "--landing", landing]).collect()
     assert len(status) == 6 and all(r.landed for r in status)
+    assert len(run(spark, ["bronze", "--landing", landing, *layered]).collect()) == 6
+    assert [r.column_count for r in run(spark, ["silver", *layered]).collect()] == [23, 17, 3, 3, 2, 2]
+    assert len(run(spark, ["gold", *layered]).collect()) == 11
+    assert len(run(spark, ["gold-copies", *layered]).collect()) == 6
+    assert len(run(spark, ["warehouse-build", *layered, "--as-of", "2024-06-01"]).collect()) == 11
     counts = run(spark, ["medallion", "--landing", landing, *layered, "--as-of", "2024-06-01"]).collect()
     assert len(counts) == 34
     parity = run(spark, ["gold-parity", *layered]).collect()
