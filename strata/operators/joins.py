@@ -4,8 +4,10 @@ A hash-partitioned join sends every row of a key to one task, so a parent that
 owns a third of all children would make one task do a third of the work.  These
 joins first find the *heavy* keys: keys with at least ``hot_key_rows`` rows on a
 side.  That is one aggregation with map-side partial counts; at most
-``rows / hot_key_rows`` keys can qualify, so the list brought to the driver has
-a proven bound.
+``rows / hot_key_rows`` keys can qualify, and at most ``max_heavy_keys`` of them
+(the heaviest) are kept per side, so the list brought to the driver and the
+table broadcast back have a fixed bound.  Keys beyond it take the ordinary path
+of the join, so the result stays exact either way.
 
 * With no heavy key the join is a plain DataFrame join and Catalyst chooses
   broadcast or sort-merge by the size estimates it checks.
@@ -34,6 +36,8 @@ from strata.functions.columns import qcol, resolve_column
 
 HOT_KEY_ROWS_CONF = "spark.strata.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
+MAX_HEAVY_KEYS_CONF = "spark.strata.skew.maxHeavyKeys"
+DEFAULT_MAX_HEAVY_KEYS = 100_000
 
 _SALT = "_salt"
 _HK, _SPLIT_LEFT, _BUCKETS = "_hot_key", "_hot_split_left", "_hot_buckets"
@@ -50,24 +54,37 @@ def resolve_hot_key_rows(spark: SparkSession, override: int | None = None) -> in
     return value
 
 
+def _max_heavy_keys(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get(MAX_HEAVY_KEYS_CONF, str(DEFAULT_MAX_HEAVY_KEYS))))
+
+
 def heavy_keys(
-    sides: Sequence[tuple[str, DataFrame, str]], min_rows: int, *, include_null: bool
+    sides: Sequence[tuple[str, DataFrame, str]],
+    min_rows: int,
+    *,
+    include_null: bool,
+    max_keys: int | None = None,
 ) -> dict[str, dict]:
     """Keys with at least ``min_rows`` rows, per side: ``{side: {key: rows}}``.
 
     ``sides`` holds ``(tag, frame, key column)``.  All sides are counted in one job
-    with partial aggregation; at most ``rows(side) / min_rows`` keys per side
-    qualify, so the collected result is bounded.
+    with partial aggregation.  At most ``rows(side) / min_rows`` keys per side
+    qualify, and only the ``max_keys`` heaviest of them are returned
+    (``spark.strata.skew.maxHeavyKeys`` by default), so the result has a fixed bound.
     """
+    if not sides:
+        return {}
+    limit = max_keys if max_keys is not None else _max_heavy_keys(sides[0][1].sparkSession)
     parts = []
     for tag, df, key in sides:
         counted = df.groupBy(qcol(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         if not include_null:
             counted = counted.where(F.col("_k").isNotNull())
         parts.append(
-            counted.where(F.col("_n") >= min_rows).select(
-                F.lit(tag).alias("_side"), "_k", "_n"
-            )
+            counted.where(F.col("_n") >= min_rows)
+            .orderBy(F.col("_n").desc())
+            .limit(limit)
+            .select(F.lit(tag).alias("_side"), "_k", "_n")
         )
     union = parts[0]
     for p in parts[1:]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import bag_of
 from strata.operators import anti_join, inner_join, semi_join
+from strata.operators.joins import heavy_keys
 
 
 def _frames(spark, left_rows, right_rows):
@@ -127,3 +128,16 @@ def test_heavy_binary_and_string_keys(spark):
         salted = inner_join(left, right, "k", hot_key_rows=5)
         plain = inner_join(left, right, "k", hot_key_rows=1_000_000)
         assert bag_of(salted) == bag_of(plain) and salted.count() == 40
+
+
+def test_heavy_key_list_is_capped_and_results_stay_exact(spark):
+    left_rows, right_rows = _skewed()
+    left, right = _frames(spark, left_rows, right_rows)
+    capped = heavy_keys([("r", right.withColumnRenamed("cardid", "CardId"), "CardId")], 10, include_null=True, max_keys=1)
+    assert list(capped["r"]) == [1]
+    saved = spark.conf.get("spark.strata.skew.maxHeavyKeys", "100000")
+    spark.conf.set("spark.strata.skew.maxHeavyKeys", "1")
+    try:
+        assert bag_of(inner_join(left, right, "CardId", hot_key_rows=10)) == _brute_inner(left_rows, right_rows)
+    finally:
+        spark.conf.set("spark.strata.skew.maxHeavyKeys", saved)
