@@ -39,11 +39,12 @@ def share_by(
 ) -> DataFrame:
     """``(column, count_name, share_name)``: rows per value and their share of all counted rows.
 
-    The total is a scalar subquery evaluated once, so no window gathers the
-    groups into one partition and no join replicates the total.
+    The total is a scalar subquery over the per-value counts, evaluated once: no
+    window gathers the groups into one partition, no join replicates the total,
+    and the subquery reuses the counts' shuffle, so the input is scanned once.
     """
     if flag is not None:
         df = predicate_filter(df, flag)
     counts = count_by(df, column, count_name=count_name)
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum(count_name)).scalar()
     return counts.withColumn(share_name, F.col(count_name) / total)
