@@ -81,7 +81,11 @@ def shared_columns(a: DataFrame, b: DataFrame) -> list[tuple[str, str]]:
 
 
 def multiset_difference(
-    a: DataFrame, b: DataFrame, columns: Sequence[tuple[str, str]] | None = None
+    a: DataFrame,
+    b: DataFrame,
+    columns: Sequence[tuple[str, str]] | None = None,
+    *,
+    fingerprint: bool = False,
 ) -> DataFrame:
     """Compare two tables as multisets over shared columns; NULL equals NULL.
 
@@ -89,15 +93,34 @@ def multiset_difference(
     counting multiplicity: a row twice in ``a`` and once in ``b`` counts 1) and
     ``only_in_b``.  Both inputs are tagged, unioned and grouped on all compared
     columns in one shuffle; copies collapse in the map-side partial aggregate.
+
+    ``fingerprint=True`` groups on two 64-bit hashes of each row instead of the
+    row itself, so the shuffle carries 16 bytes per distinct row however wide the
+    rows are.  Two different rows could then share a fingerprint and hide a
+    difference, with a chance of about n^2 / 2^129 for n distinct rows; the exact
+    comparison is the default.
     """
     pairs = list(columns) if columns is not None else shared_columns(a, b)
     if not pairs:
         raise ValueError("the two tables share no column")
     names = [f"c{i}" for i in range(len(pairs))]
+
+    def side(df: DataFrame, cols: list[str], in_a: bool) -> DataFrame:
+        if fingerprint:
+            # Hashing skips NULLs, so each value is preceded by its NULL flag; otherwise
+            # (NULL, 'x') and ('x', NULL) would hash alike.
+            parts = [x for c in cols for x in (qcol(c).isNull(), qcol(c))]
+            aligned = [F.xxhash64(F.lit(1), *parts).alias("c0"), F.xxhash64(F.lit(2), *parts).alias("c1")]
+        else:
+            aligned = [qcol(c).alias(n) for c, n in zip(cols, names)]
+        return df.select(*aligned, F.lit(in_a).alias("_in_a"))
+
     # Both sides get the same column names in the same order, so a positional union
     # is exact and cheaper to analyze than a union by name.
-    ta = a.select(*[qcol(ca).alias(n) for (ca, _), n in zip(pairs, names)], F.lit(True).alias("_in_a"))
-    tb = b.select(*[qcol(cb).alias(n) for (_, cb), n in zip(pairs, names)], F.lit(False).alias("_in_a"))
+    ta = side(a, [ca for ca, _ in pairs], True)
+    tb = side(b, [cb for _, cb in pairs], False)
+    if fingerprint:
+        names = ["c0", "c1"]
     grouped = (
         ta.union(tb)
         .groupBy(*names)

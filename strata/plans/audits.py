@@ -242,16 +242,19 @@ def reconcile(
     left: Mapping[str, DataFrame],
     right: Mapping[str, DataFrame],
     names: tuple[str, str, str, str, str],
+    *,
+    fingerprint: bool = False,
 ) -> DataFrame:
     """Multiset comparison of same-named tables, one row per table.
 
     ``names`` gives the output column names for left rows, right rows, rows only
-    in left, rows only in right and the match flag.
+    in left, rows only in right and the match flag.  ``fingerprint`` trades
+    exactness for a narrower shuffle (see ``multiset_difference``).
     """
     left_rows, right_rows, only_left, only_right, match = names
     parts = []
     for table, a in left.items():
-        diff = multiset_difference(a, right[table])
+        diff = multiset_difference(a, right[table], fingerprint=fingerprint)
         parts.append(
             diff.select(
                 F.lit(table).alias("table_name"),

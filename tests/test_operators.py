@@ -149,3 +149,20 @@ def test_null_profile_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k int, v string")
     prof = null_profile(df).collect()[0]
     assert (prof.k, prof.v) == (sum(r[0] is None for r in rows), sum(r[1] is None for r in rows))
+
+
+@settings(max_examples=20, deadline=None)
+@given(a=st.lists(_row, max_size=15), b=st.lists(_row, max_size=15))
+def test_fingerprint_comparison_agrees_with_exact(spark, a, b):
+    left = spark.createDataFrame(a, "k int, v string")
+    right = spark.createDataFrame(b, "k int, v string")
+    exact = multiset_difference(left, right).collect()[0]
+    quick = multiset_difference(left, right, fingerprint=True).collect()[0]
+    assert exact == quick
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    left = spark.createDataFrame([(None, "x")], "a string, b string")
+    right = spark.createDataFrame([("x", None)], "a string, b string")
+    r = multiset_difference(left, right, fingerprint=True).collect()[0]
+    assert (r.only_in_a, r.only_in_b) == (1, 1)
