@@ -321,22 +321,35 @@ def medallion_run(
     runs, so the warehouse is untouched when an earlier layer fails.  Rerunning
     after any failure reaches the same stored tables as an uninterrupted run.
     Returns ``(layer, table_name, row_count)``, one row per stored table; with
-    ``run_log``, the rows are also appended to that run-log table.
+    ``run_log``, the rows are also appended to that run-log table, and a failed
+    run logs the steps that finished plus a row ``(layer, "*")`` for the failing step.
     """
+
+    def warehouse() -> list[tuple[str, int]]:
+        if any(table_exists(spark, layers.table("warehouse", n)) for n in GOLD_TABLES):
+            return warehouse_refresh_rows(
+                spark, layers, as_of=as_of, hot_key_rows=hot_key_rows, create_missing=True
+            )
+        return warehouse_build_rows(spark, layers, as_of=as_of, hot_key_rows=hot_key_rows)
+
+    steps = [
+        ("bronze", lambda: bronze_load_rows(spark, landing, layers)),
+        ("silver", lambda: [(t, n) for t, n, _ in silver_build_rows(spark, layers)]),
+        ("gold", lambda: gold_build_rows(spark, layers, hot_key_rows=hot_key_rows)),
+        ("warehouse", warehouse),
+    ]
     rows: list[tuple[str, str, int]] = []
-    rows += [("bronze", t, n) for t, n in bronze_load_rows(spark, landing, layers)]
-    rows += [("silver", t, n) for t, n, _ in silver_build_rows(spark, layers)]
-    rows += [("gold", t, n) for t, n in gold_build_rows(spark, layers, hot_key_rows=hot_key_rows)]
-    any_present = any(table_exists(spark, layers.table("warehouse", n)) for n in GOLD_TABLES)
-    if any_present:
-        wh = warehouse_refresh_rows(
-            spark, layers, as_of=as_of, hot_key_rows=hot_key_rows, create_missing=True
-        )
-    else:
-        wh = warehouse_build_rows(spark, layers, as_of=as_of, hot_key_rows=hot_key_rows)
-    rows += [("warehouse", t, n) for t, n in wh]
+    for layer, step in steps:
+        try:
+            rows += [(layer, t, n) for t, n in step()]
+        except Exception:
+            if run_log is not None:
+                # Steps that finished, then one row marking the step that failed.
+                logged = [(lay, t, True, None, n) for lay, t, n in rows] + [(layer, "*", False, None, None)]
+                append_run_log(spark, run_log, "medallion_run", logged)
+            raise
     if run_log is not None:
-        append_run_log(spark, run_log, "medallion_run", [(layer, t, True, None, n) for layer, t, n in rows])
+        append_run_log(spark, run_log, "medallion_run", [(lay, t, True, None, n) for lay, t, n in rows])
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 

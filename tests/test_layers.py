@@ -154,3 +154,12 @@ def test_run_log_keeps_every_run(spark, landing):
     assert history.count() == 68
     assert history.select("run_id").distinct().count() == 2
     assert {r.layer for r in history.select("layer").distinct().collect()} == {"bronze", "silver", "gold", "warehouse"}
+
+
+def test_run_log_records_a_failed_step(spark):
+    lay = fresh_layers(spark)
+    log = lay.table("audit", "runs")
+    with pytest.raises(AnalysisException):
+        layers.medallion_run(spark, fresh_folder(spark, "landing"), lay, run_log=log)
+    rows = [(r.layer, r.table_name, r.succeeded) for r in read_table(spark, log).collect()]
+    assert rows == [("bronze", "*", False)]
