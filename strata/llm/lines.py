@@ -62,6 +62,26 @@ def _without_word(line: str, position: str) -> str:
     )
 
 
+def _only_likely(lines: DataFrame, wanted: DataFrame, bits: int = 2**26) -> DataFrame:
+    """``lines`` without most of those whose key is not in ``wanted``, before any shuffle.
+
+    A bit per hash value marks the wanted keys.  The marks are sent to all tasks as at most
+    ``bits / 64`` numbers, 16 MB of data by default, however many keys there are.
+    """
+    spot = F.pmod("key.a", F.lit(bits))
+    marks = (
+        wanted.select(spot.alias("spot"))
+        .groupBy(F.expr("spot div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(spot % 64)))").alias("marks"))
+    )
+    return (
+        lines.withColumn("spot", spot)
+        .join(F.broadcast(marks), F.expr("spot div 64 = word"))
+        .where("getbit(marks, int(spot % 64)) = 1")
+        .select(*lines.columns)
+    )
+
+
 def _near_repeats(lines: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
     """Keys of lines that have a near repeat standing earlier."""
     halves = distinct.select("key", "first", F.explode("halves").alias("half"))
@@ -72,7 +92,8 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, min_words: int) -> Data
     )
     candidates = halves.join(shared, "half", "left_semi").select("key", "first").distinct()
     texts = stored(
-        lines.join(candidates, "key")
+        _only_likely(lines, candidates)
+        .join(candidates, "key")
         .where(F.col("place") == F.col("first"))
         .select("key", "first", "line", F.expr("size(split(line, ' '))").alias("words"))
         .distinct(),
@@ -156,13 +177,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         .groupBy(F.col("place.doc_id").alias("id"))
         .agg(F.collect_set("place.number").alias("gone"))
     )
-    whole = docs.select(F.col("doc_id").alias("id"), "text", F.struct(*docs.columns).alias("row"))
+    whole = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
     cleaned = whole.join(removed, "id", "left").select(
         F.col("row")
         .withField(
             "text",
             F.expr(
-                "if(gone is null, text, transform(array(split(text, '\\n')), parts -> "
+                "if(gone is null, row.text, transform(array(split(row.text, '\\n')), parts -> "
                 "array_join(transform(array_except(sequence(0, size(parts) - 1), gone), "
                 "i -> parts[i]), '\\n'))[0])"
             ),
