@@ -62,52 +62,63 @@ def _without_word(line: str, position: str) -> str:
     )
 
 
-def _only_likely(lines: DataFrame, wanted: DataFrame, bits: int = 2**26) -> DataFrame:
-    """``lines`` without most of those whose key is not in ``wanted``, before any shuffle.
+def _matching(rows: DataFrame, wanted: DataFrame, column: str, bits: int = 2**26) -> DataFrame:
+    """``rows`` whose hash in ``column`` occurs in ``wanted``.
 
-    A bit per hash value marks the wanted keys.  The marks are sent to all tasks as at most
-    ``bits / 64`` numbers, 16 MB of data by default, however many keys there are.
+    A bit per hash value marks the wanted ones and drops most other rows before the
+    shuffle.  The marks are sent to all tasks as at most ``bits / 64`` numbers, 16 MB of
+    data by default, however many hashes there are; the join then settles the rest.
     """
-    spot = F.pmod("key.a", F.lit(bits))
+    spot = F.pmod(column, F.lit(bits))
     marks = (
         wanted.select(spot.alias("spot"))
         .groupBy(F.expr("spot div 64").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(spot % 64)))").alias("marks"))
     )
-    return (
-        lines.withColumn("spot", spot)
+    likely = (
+        rows.withColumn("spot", spot)
         .join(F.broadcast(marks), F.expr("spot div 64 = word"))
         .where("getbit(marks, int(spot % 64)) = 1")
-        .select(*lines.columns)
     )
+    return likely.select(*rows.columns).join(wanted.select(column), column, "left_semi")
+
 
+def _shared(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Values of ``column`` that occur in the rows of more than one ``id``."""
+    seen = rows.groupBy(column).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return stored(seen.where("low != high").select(column), name)
 
-def _near_repeats(lines: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
+
+def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys of lines that have a near repeat standing earlier."""
-    halves = distinct.select("key", "first", F.explode("halves").alias("half"))
-    shared = (
-        halves.groupBy("half")
-        .agg(F.min("key.a").alias("low"), F.max("key.a").alias("high"))
-        .where("low != high")
+    halves = distinct.select(F.col("key.a").alias("id"), F.explode("halves").alias("half"))
+    candidates = stored(
+        _matching(halves, _shared(halves, "half", "shared-halves"), "half").select("id").distinct(),
+        "line-candidates",
     )
-    candidates = halves.join(shared, "half", "left_semi").select("key", "first").distinct()
     texts = stored(
-        _only_likely(lines, candidates)
-        .join(candidates, "key")
-        .where(F.col("place") == F.col("first"))
-        .select("key", "first", "line", F.expr("size(split(line, ' '))").alias("words"))
-        .distinct(),
-        "line-candidates",
+        _matching(lines.withColumn("id", F.col("key.a")), candidates, "id")
+        .groupBy("id", "key")
+        .agg(F.min("place").alias("first"), F.first("line").alias("line"))
+        .withColumn("words", F.expr("size(split(line, ' '))")),
+        "candidate-lines",
     )
-    neighbourhood = texts.select(
-        "key",
-        "first",
-        F.posexplode(
-            F.expr(f"transform(sequence(0, words), i -> xxhash64({_without_word('line', 'i')}))")
-        ).alias("position", "variant"),
+    neighbourhood = stored(
+        texts.select(
+            "id",
+            F.posexplode(
+                F.expr(f"transform(sequence(0, words), i -> xxhash64({_without_word('line', 'i')}))")
+            ).alias("position", "variant"),
+        ),
+        "line-variants",
+    )
+    met = (
+        _matching(neighbourhood, _shared(neighbourhood, "variant", "shared-variants"), "variant")
+        .join(texts.select("id", "key", "first"), "id")
+        .drop("id")
     )
     earliest = (
-        neighbourhood.groupBy("variant", "position")
+        met.groupBy("variant", "position")
         .agg(F.min(F.struct("first", "key", "position")).alias("same"))
         .withColumn("whole", F.expr("min(if(position = 0, same, null)) over (partition by variant)"))
         .withColumn("cut", F.expr("min(if(position > 0, same, null)) over (partition by variant)"))
@@ -118,7 +129,7 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, min_words: int) -> Data
         )
     )
     found = (
-        neighbourhood.join(earliest, ["variant", "position"])
+        met.join(earliest, ["variant", "position"])
         .where("other.first < first")
         .groupBy("key")
         .agg(F.min(F.struct("other", "position")).alias("match"))
@@ -136,7 +147,6 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, min_words: int) -> Data
         left.join(right, "other_key")
         .where(F.col("rest") == F.expr(_without_word("other_line", "other_position")))
         .select("key")
-        .distinct()
     )
 
 
@@ -163,16 +173,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         ),
         "distinct-lines",
     )
-    near = _near_repeats(lines, distinct, min_words).withColumn("near", F.lit(True))
-    repeated = (
-        distinct.select("key", "first", "copies")
-        .join(near, "key", "left")
-        .where("copies > 1 or near")
-        .select("key", F.expr("if(near, null, first)").alias("kept"))
+    # Of a line's occurrences all but the first go, or all if a near repeat is earlier still.
+    repeated = stored(
+        distinct.where("copies > 1")
+        .select("key", F.col("first").alias("kept"))
+        .unionByName(_near_repeats(lines, distinct), allowMissingColumns=True)
+        .withColumn("id", F.col("key.a")),
+        "repeated-lines",
     )
     removed = (
-        lines.select("key", "place")
-        .join(repeated, "key")
+        _matching(lines.select("key", "place", F.col("key.a").alias("id")), repeated, "id")
+        .join(repeated.drop("id"), "key")
         .where(~F.col("place").eqNullSafe(F.col("kept")))
         .groupBy(F.col("place.doc_id").alias("id"))
         .agg(F.collect_set("place.number").alias("gone"))
