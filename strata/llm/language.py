@@ -121,9 +121,12 @@ def train_language_model(docs: DataFrame, per_language: int = 1000, seed: int =
     driver, a few thousand numbers per text.  Returns None when nothing is labelled.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = known.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("size"))
+    counts = dict(known.groupBy("lang").count().collect())
+    if not counts:
+        return None
+    size = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("lang")]
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**31)) / 2.0**31
-    sample = known.join(counts, F.col("lang") == F.col("of")).where(drawn * F.col("size") < per_language)
+    sample = known.where(drawn * size < per_language)
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

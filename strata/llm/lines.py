@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.storage import read_table, stored
+from strata.llm.storage import matching, read_table, stored
 
 
 def _key(text: Column) -> Column:
@@ -62,27 +62,6 @@ def _without_word(line: str, position: str) -> str:
     )
 
 
-def _matching(rows: DataFrame, wanted: DataFrame, column: str, bits: int = 2**26) -> DataFrame:
-    """``rows`` whose hash in ``column`` occurs in ``wanted``.
-
-    A bit per hash value marks the wanted ones and drops most other rows before the
-    shuffle.  The marks are sent to all tasks as at most ``bits / 64`` numbers, 16 MB of
-    data by default, however many hashes there are; the join then settles the rest.
-    """
-    spot = F.pmod(column, F.lit(bits))
-    marks = (
-        wanted.select(spot.alias("spot"))
-        .groupBy(F.expr("spot div 64").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(spot % 64)))").alias("marks"))
-    )
-    likely = (
-        rows.withColumn("spot", spot)
-        .join(F.broadcast(marks), F.expr("spot div 64 = word"))
-        .where("getbit(marks, int(spot % 64)) = 1")
-    )
-    return likely.select(*rows.columns).join(wanted.select(column), column, "left_semi")
-
-
 def _shared(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Values of ``column`` that occur in the rows of more than one ``id``."""
     seen = rows.groupBy(column).agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -93,11 +72,11 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys of lines that have a near repeat standing earlier."""
     halves = distinct.select(F.col("key.a").alias("id"), F.explode("halves").alias("half"))
     candidates = stored(
-        _matching(halves, _shared(halves, "half", "shared-halves"), "half").select("id").distinct(),
+        matching(halves, _shared(halves, "half", "shared-halves"), "half").select("id").distinct(),
         "line-candidates",
     )
     texts = stored(
-        _matching(lines.withColumn("id", F.col("key.a")), candidates, "id")
+        matching(lines.withColumn("id", F.col("key.a")), candidates, "id")
         .groupBy("id", "key")
         .agg(F.min("place").alias("first"), F.first("line").alias("line"))
         .withColumn("words", F.expr("size(split(line, ' '))")),
@@ -113,7 +92,7 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         "line-variants",
     )
     met = (
-        _matching(neighbourhood, _shared(neighbourhood, "variant", "shared-variants"), "variant")
+        matching(neighbourhood, _shared(neighbourhood, "variant", "shared-variants"), "variant")
         .join(texts.select("id", "key", "first"), "id")
         .drop("id")
     )
@@ -182,7 +161,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         "repeated-lines",
     )
     removed = (
-        _matching(lines.select("key", "place", F.col("key.a").alias("id")), repeated, "id")
+        matching(lines.select("key", "place", F.col("key.a").alias("id")), repeated, "id")
         .join(repeated.drop("id"), "key")
         .where(~F.col("place").eqNullSafe(F.col("kept")))
         .groupBy(F.col("place.doc_id").alias("id"))

@@ -30,28 +30,59 @@ class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
     Words recur, so each is tokenized once and kept; all are forgotten when there are
-    ``most_words``.  Ids are little-endian unsigned 32-bit numbers.
+    ``most_words``.  If the tokenizer ignores case and parts letters from punctuation, a new
+    word is put together from its lower-case letters and the stops and commas behind them.
+    Ids are little-endian unsigned 32-bit numbers.
     """
 
-    def __init__(self, definition: str, most_words: int = 600_000):
+    def __init__(self, definition: str, most_words: int = 1_200_000):
+        # Spark runs a task per core; threads of the tokenizer's own would compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
         self._most_words = most_words
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = set(words).difference(self._known)
-        if new:
-            if len(self._known) + len(new) > self._most_words:
-                self._known.clear()
-                new = set(words)
-            order = list(new)
-            found = self._tokenizer.encode_batch_fast(
-                [w.decode() for w in order], add_special_tokens=False
-            )
-            for word, tokens in zip(order, found):
-                self._known[word] = np.array(tokens.ids, dtype="<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
+        one, two = ([*self._tokenize(self._tokenizer, [x])] for x in ("Letters.,", "letters .,"))
+        self._parts_words = one == two
+        # Lower-case ASCII letters go straight to the model if nothing else changes them.
+        model = Tokenizer(self._tokenizer.model)
+        self._letters = model if [*self._tokenize(model, ["letters"])] == [
+            *self._tokenize(self._tokenizer, ["letters"])
+        ] else self._tokenizer
+
+    @staticmethod
+    def _tokenize(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+        for found in tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        joined, wanted = [], set()
+        for word in words:
+            stem = word.rstrip(b".,") if self._parts_words else word
+            if stem.isalpha():
+                end = word[len(stem) :]
+                stem = stem.lower() if self._parts_words else stem
+                joined.append((word, stem, end))
+                wanted.update((stem, end))
+            else:
+                wanted.add(word)
+        wanted.difference_update(self._known)
+        letters = [w for w in wanted if w.isalpha() and w.islower()]
+        others = list(wanted.difference(letters))
+        for tokenizer, some in ((self._letters, letters), (self._tokenizer, others)):
+            self._known.update(zip(some, self._tokenize(tokenizer, [w.decode() for w in some])))
+        for word, stem, end in joined:
+            self._known[word] = self._known[stem] + self._known[end]
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text; words that are new to all of them are tokenized together."""
+        split = [text.split() for text in texts]
+        new = set().union(*split).difference(self._known)
+        if len(self._known) + len(new) > self._most_words:
+            self._known.clear()
+            new = set().union(*split)
+        self._learn(new)
+        for words in split:
+            yield b"".join(map(self._known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -75,23 +106,34 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            rows, held = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or b"") + bytes(4)
-                for piece, at in enumerate(range(0, len(ids), size)):
-                    part = ids[at : at + size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, part))
-                held += len(ids)
-                if held > 8_000_000:
-                    yield pa.RecordBatch.from_arrays(_columns(rows), names)
-                    rows, held = [], 0
-            yield pa.RecordBatch.from_arrays(_columns(rows), names)
+            for ids_of, texts in _some_texts(batch):
+                rows = []
+                for doc_id, ids in zip(ids_of, encoder.encode(texts)):
+                    ids += bytes(4)
+                    for piece, at in enumerate(range(0, len(ids), size)):
+                        part = ids[at : at + size]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                yield pa.RecordBatch.from_arrays(_columns(rows), names)
 
     names = ["doc_id", "piece", "start", "length", "ids"]
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     return slim.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _some_texts(batch: pa.RecordBatch, most_bytes: int = 2_000_000) -> Iterator[tuple[list, list[bytes]]]:
+    """Ids and texts of consecutive rows, about ``most_bytes`` of text or one row at a time."""
+    ids, texts, held = [], [], 0
+    for doc_id, text in zip(batch.column(0), batch.column(1)):
+        ids.append(doc_id.as_py())
+        texts.append(text.as_py() or b"")
+        held += len(texts[-1])
+        if held > most_bytes:
+            yield ids, texts
+            ids, texts, held = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def _columns(rows: list[tuple]) -> list[pa.Array]:
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     return [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * len(types), types)]
@@ -208,7 +250,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     return pack_pieces(stored(pieces, "token-pieces"), capacity)
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder in sequences of 2048 tokens."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(read_table(spark, folder, "documents"), path)
+    return pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
