@@ -11,6 +11,7 @@ of registers are compared in full.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.arrow import lists
+from strata.llm.arrow import lists, whole_groups
 from strata.llm.components import connected_components
 from strata.llm.storage import matching, read_table, stored
 
@@ -79,6 +80,9 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, own
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Similarity of two weighted sets, each given as sorted elements and weights."""
+    if len(a[0]) == a[1].sum() and len(b[0]) == b[1].sum():
+        shared = len(np.intersect1d(a[0], b[0], assume_unique=True))
+        return shared / max(1, len(a[0]) + len(b[0]) - shared)
     union = np.union1d(a[0], b[0])
     x, y = np.zeros((2, len(union)))
     x[np.searchsorted(union, a[0])] = a[1]
@@ -90,7 +94,7 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: float = 0.8, words: int = 5, bands: int = 24, rows: int = 5
+    docs: DataFrame, similarity: float = 0.8, words: int = 5, bands: int = 24, rows: int = 5, block_rows: int = 1000
 ) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, class_id, group_id, kept``.
 
@@ -101,7 +105,8 @@ def near_duplicates(
     Rows that share an id are kept or dropped together.
 
     More ``bands`` find more of the pairs just above the threshold, more ``rows`` per band
-    compare fewer below it; with the defaults one pair in ten thousand at 0.8 is missed.
+    compare fewer below it; with the defaults one pair in ten thousand at 0.8 shares no band.
+    Documents that share one are compared unless their signatures agree far too little.
     """
     registers = bands * rows
     texts = docs.select("doc_id", F.col("text").cast("binary"))
@@ -122,54 +127,73 @@ def near_duplicates(
                 keys = np.zeros((len(found), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
                 for k in range(rows):
                     keys = _mixed(keys * _ODD + winner[:, :, k])
-                columns = [part.column("doc_id"), part.column("a"), part.column("b"), lists(keys.astype(np.int64))]
+                marks = winner.astype(np.uint8).reshape(len(found), registers)
+                columns = [part.column("doc_id"), part.column("a"), part.column("b")]
+                columns += [lists(keys.astype(np.int64)), pa.array([m.tobytes() for m in marks])]
                 filled = pa.array(np.array(sizes) > 0)
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b", "bands"]).filter(filled)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b", "bands", "marks"]).filter(filled)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     hashed = texts.where("text is not null").withColumns(
         {"a": F.xxhash64("text"), "b": F.xxhash64(F.lit(1), "text")}
     )
     signs = stored(
-        hashed.mapInArrow(signed, f"doc_id {id_type}, a long, b long, bands array<long>"), "signatures"
+        hashed.mapInArrow(signed, f"doc_id {id_type}, a long, b long, bands array<long>, marks binary"), "signatures"
     )
     classes = stored(
-        signs.groupBy("a", "b").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "text-classes"
+        signs.groupBy("a", "b").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("marks").alias("marks")),
+        "text-classes",
     )
     members = classes.select("id", F.explode("bands").alias("bucket"))
-    # A bucket's pivot is the least member in one of four orders: a large group has several
-    # pivots, and nearly all of it joins up in one round.
-    order = F.struct(F.xxhash64(F.pmod("bucket", F.lit(4)), "id"), "id")
-    buckets = members.groupBy("bucket").agg(F.min(order).alias("least"), F.max(order).alias("most"))
+    # Buckets of the same documents count once.
+    buckets = (
+        members.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.min("id").alias("low"),
+            F.max("id").alias("high"),
+            F.bit_xor(F.xxhash64("id")).alias("all"),
+        )
+        .where("low != high")
+        .groupBy("size", "low", "high", "all")
+        .agg(F.min("bucket").alias("bucket"))
+    )
     buckets = stored(
-        buckets.where("least != most").select("bucket", F.col("least.id").alias("pivot")), "shared-buckets"
+        buckets.select("bucket", F.ceil(F.col("size") / block_rows).alias("parts")), "shared-buckets"
     )
     members = stored(matching(members, buckets, "bucket"), "bucket-members")
-
-    near = members.join(buckets, "bucket").where("id != pivot")
-    near = near.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    profiles = _profiles(texts, members, words)
-    tried = stored(_compared(near, profiles, similarity), "compared")
-    groups = connected_components(tried.where("alike").select("a", "b"))
-
-    # Those left outside the bucket's main group are compared with all that are in another.
-    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    split = stored(
-        grouped.join(main.where("groups > 1"), "bucket").select("bucket", "id", "group", F.col("main.group").alias("main")),
-        "split-buckets",
+    # A crowded bucket is compared part by part: a group for each pair of its parts.
+    blocks = (
+        members.join(buckets, "bucket")
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .select("id", F.expr("xxhash64(bucket, least(part, other), greatest(part, other))").alias("block"))
     )
-    outside = split.where("group != main").select("bucket", F.col("id").alias("x"), F.col("group").alias("of"))
-    rest = (
-        outside.join(split, "bucket")
-        .where("of != group")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / registers)
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "block"):
+            ids = table.column("id")
+            sets = [
+                (np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32))
+                for x, y in zip(table.column("shingles"), table.column("counts"))
+            ]
+            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8)
+            marks = marks.reshape(len(sets), registers)
+            found = []
+            for start, end in itertools.pairwise(bounds):
+                found += _joined(sets[start:end], marks[start:end], similarity, least, start)
+            if found:
+                a, b = (ids.take(pa.array(x)).combine_chunks() for x in zip(*found))
+                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
+
+    profiles = _profiles(texts, members, words).join(classes.select("id", "marks"), "id")
+    links = (
+        blocks.join(profiles, "id")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(linked, f"a {id_type}, b {id_type}")
     )
-    more = _compared(rest, profiles, similarity)
-    links = tried.union(more).where("alike").select("a", "b")
     groups = connected_components(links).select("id", F.col("component").alias("group_id"))
 
     named = signs.join(classes.select("a", "b", "id"), ["a", "b"]).join(groups, "id", "left")
@@ -192,10 +216,10 @@ def _profiles(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [shingles(t.as_py(), words) for t in part.column("text")]
+                found = [_merged(*shingles(t.as_py(), words)) for t in part.column("text")]
                 columns = [
                     part.column("id"),
-                    pa.array([s.astype(np.uint32).tobytes() for s, _ in found]),
+                    pa.array([s.tobytes() for s, _ in found]),
                     pa.array([c.astype(np.uint32).tobytes() for _, c in found]),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "counts"])
@@ -208,28 +232,27 @@ def _profiles(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
     return stored(found.dropDuplicates(["id"]), "shingles")
 
 
-def _compared(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
-    """``pairs(a, b)`` plus ``alike``: whether their similarity reaches the threshold."""
+def _joined(
+    sets: list[tuple[np.ndarray, np.ndarray]], marks: np.ndarray, similarity: float, least: float, first: int
+) -> list[tuple[int, int]]:
+    """Links that join up all similar documents of a block, as positions counted from ``first``.
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [
-                [np.frombuffer(x.as_py(), np.uint32) for x in batch.column(name)]
-                for name in ("shingles", "counts", "other_shingles", "other_counts")
-            ]
-            alike = [probability_jaccard(_merged(a, x), _merged(b, y)) >= similarity for a, x, b, y in zip(*sides)]
-            columns = [batch.column("a"), batch.column("b"), pa.array(alike, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "alike"])
-
-    left = profiles.withColumnRenamed("id", "a")
-    right = profiles.toDF("b", "other_shingles", "other_counts")
-    id_type = profiles.schema["id"].dataType.simpleString()
-    return pairs.join(right, "b").join(left, "a").mapInArrow(verified, f"a {id_type}, b {id_type}, alike boolean")
+    A pair is compared in full unless its signatures agree in too few registers or both
+    documents are joined already, so a group of copies costs little more than its size.
+    """
+    group, found = np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        agreeing = (marks[i + 1 :] == marks[i]).mean(1)
+        for j in np.flatnonzero((agreeing >= least) & (group[i + 1 :] != group[i])) + i + 1:
+            if group[i] != group[j] and probability_jaccard(sets[i], sets[j]) >= similarity:
+                group[group == group[j]] = group[i]
+                found.append((first + i, first + int(j)))
+    return found
 
 
 def _merged(elements: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct elements with summed counts."""
-    found, which = np.unique(elements, return_inverse=True)
+    """The elements cut to 32 bits, sorted, and their counts."""
+    found, which = np.unique(elements.astype(np.uint32), return_inverse=True)
     return found, np.bincount(which, counts, len(found))
 
 
