@@ -7,7 +7,6 @@ vector machine per pair.  Features are hashed trigrams of the lower-cased text.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import read_table
-from strata.llm.textfeatures import gram_shares, mean_weights
+from strata.llm.textfeatures import labelled_shares, mean_weights
 
 #: Families of languages by ISO 639-1 code; a language that is not listed is its own family.
 FAMILIES = {
@@ -128,20 +127,8 @@ def train_language_model(docs: DataFrame, per_language: int = 1000, seed: int =
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**31)) / 2.0**31
     sample = known.where(drawn * size < per_language)
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(gram_shares(batch.column("text"), FEATURES))
-            columns = [batch.column("lang"), *(pa.array([list(x) for x in part]) for part in zip(*found))]
-            if found:
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "at", "share"])
-
-    rows = sample.select("lang", "text").mapInArrow(shares, "lang string, at array<long>, share array<double>")
-    table = rows.toArrow()
-    examples = [
-        (lang, at.values.to_numpy(), share.values.to_numpy())
-        for lang, at, share in zip(table["lang"].to_pylist(), table["at"], table["share"])
-    ]
-    return LanguageModel(sorted(examples, key=lambda x: (x[0], x[1].tobytes(), x[2].tobytes()))) if examples else None
+    examples = labelled_shares(known.where(drawn * size < per_language), "lang", FEATURES)
+    return LanguageModel(examples) if examples else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Byte classes: letters a to z, all other ASCII bytes as one, and bytes of other scripts.
 _CLASS = np.zeros(256, np.int64)
@@ -60,3 +61,22 @@ def gram_shares(texts: pa.Array, features: int) -> Iterator[tuple[np.ndarray, np
             counts += np.bincount(hashed, minlength=features + 1)
         found = np.flatnonzero(counts[:-1])
         yield found, counts[found] / max(1.0, counts[:-1].sum())
+
+
+def labelled_shares(sample: DataFrame, label: str, features: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """The string ``label`` and trigram shares of every text of a bounded ``sample``, in a fixed order."""
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(gram_shares(batch.column("text"), features))
+            if found:
+                columns = [pa.array([list(x) for x in part]) for part in zip(*found)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["label", "at", "share"])
+
+    rows = sample.select(label, "text").mapInArrow(shares, "label string, at array<long>, share array<double>")
+    table = rows.toArrow()
+    examples = [
+        (name, at.values.to_numpy(), share.values.to_numpy())
+        for name, at, share in zip(table["label"].to_pylist(), table["at"], table["share"])
+    ]
+    return sorted(examples, key=lambda x: (x[0], x[1].tobytes(), x[2].tobytes()))
