@@ -11,7 +11,6 @@ Everything is expressed as DataFrame operations so that Catalyst plans the work:
 - ``strata.operators``  generic DataFrame -> DataFrame operators
 - ``strata.sources``    landing snapshots, JDBC extract, ingest, catalog tables
 - ``strata.plans``      the card-catalog specs, Gold queries, layer jobs, audits
-- ``strata.streaming``  (the jobs are daily batch; see its docstring)
 """
 
 __all__ = ["functions", "operators", "sources", "plans"]

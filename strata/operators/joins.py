@@ -2,12 +2,10 @@
 
 A hash-partitioned join sends every row of a key to one task, so a parent that
 owns a third of all children would make one task do a third of the work.  These
-joins first find the *heavy* keys: keys with at least ``hot_key_rows`` rows on a
-side.  That is one aggregation with map-side partial counts; at most
-``rows / hot_key_rows`` keys can qualify, and at most ``max_heavy_keys`` of them
-(the heaviest) are kept per side, so the list brought to the driver and the
-table broadcast back have a fixed bound.  Keys beyond it take the ordinary path
-of the join, so the result stays exact either way.
+joins first find the *heavy* keys: keys that hold more than an even task's share of a
+side's rows, that is, its row count divided by ``spark.sql.shuffle.partitions``.  No more
+keys than tasks can do so, which bounds the list brought to the driver and the table
+broadcast back, and every heavy key is split.
 
 * With no heavy key the join is a plain DataFrame join and Catalyst chooses
   broadcast or sort-merge by the size estimates it checks.
@@ -34,72 +32,31 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import qcol, resolve_column
 
-HOT_KEY_ROWS_CONF = "spark.strata.skew.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-MAX_HEAVY_KEYS_CONF = "spark.strata.skew.maxHeavyKeys"
-DEFAULT_MAX_HEAVY_KEYS = 100_000
-
 _SALT = "_salt"
 _HK, _SPLIT_LEFT, _BUCKETS = "_hot_key", "_hot_split_left", "_hot_buckets"
 
 
-def resolve_hot_key_rows(spark: SparkSession, override: int | None = None) -> int:
-    """Rows at which a key counts as heavy: ``override``, else the session setting."""
-    if override is not None:
-        value = int(override)
-    else:
-        value = int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-    if value < 2:
-        raise ValueError("hot_key_rows must be at least 2")
-    return value
-
+def _tasks(spark: SparkSession) -> int:
+    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
-def _max_heavy_keys(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get(MAX_HEAVY_KEYS_CONF, str(DEFAULT_MAX_HEAVY_KEYS))))
 
+def heavy_keys(df: DataFrame, key: str, min_rows: int | None = None, *, include_null: bool) -> dict[object, int]:
+    """Keys with more than an even task's share of the rows, and how many parts to split each into.
 
-def heavy_keys(
-    sides: Sequence[tuple[str, DataFrame, str]],
-    min_rows: int,
-    *,
-    include_null: bool,
-    max_keys: int | None = None,
-) -> dict[str, dict]:
-    """Keys with at least ``min_rows`` rows, per side: ``{side: {key: rows}}``.
-
-    ``sides`` holds ``(tag, frame, key column)``.  All sides are counted in one job
-    with partial aggregation.  At most ``rows(side) / min_rows`` keys per side
-    qualify, and only the ``max_keys`` heaviest of them are returned
-    (``spark.strata.skew.maxHeavyKeys`` by default), so the result has a fixed bound.
+    ``min_rows`` replaces that share.  A key has one part per share of rows that it holds, so
+    no part is larger than what a task gets anyway.
     """
-    if not sides:
-        return {}
-    limit = max_keys if max_keys is not None else _max_heavy_keys(sides[0][1].sparkSession)
-    parts = []
-    for tag, df, key in sides:
-        counted = df.groupBy(qcol(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        if not include_null:
-            counted = counted.where(F.col("_k").isNotNull())
-        parts.append(
-            counted.where(F.col("_n") >= min_rows)
-            .orderBy(F.col("_n").desc())
-            .limit(limit)
-            .select(F.lit(tag).alias("_side"), "_k", "_n")
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    out: dict[str, dict] = {tag: {} for tag, _, _ in sides}
-    for row in union.collect():
-        key = row["_k"]
-        if isinstance(key, bytearray):
-            key = bytes(key)
-        out[row["_side"]][key] = row["_n"]
-    return out
-
-
-def _max_buckets(spark: SparkSession) -> int:
-    return max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    if min_rows is not None and min_rows < 2:
+        raise ValueError("hot_key_rows must be at least 2")
+    share = min_rows or max(2, math.ceil(df.count() / _tasks(df.sparkSession)))
+    counted = df.groupBy(qcol(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    if not include_null:
+        counted = counted.where(F.col("_k").isNotNull())
+    found = counted.where(F.col("_n") > share).collect()
+    return {
+        bytes(r["_k"]) if isinstance(r["_k"], bytearray) else r["_k"]: math.ceil(r["_n"] / share)
+        for r in found
+    }
 
 
 def _hot_table(
@@ -142,14 +99,12 @@ def _salted(df: DataFrame, key: str, hot: DataFrame, split_when: bool) -> DataFr
     return tagged.select(*[qcol(c) for c in df.columns], F.explode(salts).alias(_SALT))
 
 
-def _plan(
-    left_heavy: dict, right_heavy: dict, bucket_rows: int, max_buckets: int
-) -> list[tuple[object, bool, int]]:
+def _plan(left_heavy: dict, right_heavy: dict) -> list[tuple[object, bool, int]]:
+    """Per heavy key: whether the left side is split, and into how many parts."""
     plan = []
     for k in set(left_heavy) | set(right_heavy):
-        nl, nr = left_heavy.get(k, 0), right_heavy.get(k, 0)
-        buckets = min(max_buckets, max(2, math.ceil(max(nl, nr) / bucket_rows)))
-        plan.append((k, nl > nr, buckets))
+        left, right = left_heavy.get(k, 1), right_heavy.get(k, 1)
+        plan.append((k, left > right, max(left, right)))
     return plan
 
 
@@ -186,13 +141,11 @@ def inner_join(
     out_cols = [qcol(c) for c in left.columns] + [
         qcol(c) for c in right.columns if c != lk
     ]
-    threshold = resolve_hot_key_rows(spark, hot_key_rows)
-    heavy = heavy_keys(
-        [("l", left, lk), ("r", right, lk)], threshold, include_null=False
-    )
-    if not heavy["l"] and not heavy["r"]:
+    left_heavy = heavy_keys(left, lk, hot_key_rows, include_null=False)
+    right_heavy = heavy_keys(right, lk, hot_key_rows, include_null=False)
+    if not left_heavy and not right_heavy:
         return left.join(right, on=lk, how="inner").select(*out_cols)
-    plan = _plan(heavy["l"], heavy["r"], max(1, threshold // 4), _max_buckets(spark))
+    plan = _plan(left_heavy, right_heavy)
     hot = _hot_table(spark, left.schema[lk].dataType, plan)
     ls = _salted(left, lk, hot, split_when=True)
     rs = _salted(right, lk, hot, split_when=False)
@@ -205,12 +158,11 @@ def _semi_or_anti(
     spark = left.sparkSession
     lk, rk = resolve_column(left, key), resolve_column(right, key)
     keys = right.select(qcol(rk).alias(lk)).where(qcol(lk).isNotNull()).distinct()
-    threshold = resolve_hot_key_rows(spark, hot_key_rows)
     # NULL keys never match, but they still hash to one task: treat them as heavy too.
-    heavy = heavy_keys([("l", left, lk)], threshold, include_null=True)["l"]
+    heavy = heavy_keys(left, lk, hot_key_rows, include_null=True)
     if not heavy:
         return left.join(keys, on=lk, how=how).select(*[qcol(c) for c in left.columns])
-    plan = _plan(heavy, {}, max(1, threshold // 4), _max_buckets(spark))
+    plan = _plan(heavy, {})
     hot = _hot_table(spark, left.schema[lk].dataType, plan)
     ls = _salted(left, lk, hot, split_when=True)
     ks = _salted(keys, lk, hot, split_when=False)

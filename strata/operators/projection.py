@@ -40,8 +40,11 @@ def append_build_date(
 
     Without ``as_of`` the value is ``current_date()``, fixed once per query and
     taken in the session time zone; with it, that date.  It is the date the
-    table was built, not a source audit date.
+    table was built, not a source audit date.  A column of that name in any case
+    is an error, so that no stored value is replaced.
     """
+    if name.lower() in {c.lower() for c in df.columns}:
+        raise ValueError(f"the table already has a column {name!r}")
     if as_of is None:
         value = F.current_date()
     else:

@@ -243,10 +243,14 @@ def reconcile(
     right: Mapping[str, DataFrame],
     names: tuple[str, str, str, str, str],
     *,
+    all_columns: bool = True,
     fingerprint: bool = False,
 ) -> DataFrame:
     """Multiset comparison of same-named tables, one row per table.
 
+    Tables whose column names differ do not match, unless ``all_columns`` is off and
+    only the shared columns are to agree.  The rows are compared on shared columns.
+
     ``names`` gives the output column names for left rows, right rows, rows only
     in left, rows only in right and the match flag.  ``fingerprint`` trades
     exactness for a narrower shuffle (see ``multiset_difference``).
@@ -254,7 +258,9 @@ def reconcile(
     left_rows, right_rows, only_left, only_right, match = names
     parts = []
     for table, a in left.items():
-        diff = multiset_difference(a, right[table], fingerprint=fingerprint)
+        b = right[table]
+        diff = multiset_difference(a, b, fingerprint=fingerprint)
+        same_columns = {c.lower() for c in a.columns} == {c.lower() for c in b.columns}
         parts.append(
             diff.select(
                 F.lit(table).alias("table_name"),
@@ -262,7 +268,11 @@ def reconcile(
                 F.col("b_rows").alias(right_rows),
                 F.col("only_in_a").alias(only_left),
                 F.col("only_in_b").alias(only_right),
-                ((F.col("only_in_a") == 0) & (F.col("only_in_b") == 0)).alias(match),
+                (
+                    (F.col("only_in_a") == 0)
+                    & (F.col("only_in_b") == 0)
+                    & F.lit(same_columns or not all_columns)
+                ).alias(match),
             )
         )
     out = parts[0]
@@ -315,18 +325,12 @@ def nation_spelling_variants(cards: DataFrame) -> DataFrame:
     )
 
 
-def audit_date_anomalies(
-    tables: Mapping[str, DataFrame], as_of: Column | None = None
-) -> DataFrame:
+def audit_date_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Audit-time problems per table, before Silver drops the audit columns.
 
-    ``(table_name, row_count, null_modified, backdated, late_stamped)``:
-    ModifiedDate NULL, earlier than CreatedDate, or later than ``as_of`` (the
-    extract time; by default the current time of the query as a UTC wall-clock
-    time, since audit columns are stored without a time zone).  Tables without
-    both audit columns are skipped.
+    ``(table_name, row_count, null_modified, backdated)``: ModifiedDate NULL
+    or earlier than CreatedDate.  Tables without both audit columns are skipped.
     """
-    now = as_of if as_of is not None else F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     parts = []
     for name, df in tables.items():
         present = resolve_present(df, ("CreatedDate", "ModifiedDate"))
@@ -338,7 +342,6 @@ def audit_date_anomalies(
                 F.count(F.lit(1)).alias("row_count"),
                 F.count_if(modified.isNull()).alias("null_modified"),
                 F.count_if(modified < created).alias("backdated"),
-                F.count_if(modified > now).alias("late_stamped"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
     if not parts:
@@ -531,8 +534,7 @@ WHERE s.spellings > 1
 AUDIT_DATE_ANOMALIES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, "
     "count(*) FILTER (WHERE ModifiedDate IS NULL) AS null_modified, "
-    "count(*) FILTER (WHERE ModifiedDate < CreatedDate) AS backdated, "
-    "count(*) FILTER (WHERE ModifiedDate > CAST(now() AT TIME ZONE 'UTC' AS TIMESTAMP)) AS late_stamped "
+    "count(*) FILTER (WHERE ModifiedDate < CreatedDate) AS backdated "
     f"FROM {t}"
     for t in SOURCE_COLUMNS
 )

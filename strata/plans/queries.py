@@ -9,6 +9,9 @@ what they read back from storage, so the result shows what was written.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.projection import append_build_date
@@ -23,14 +26,33 @@ from strata.sources.landing import read_snapshot, snapshot_path, write_snapshot
 from strata.sources.parallel import run_concurrently
 
 
-def source_tables(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
+class LandedTables(Mapping):
+    """Tables of a landing area by name, each opened when it is first asked for."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = cache(open_table)
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in SOURCE_TABLES:
+            raise KeyError(table)
+        return self._open(table)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SOURCE_TABLES)
+
+    def __len__(self) -> int:
+        return len(SOURCE_TABLES)
+
+
+def source_tables(spark: SparkSession, landing: str) -> Mapping[str, DataFrame]:
     """The six landed snapshots by table name."""
-    return {t: read_snapshot(spark, snapshot_path(landing, t)) for t in SOURCE_TABLES}
+    return LandedTables(lambda table: read_snapshot(spark, snapshot_path(landing, table)))
 
 
-def silver_inputs(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
+def silver_inputs(spark: SparkSession, landing: str) -> Mapping[str, DataFrame]:
     """The six Silver shapes of the landed snapshots (not stored)."""
-    return gold.silver_tables(source_tables(spark, landing))
+    landed = source_tables(spark, landing)
+    return LandedTables(lambda table: gold.silver_table(table, landed[table]))
 
 
 def staging_database(spark: SparkSession) -> str:
@@ -206,6 +228,7 @@ def gold_parity_check(spark: SparkSession, landing: str) -> DataFrame:
         {t: read_table(spark, lay.table("gold", t)) for t in GOLD_TABLES},
         {t: read_table(spark, lay.table("warehouse", t)) for t in GOLD_TABLES},
         ("lakehouse_rows", "warehouse_rows", "only_in_lakehouse", "only_in_warehouse", "matches"),
+        all_columns=False,
     )
 
 
@@ -381,7 +404,7 @@ def nation_spelling_variants(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def audit_date_anomalies(spark: SparkSession, landing: str) -> DataFrame:
-    """NULL, back-dated and late ModifiedDate counts of every landed table."""
+    """NULL and back-dated ModifiedDate counts of every landed table."""
     return audits.audit_date_anomalies(source_tables(spark, landing))
 
 

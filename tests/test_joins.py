@@ -130,14 +130,12 @@ def test_heavy_binary_and_string_keys(spark):
         assert bag_of(salted) == bag_of(plain) and salted.count() == 40
 
 
-def test_heavy_key_list_is_capped_and_results_stay_exact(spark):
-    left_rows, right_rows = _skewed()
-    left, right = _frames(spark, left_rows, right_rows)
-    capped = heavy_keys([("r", right.withColumnRenamed("cardid", "CardId"), "CardId")], 10, include_null=True, max_keys=1)
-    assert list(capped["r"]) == [1]
-    saved = spark.conf.get("spark.strata.skew.maxHeavyKeys", "100000")
-    spark.conf.set("spark.strata.skew.maxHeavyKeys", "1")
-    try:
-        assert bag_of(inner_join(left, right, "CardId", hot_key_rows=10)) == _brute_inner(left_rows, right_rows)
-    finally:
-        spark.conf.set("spark.strata.skew.maxHeavyKeys", saved)
+def test_every_hot_key_is_split(spark):
+    rows = [(k, i) for k in (1, 2, 3) for i in range(200)] + [(10 + i, i) for i in range(100)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    # 700 rows over 8 tasks: more than 88 rows of one key are too many for a task.
+    assert heavy_keys(df, "k", include_null=False) == {1: 3, 2: 3, 3: 3}
+    other = spark.createDataFrame([(k, str(k)) for k in range(120)], "k int, name string")
+    want = Counter((k, v, str(k)) for k, v in rows)
+    assert bag_of(inner_join(df, other, "k")) == want
+    assert bag_of(semi_join(df, other, "k")) == Counter(rows)

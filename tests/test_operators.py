@@ -70,7 +70,9 @@ def test_flag_filter_on_integer_flag(spark):
 
 
 def test_append_build_date_fixed_and_current(cards):
-    fixed = append_build_date(cards, as_of="2025-03-04")
+    with pytest.raises(ValueError, match="createddate"):
+        append_build_date(cards)
+    fixed = append_build_date(cards.drop("CreatedDate"), as_of="2025-03-04")
     assert fixed.schema["createddate"].dataType == T.DateType()
     assert {r.createddate for r in fixed.collect()} == {dt.date(2025, 3, 4)}
     current = append_build_date(cards.drop("CreatedDate"))
