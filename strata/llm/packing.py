@@ -12,6 +12,7 @@ pieces of equal length.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ class WordEncoder:
     Words recur, so each is tokenized once and kept; all are forgotten when there are
     ``most_words``.  If the tokenizer ignores case and parts letters from punctuation, a new
     word is put together from its lower-case letters and the stops and commas behind them.
-    Ids are little-endian unsigned 32-bit numbers.
+    Ids are unsigned 32-bit numbers in the byte order of the machine.
     """
 
     def __init__(self, definition: str, most_words: int = 1_200_000):
@@ -52,7 +53,7 @@ class WordEncoder:
     @staticmethod
     def _tokenize(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
         for found in tokenizer.encode_batch_fast(words, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+            yield array("I", found.ids).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         joined, wanted = [], set()

@@ -1,0 +1,130 @@
+"""Training-data operators on small made-up rows, with NULLs, repeats and clashing columns."""
+
+from __future__ import annotations
+
+import hashlib
+from collections import defaultdict
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
+from strata.llm import language, licenses, lines, mixing, neardup, packing, quality, topk, vectors, warc
+
+WORDS = [f"word{i}" for i in range(200)]
+
+
+def _docs(spark, rows):
+    return spark.createDataFrame(
+        [(i, t, lang, source, "x") for i, t, lang, source in rows],
+        "doc_id long, text string, lang string, source string, id string",
+    )
+
+
+def test_lines_keep_the_earliest_within_one_word(spark):
+    line = " ".join(WORDS[:12])
+    edited, longer = line.replace("word5", "other"), line + " more"
+    rows = [(1, line + "\nown", "en", "a"), (2, edited, "en", "a"), (3, "new\n" + longer, "en", "a")]
+    rows += [(4, None, None, None), (5, "", "en", "a"), (6, "own\nfree text", "en", "a")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(_docs(spark, rows)).collect()}
+    assert got == {1: line + "\nown", 2: "", 3: "new", 4: None, 5: "", 6: "free text"}
+
+
+def test_mix_comes_near_its_targets(spark):
+    rows = [(i, " ".join(WORDS[: 20 + i]), "en", "abc"[i % 3]) for i in range(60)] + [(90, None, None, None)]
+    got = mixing.mix_sources(_docs(spark, rows)).collect()
+    taken = defaultdict(int)
+    for r in got:
+        taken[r.source] += r.taken
+        assert 0 <= r.taken <= 3 * r.size
+    assert len(got) == 61 and all(abs(taken[r.source] - r.target) <= 10 for r in got)
+
+
+def test_apportionment_gives_seats_by_highest_quotient(spark):
+    votes = [53, 24, 23, 7, 1]
+    df = spark.createDataFrame([(i, float(v), 11) for i, v in enumerate(votes)], "id int, votes double, seats int")
+    want = [0] * len(votes)
+    for _ in range(11):
+        want[max(range(len(votes)), key=lambda i: votes[i] / (2 * want[i] + 1))] += 1
+    got = {r.id: r.quota for r in mixing.apportion(df, [], "votes", "seats").collect()}
+    assert [got[i] for i in range(len(votes))] == want
+
+
+def test_near_duplicates_form_one_group(spark):
+    near = [*WORDS]
+    near[100] = "changed"
+    rows = [(3, " ".join(WORDS), "en", "a"), (5, " ".join(near), "en", "a"), (7, " ".join(WORDS), "en", "a")]
+    rows += [(8, " ".join(reversed(WORDS)), "en", "a"), (9, None, None, None), (10, "", "en", "a")]
+    got = {r.doc_id: (r.class_id, r.group_id, r.kept) for r in neardup.near_duplicates(_docs(spark, rows)).collect()}
+    assert got[3] == (3, 3, True) and got[5] == (5, 3, False) and got[7] == (3, 3, False)
+    assert all(got[i] == (i, i, True) for i in (8, 9, 10))
+
+
+def test_archives_round_trip_with_revisits(spark, tmp_path):
+    page = "<p>WARC/1.1\r\n\r\nétoile</p>" * 10
+    rows = [(4, "http://a/", page), (2, None, page), (3, "http://b/", "short"), (5, "http://c/", "short"), (6, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    path = f"{tmp_path}/archives"
+    warc.write_archives(pages, path)
+    got = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
+    assert got[2].payload.decode() == page and got[4].refers_to == 2 and got[4].record_type == "revisit"
+    assert {got[i].record_type for i in (2, 3, 5, 6)} == {"response"}
+    assert all(got[i].payload_digest == hashlib.sha256((h or "").encode()).hexdigest() for i, _, h in rows)
+
+
+def test_vectors_link_and_top_products(spark):
+    rng = np.random.default_rng(1)
+    base = rng.standard_normal((40, 16))
+    data = np.concatenate([base, base[:10] + 0.01 * rng.standard_normal((10, 16)), base[:2]])
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)] + [(90, None), (91, [0.0] * 16), (92, [None] * 16)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    got = {r.vec_id: r for r in vectors.link_vectors(df).collect()}
+    assert [got[i].n_links for i in range(len(data))] == list(want)
+    assert got[50].component_id == 0 and got[91].n_links == 0 and got[90].kept
+
+    whole = spark.createDataFrame([(i, [int(x * 100) for x in v]) for i, v in enumerate(data)], "vec_id long, embedding array<long>")
+    best = topk.nearest_by_product(whole, whole.where("vec_id < 3"), k=4, block_rows=20).collect()
+    ints = (data * 100).astype(int)
+    for q in range(3):
+        score = ints @ ints[q]
+        order = [i for i in np.lexsort((np.arange(len(data)), -score)) if i != q][:4]
+        assert [(r.vec_id, r.score) for r in sorted(best, key=lambda r: r.rank) if r.query_id == q] == [(i, score[i]) for i in order]
+
+
+def test_packing_fills_sequences(spark):
+    path = packing.default_tokenizer()
+    texts = ["A.B, don't... ΑΣ é <|endoftext|> 12", None, "", " ".join(WORDS), "x\x1cy z"]
+    rows = packing.token_pieces(_docs(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]), path, 64).collect()
+    tokenizer, ids = Tokenizer.from_file(path), defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert [ids[i] for i in range(5)] == [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    plan = packing.filling_plan({60: 3, 40: 2, 24: 2, 4: 3}, 64)
+    assert sum(times for _, times in plan) == 5
+    assert all(sum(n * c for n, c in made.items()) == 64 for made, _ in plan)
+
+
+def test_models_learn_and_handle_missing_text(spark):
+    rows = [(i, f"the house and the {WORDS[i]} with that", "en", "a") for i in range(40)]
+    rows += [(100 + i, f"la maison et les {WORDS[i]} avec une", "fr", "a") for i in range(40)]
+    rows += [(300, None, "fr", "a"), (301, "123 !!", "en", "a")]
+    docs = _docs(spark, rows)
+    found = language.identify_language(docs, language.train_language_model(docs)).collect()
+    assert all(r.lang_pred == (r.lang if r.doc_id < 300 else "und") for r in found)
+    ratings = spark.createDataFrame([(r[0], 0 if r[0] < 100 else 2) for r in rows[:80]], "doc_id long, grade int")
+    graded = {r.doc_id: r for r in quality.grade_documents(docs, ratings).collect()}
+    assert not graded[5].kept and graded[105].kept and not graded[300].kept
+
+
+def test_license_notices_are_found(spark):
+    rows = [(i, f"{WORDS[i]} some plain text here\nmore", "en", "a") for i in range(30)]
+    rows += [(50, "code\nReleased under the MIT License.", "en", "a"), (51, None, None, None)]
+    got = licenses.find_licenses(_docs(spark, rows)).collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(50, 1, "MIT")]
+
+
+@pytest.mark.parametrize("call", [lines.drop_repeated_lines, mixing.mix_sources, neardup.near_duplicates])
+def test_empty_tables_give_empty_results(spark, call):
+    assert call(_docs(spark, [(1, "a", "en", "a")]).where("doc_id < 0")).count() == 0
