@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.neardup import word_hashes
+from strata.llm.neardup import word_edges, word_hashes
 from strata.llm.storage import read_table
 
 #: Short notices by licence family.
@@ -43,6 +43,7 @@ def train_paragraphs(others: list[str], copies: int = 30, steps: int = 200, seed
     ``others``; the unknown class learns from ``others`` themselves.
     """
     rng = np.random.default_rng(seed)
+    others = [line for line in others if line.split()]
     rows, labels = [], []
     for label, notices in enumerate(TEMPLATES.values()):
         for notice in notices:
@@ -56,17 +57,24 @@ def train_paragraphs(others: list[str], copies: int = 30, steps: int = 200, seed
     labels = np.array(labels + [len(TEMPLATES)] * len(others))
     grams = [_grams(word_hashes(row.encode())) for row in rows]
     owner = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-    flat = np.concatenate(grams)
-    share = 1 / np.sqrt(np.bincount(owner, minlength=len(rows)).clip(1))[owner]
-    weights = np.zeros((len(TEMPLATES) + 1, FEATURES + 1))
+    share = 1 / np.sqrt(np.bincount(owner))[owner, None]
+    row_starts = np.searchsorted(owner, np.arange(len(rows)))
+    # Only features that occur are learned; `order` brings the grams of each together.
+    features, column = np.unique(np.concatenate(grams), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    feature_starts = np.searchsorted(column[order], np.arange(len(features)))
+    owner_by_feature, share_by_feature = owner[order], share[order]
+    learned, bias = np.zeros((len(features), len(TEMPLATES) + 1)), np.zeros(len(TEMPLATES) + 1)
     for _ in range(steps):
-        for_rows = np.stack([np.bincount(owner, w[flat] * share, len(rows)) + w[-1] for w in weights], 1)
-        chance = np.exp(for_rows - for_rows.max(1, keepdims=True))
+        score = np.add.reduceat(learned[column] * share, row_starts) + bias
+        chance = np.exp(score - score.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
         chance[np.arange(len(rows)), labels] -= 1
-        for k, w in enumerate(weights):
-            w[:-1] -= 20 / len(rows) * np.bincount(flat, chance[owner, k] * share, FEATURES)
-            w[-1] -= 20 / len(rows) * chance[:, k].sum()
+        slope = np.add.reduceat(chance[owner_by_feature] * share_by_feature, feature_starts)
+        learned -= 20 / len(rows) * slope
+        bias -= 20 / len(rows) * chance.sum(0)
+    weights = np.zeros((len(bias), FEATURES + 1))
+    weights[:, features], weights[:, -1] = learned.T, bias
     return weights
 
 
@@ -89,20 +97,16 @@ def find_licenses(docs: DataFrame, certainty: float = 0.5, overlap: float = 0.8,
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for number, line in enumerate(text.as_py().split("\n")):
-                    grams = _grams(word_hashes(line.lower().encode()))
-                    if not len(grams):
-                        continue
-                    score = weights[:, grams].sum(1) / np.sqrt(len(grams)) + weights[:, -1]
-                    best = int(score.argmax())
-                    if best == len(names):
-                        continue
-                    chance = float(1 / np.exp(score - score[best]).sum())
+            for ids, numbers, lines in _paragraphs(batch):
+                at, score = _line_scores(lines, weights)
+                best = score.argmax(1)
+                chance = 1 / np.exp(score - score.max(1, keepdims=True)).sum(1)
+                for k in np.flatnonzero((best < len(names)) & (chance >= certainty)):
+                    line, family = lines[at[k]], best[k]
                     own = _pairs(line.lower())
-                    held = max(len(t & own) / len(t) for t in pairs[best])
-                    if chance >= certainty and held >= overlap:
-                        rows.append((doc_id, number, names[best], chance, held, line))
+                    held = max(len(t & own) / len(t) for t in pairs[family])
+                    if held >= overlap:
+                        rows.append((ids[at[k]], numbers[at[k]], names[family], float(chance[k]), held, line))
             types = [batch.column("doc_id").type, pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays(
@@ -116,6 +120,37 @@ def find_licenses(docs: DataFrame, certainty: float = 0.5, overlap: float = 0.8,
     )
 
 
+def _paragraphs(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple[list, list[int], list[str]]]:
+    """Ids, numbers and texts of consecutive paragraphs, about ``most`` characters at a time."""
+    ids, numbers, lines, held = [], [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        for number, line in enumerate(text.as_py().split("\n")):
+            ids.append(doc_id)
+            numbers.append(number)
+            lines.append(line)
+            held += len(line)
+            if held > most:
+                yield ids, numbers, lines
+                ids, numbers, lines, held = [], [], [], 0
+    yield ids, numbers, lines
+
+
+def _line_scores(lines: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the lines that have words, and their score for each class."""
+    text = "\n".join(lines).lower().encode()
+    data = np.frombuffer(text, np.uint8)
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros((0, len(weights)))
+    line_of = np.searchsorted(np.flatnonzero(data == ord("\n")), word_edges(data)[0])
+    at, first, words = np.unique(line_of, return_index=True, return_counts=True)
+    by_feature = np.ascontiguousarray(weights.T)
+    grams = _grams(hashes)
+    total = by_feature[grams[: len(hashes)]]
+    total[:-1] += by_feature[grams[len(hashes) :]] * (line_of[1:] == line_of[:-1])[:, None]
+    return at, np.add.reduceat(total, first) / np.sqrt(2 * words - 1)[:, None] + weights[:, -1]
+
+
 def _pairs(text: str) -> set[tuple[str, str]]:
     words = text.split()
     return set(zip(words, words[1:]))

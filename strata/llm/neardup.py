@@ -33,12 +33,17 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash of each word of ``text``, words being parted by ASCII white space."""
-    data = np.frombuffer(text, np.uint8)
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in the bytes of a text, words being parted by ASCII white space."""
     inside = np.concatenate([[False], (data > 32) | (data < 9) | ((data > 13) & (data < 32)), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word of ``text``."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = word_edges(data)
     # Sums of bytes times powers of an odd number; dividing by the first power aligns them.
     powers = np.cumprod(np.full(len(data) + 1, _ODD))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])])
