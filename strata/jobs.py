@@ -45,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
     ing.add_argument("--jdbc-driver")
     ing.add_argument("--partition-column", action="append", default=[], metavar="TABLE=COLUMN")
+    ing.add_argument("--source-table", action="append", default=[], metavar="TABLE=NAME",
+                     help="name of a table in the source, such as cards=dbo.Cards")
+    ing.add_argument("--partitions", type=int, default=8, help="connections per partitioned table")
     ing.add_argument("--all-or-nothing", action="store_true")
     ing.add_argument("--max-attempts", type=int, default=5)
     ing.add_argument("--delay-seconds", type=float, default=0.0)
@@ -82,7 +85,9 @@ def _source(args: argparse.Namespace):
     if args.jdbc_driver:
         props["driver"] = args.jdbc_driver
     partitions = dict(item.split("=", 1) for item in args.partition_column)
-    return JdbcSource(args.jdbc_url, properties=props, partition_columns=partitions)
+    names = dict(item.split("=", 1) for item in args.source_table)
+    return JdbcSource(args.jdbc_url, properties=props, partition_columns=partitions,
+                      num_partitions=args.partitions, table_names=names)
 
 
 def run(spark: SparkSession, argv: list[str]) -> DataFrame:
@@ -126,12 +131,16 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
         {t: read_table(spark, lay.table("gold", t)) for t in GOLD_TABLES},
         {t: read_table(spark, lay.table("warehouse", t)) for t in GOLD_TABLES},
         ("lakehouse_rows", "warehouse_rows", "only_in_lakehouse", "only_in_warehouse", "matches"),
+        all_columns=False,
     )
 
 
 def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("strata").getOrCreate()
-    run(spark, list(sys.argv[1:] if argv is None else argv)).show(100, truncate=False)
+    status = run(spark, list(sys.argv[1:] if argv is None else argv))
+    print(*status.columns, sep="\t")
+    for row in status.toLocalIterator():
+        print(*row, sep="\t")
     return 0
 
 

@@ -146,22 +146,17 @@ def duplicate_card_ids(cards: DataFrame) -> DataFrame:
     """Card keys stored more than once: ``(CardId, row_count, distinct_rows)``.
 
     ``distinct_rows`` compares all columns (NULL equal to NULL): 1 means exact
-    repeats, more means conflicting versions.  The first grouping is on every
-    column, so repeats collapse map-side and versions of one key spread out.
+    repeats, more means conflicting versions.  Keys are counted first, so that only
+    rows of repeated keys are compared in full; repeats collapse map-side.
     """
     key = resolve_column(cards, CARD_KEY)
-    versions = (
-        cards.where(qcol(key).isNotNull())
-        .groupBy(*[qcol(c) for c in cards.columns])
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    repeated = cards.groupBy(qcol(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    versions = cards.join(repeated, qcol(key) == F.col("_key"), "left_semi").distinct()
     return (
-        versions.groupBy(qcol(key).alias(CARD_KEY))
-        .agg(
-            F.sum("_n").cast("bigint").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        )
-        .where(F.col("row_count") > 1)
+        versions.groupBy(qcol(key).alias("_version_key"))
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+        .join(repeated, F.col("_version_key") == F.col("_key"))
+        .select(F.col("_key").alias(CARD_KEY), F.col("_n").alias("row_count"), "distinct_rows")
     )
 
 

@@ -342,14 +342,15 @@ def medallion_run(
     for layer, step in steps:
         try:
             rows += [(layer, t, n) for t, n in step()]
-        except Exception:
+        except Exception as exc:
             if run_log is not None:
                 # Steps that finished, then one row marking the step that failed.
-                logged = [(lay, t, True, None, n) for lay, t, n in rows] + [(layer, "*", False, None, None)]
+                logged = [(lay, t, True, None, n, None) for lay, t, n in rows]
+                logged.append((layer, "*", False, None, None, f"{type(exc).__name__}: {exc}"))
                 append_run_log(spark, run_log, "medallion_run", logged)
             raise
     if run_log is not None:
-        append_run_log(spark, run_log, "medallion_run", [(lay, t, True, None, n) for lay, t, n in rows])
+        append_run_log(spark, run_log, "medallion_run", [(lay, t, True, None, n, None) for lay, t, n in rows])
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 

@@ -55,13 +55,6 @@ def silver_inputs(spark: SparkSession, landing: str) -> Mapping[str, DataFrame]:
     return LandedTables(lambda table: gold.silver_table(table, landed[table]))
 
 
-def staging_database(spark: SparkSession) -> str:
-    """A new staging database for landing writes, stored under the session's shared folder."""
-    lay = fresh_layers(spark)
-    lay.ensure(spark, "landing_staging")
-    return lay.database("landing_staging")
-
-
 def _store_and_read(df: DataFrame, name: str, fmt: str) -> DataFrame:
     overwrite_table(df, name, fmt=fmt)
     return read_table(df.sparkSession, name)
@@ -84,7 +77,7 @@ def landing_snapshot_write(spark: SparkSession, landing: str) -> DataFrame:
     area = fresh_folder(spark, "landing")
     path = snapshot_path(area, "cards")
     cards = read_snapshot(spark, snapshot_path(landing, "cards"))
-    write_snapshot(cards, path, table="cards", staging_database=staging_database(spark))
+    write_snapshot(cards, path)
     return read_snapshot(spark, path)
 
 
@@ -95,7 +88,6 @@ def source_ingest(spark: SparkSession, landing: str) -> DataFrame:
         spark,
         source_extracts(spark, ParquetSource(landing), SOURCE_TABLES),
         area,
-        staging_database=staging_database(spark),
     )
 
 

@@ -1,15 +1,14 @@
 """Stored layer tables: read by name, overwrite, create once, refresh by name.
 
 Layers (``bronze``, ``silver``, ``gold``, ``warehouse``) are catalog databases.
-Tables are managed tables in a configurable format, Parquet by default.
-
-Parquet has no transaction log, so a plain overwrite deletes the old files
-before the new query runs, and a failing query would leave an empty or missing
-table.  Every writer here therefore materializes the new rows into a staging
-table first; only when that succeeds does it take the target's place (drop,
-then rename).  The swap itself is a short metadata step
-and is not atomic across the two statements.  With a transactional format
-(``delta``, ``iceberg``) the overwrite is a single atomic commit instead.
+Tables are stored in a configurable format, Parquet by default.
+
+Every write goes to a new folder beside the earlier ones, and the table is then
+pointed at it by one metadata statement.  A failed write or a failed swap leaves
+the old rows in place, readers of the old rows are not disturbed, and no data is
+moved.  Folders of earlier versions are never deleted here: expire them with the
+storage's own retention rules.  With a transactional format (``delta``,
+``iceberg``) an overwrite is that format's own atomic commit instead.
 """
 
 from __future__ import annotations
@@ -18,10 +17,12 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import qcol
+from strata.sources.files import remove_new
 
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg"})
 
@@ -101,16 +102,19 @@ def quote(name: str) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in split_name(name))
 
 
-def _stage_name(name: str) -> str:
-    parts = split_name(name)
-    parts[-1] = f"{parts[-1]}__staging_{uuid.uuid4().hex[:12]}"
+def _join(parts: Iterable[str]) -> str:
     return ".".join("`" + p.replace("`", "``") + "`" for p in parts)
 
 
-def _db_and_table(quoted_name: str) -> str:
-    """The last two parts of a name: the form ``ALTER TABLE ... RENAME TO`` expects."""
-    parts = split_name(quoted_name)[-2:]
-    return ".".join("`" + p.replace("`", "``") + "`" for p in parts)
+def _beside(quoted_name: str, purpose: str) -> str:
+    """A new table name in the same database."""
+    *database, table = split_name(quoted_name)
+    return _join([*database, f"{table}__{purpose}_{uuid.uuid4().hex[:12]}"])
+
+
+def _text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _resolve(spark: SparkSession, name: str, catalog_aliases: Iterable[str] = ()) -> str:
@@ -140,31 +144,72 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(_resolve(spark, name))
 
 
-def _drop_quietly(spark: SparkSession, quoted_name: str) -> None:
-    try:
-        spark.sql(f"DROP TABLE IF EXISTS {quoted_name}")
-    except Exception:
-        # Best-effort cleanup of a staging table this call created.
-        pass
+def _new_folder(spark: SparkSession, target: str) -> str:
+    """A folder for a new version of ``target``, in the folder of its database."""
+    *database, table = split_name(target)
+    root = spark.catalog.getDatabase(_join(database) if database else spark.catalog.currentDatabase())
+    return f"{root.locationUri.rstrip('/')}/{table.lower()}-{uuid.uuid4().hex[:12]}"
 
 
-def _stage(df: DataFrame, stage: str, fmt: str) -> int:
-    """Write ``df`` into a new staging table; return the rows written."""
-    spark = df.sparkSession
+def _write(df: DataFrame, folder: str, fmt: str) -> int:
+    """Write ``df`` into the new ``folder``; return the rows written."""
     obs = Observation()
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).saveAsTable(stage)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).save(folder)
     except BaseException:
-        _drop_quietly(spark, stage)
+        remove_new(df.sparkSession, folder)
         raise
     return int(obs.get["rows"])
 
 
+def _register(df: DataFrame, name: str, folder: str, fmt: str) -> None:
+    """Create table ``name`` over the files that ``df`` was written to."""
+    reader = df.sparkSession.read.format(fmt).schema(df.schema)
+    df.sparkSession.catalog.createTable(name, path=folder, source=fmt, schema=reader.load(folder).schema)
+
+
+def _details(spark: SparkSession, target: str) -> dict[str, str]:
+    """What the catalog says about a table besides its columns, such as ``Provider``."""
+    rows = [(r[0], r[1]) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {target}").collect()]
+    names = [name for name, _ in rows]
+    details = dict(rows[names.index("# Detailed Table Information") + 1 :])
+    if "# Partition Information" in names:
+        details["Partitioned"] = "true"
+    return details
+
+
+def _plain(details: dict[str, str]) -> bool:
+    """Whether a table is nothing but the files of one folder."""
+    return "Partitioned" not in details and details.get("Num Buckets", "-1") in ("-1", "0")
+
+
+def _point_to(spark: SparkSession, target: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {target} SET LOCATION {_text(folder)}")
+    spark.catalog.refreshTable(target)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {_join(split_name(new)[-2:])}")
+
+
+def _take_place(spark: SparkSession, stage: str, target: str) -> None:
+    """Give table ``stage`` the name ``target``; the earlier table stays under a new name."""
+    earlier = _beside(target, "replaced")
+    _rename(spark, target, earlier)
+    try:
+        _rename(spark, stage, target)
+    except BaseException:
+        _rename(spark, earlier, target)
+        raise
+
+
 def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
     """Create ``name`` or replace all of its rows; the table takes ``df``'s schema.
 
     Returns the number of rows written (gathered during the write, no rescan).
-    If computing ``df`` fails, the earlier contents are left intact.
+    If anything fails, the earlier contents are left intact.  A table whose columns,
+    format or layout change is replaced by a new one, and the earlier table stays in
+    the catalog as ``<name>__replaced_<id>``.
     """
     spark = df.sparkSession
     target = _resolve(spark, name)
@@ -178,10 +223,19 @@ def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
             .saveAsTable(target)
         )
         return int(obs.get["rows"])
-    stage = _stage_name(target)
-    rows = _stage(df, stage, fmt)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO {_db_and_table(target)}")
+    folder = _new_folder(spark, target)
+    rows = _write(df, folder, fmt)
+    if not spark.catalog.tableExists(target):
+        _register(df, target, folder, fmt)
+        return rows
+    details = _details(spark, target)
+    same_format = details.get("Provider", "").lower() == fmt.lower()
+    if same_format and _plain(details) and spark.table(target).dtypes == df.dtypes:
+        _point_to(spark, target, folder)
+    else:
+        stage = _beside(target, "staging")
+        _register(df, stage, folder, fmt)
+        _take_place(spark, stage, target)
     return rows
 
 
@@ -195,16 +249,18 @@ def create_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
     target = _resolve(spark, name)
     if spark.catalog.tableExists(target):
         raise TableExistsError(f"table {name} already exists")
-    parts = split_name(target)
-    if len(parts) >= 2:
-        database = ".".join("`" + p.replace("`", "``") + "`" for p in parts[:-1])
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    stage = _stage_name(target)
-    rows = _stage(df, stage, fmt)
-    if spark.catalog.tableExists(target):
-        _drop_quietly(spark, stage)
-        raise TableExistsError(f"table {name} was created concurrently")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO {_db_and_table(target)}")
+    database = split_name(target)[:-1]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_join(database)}")
+    folder = _new_folder(spark, target)
+    rows = _write(df, folder, fmt)
+    try:
+        _register(df, target, folder, fmt)
+    except AnalysisException as exc:
+        remove_new(spark, folder)
+        if spark.catalog.tableExists(target):
+            raise TableExistsError(f"table {name} was created concurrently") from exc
+        raise
     return rows
 
 
@@ -243,22 +299,36 @@ def refresh_table(df: DataFrame, name: str) -> int:
     """Replace all rows of the existing table ``name``, keeping its definition.
 
     Columns are matched by name (see ``aligned_to_table``); a mismatch is
-    rejected before anything is written.  The rows are written once, into a
-    staging table created ``LIKE`` the target (same columns, types, format and
-    partitioning), which then takes the target's place.  A failing query leaves
-    the old rows in place.  Returns the rows written.
+    rejected before anything is written.  Columns, format, layout, comment and
+    properties stay as they are.  If anything fails, so do the old rows.  Returns
+    the rows written.
     """
     spark = df.sparkSession
     target = _resolve(spark, name)
     aligned = aligned_to_table(spark, df, target)
-    stage = _stage_name(target)
-    spark.sql(f"CREATE TABLE {stage} LIKE {target}")
+    details = _details(spark, target)
+    fmt = details.get("Provider", "parquet")
+    if fmt.lower() in TRANSACTIONAL_FORMATS:
+        obs = Observation()
+        aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(target, overwrite=True)
+        return int(obs.get["rows"])
+    folder = _new_folder(spark, target)
+    if _plain(details):
+        rows = _write(aligned, folder, fmt)
+        _point_to(spark, target, folder)
+        return rows
+    # Partitions and buckets belong to the definition, so Spark fills a table like the old one.
+    stage = _beside(target, "staging")
+    spark.sql(f"CREATE TABLE {stage} LIKE {target} LOCATION {_text(folder)}")
     obs = Observation()
     try:
         aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(stage)
+        for key, value in spark.sql(f"SHOW TBLPROPERTIES {target}").collect():
+            spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
+        if details.get("Comment"):
+            spark.sql(f"COMMENT ON TABLE {stage} IS {_text(details['Comment'])}")
+        _take_place(spark, stage, target)
     except BaseException:
-        _drop_quietly(spark, stage)
+        spark.sql(f"DROP TABLE IF EXISTS {stage}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO {_db_and_table(target)}")
     return int(obs.get["rows"])

@@ -4,15 +4,17 @@ Each table is tried independently, and several tables are extracted at once
 (``spark.strata.parallelWrites``).  A connection error is retried at once (or
 after ``delay_seconds``) up to ``max_attempts`` attempts in total; a login error
 or any other error ends that table after the failing attempt.  Because Spark is
-lazy, an attempt covers both the read and the staging write that forces it.
+lazy, an attempt covers both the read and the write that forces it.
 
-* Independent mode (default): every table that extracted is published; a failed
-  table keeps its previous snapshot.
+* Independent mode (default): every table that extracted is published; a table that
+  fails to extract or to land keeps its previous snapshot and stops no other.
 * All-or-nothing mode: every table is attempted, and snapshots are published
-  only if all of them extracted; otherwise none is replaced.
+  only if all of them extracted; otherwise, or if one cannot be put in place, none
+  is replaced.
 
 The result is a small status table with one row per table, so failures are data
-rather than log lines; ``raise_on_failure`` turns them into an exception.
+rather than log lines; ``raise_on_failure`` turns them into an exception.  The run log
+and that exception hold the text of every error.
 """
 
 from __future__ import annotations
@@ -25,10 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.sources.landing import (
-    DEFAULT_STAGING_DATABASE,
     StagedSnapshot,
     discard_snapshot,
-    publish_snapshot,
+    publish_snapshots,
     snapshot_path,
     stage_snapshot,
 )
@@ -148,35 +149,44 @@ def classify_error(exc: BaseException) -> str:
 
 @dataclass(frozen=True)
 class Attempted:
+    """How the extract of one table ended: staged rows, or the last error."""
+
     table: str
     staged: StagedSnapshot | None
     attempts: int
     error: str | None
 
 
+def _reason(exc: BaseException) -> str:
+    return f"{type(exc).__name__}: {exc}"
+
+
+def _failed(what: str, errors: Mapping[str, str | None]) -> IngestFailed:
+    return IngestFailed(f"tables not {what}: " + "; ".join(f"{t} ({e})" for t, e in errors.items()))
+
+
 def extract_with_retry(
     table: str,
     extract: Callable[[], DataFrame],
+    path: str,
     *,
-    staging_database: str,
     max_attempts: int = DEFAULT_MAX_ATTEMPTS,
     delay_seconds: float = 0.0,
     classify: Callable[[BaseException], str] = classify_error,
 ) -> Attempted:
-    """Extract ``table`` into a staging table, retrying connection errors."""
+    """Extract ``table`` into a staged snapshot for ``path``, retrying connection errors."""
     attempts = 0
     while True:
         attempts += 1
         try:
-            staged = stage_snapshot(extract(), table, staging_database=staging_database)
+            staged = stage_snapshot(extract(), path)
             return Attempted(table, staged, attempts, None)
         except Exception as exc:
-            kind = classify(exc)
-            if kind == CONNECTION_ERROR and attempts < max_attempts:
+            if classify(exc) == CONNECTION_ERROR and attempts < max_attempts:
                 if delay_seconds > 0:
                     time.sleep(delay_seconds)
                 continue
-            return Attempted(table, None, attempts, kind)
+            return Attempted(table, None, attempts, _reason(exc))
 
 
 def ingest_tables(
@@ -188,7 +198,6 @@ def ingest_tables(
     delay_seconds: float = 0.0,
     classify: Callable[[BaseException], str] = classify_error,
     raise_on_failure: bool = False,
-    staging_database: str = DEFAULT_STAGING_DATABASE,
     run_log: str | None = None,
 ) -> DataFrame:
     """Land each table independently; return ``(table_name, landed, attempts, row_count)``.
@@ -202,15 +211,18 @@ def ingest_tables(
         result = extract_with_retry(
             table,
             extract,
-            staging_database=staging_database,
+            snapshot_path(landing, table),
             max_attempts=max_attempts,
             delay_seconds=delay_seconds,
             classify=classify,
         )
         if result.staged is None:
-            return (table, False, result.attempts, None)
-        count = publish_snapshot(spark, result.staged, snapshot_path(landing, table))
-        return (table, True, result.attempts, count)
+            return (table, False, result.attempts, None, result.error)
+        try:
+            publish_snapshots(spark, [result.staged])
+        except Exception as exc:
+            return (table, False, result.attempts, None, _reason(exc))
+        return (table, True, result.attempts, result.staged.row_count, None)
 
     rows = [
         row
@@ -219,11 +231,10 @@ def ingest_tables(
         )
     ]
     if run_log is not None:
-        append_run_log(spark, run_log, "ingest", [("landing", t, ok, a, n) for t, ok, a, n in rows])
+        append_run_log(spark, run_log, "ingest", [("landing", *row) for row in rows])
     if raise_on_failure and not all(r[1] for r in rows):
-        failed = [r[0] for r in rows if not r[1]]
-        raise IngestFailed(f"tables not landed: {failed}")
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+        raise _failed("landed", {r[0]: r[4] for r in rows if not r[1]})
+    return spark.createDataFrame([r[:4] for r in rows], STATUS_SCHEMA)
 
 
 def ingest_all_or_nothing(
@@ -235,7 +246,6 @@ def ingest_all_or_nothing(
     delay_seconds: float = 0.0,
     classify: Callable[[BaseException], str] = classify_error,
     raise_on_failure: bool = False,
-    staging_database: str = DEFAULT_STAGING_DATABASE,
     run_log: str | None = None,
 ) -> DataFrame:
     """Land every table only if all of them extract; otherwise land none.
@@ -253,7 +263,7 @@ def ingest_all_or_nothing(
                     lambda table=table, extract=extract: extract_with_retry(
                         table,
                         extract,
-                        staging_database=staging_database,
+                        snapshot_path(landing, table),
                         max_attempts=max_attempts,
                         delay_seconds=delay_seconds,
                         classify=classify,
@@ -263,23 +273,29 @@ def ingest_all_or_nothing(
             ],
         )
     ]
-    ok = all(r.staged is not None for r in results)
-    for r in results:
-        if r.staged is None:
-            continue
-        if ok:
-            publish_snapshot(spark, r.staged, snapshot_path(landing, r.table))
-        else:
-            discard_snapshot(spark, r.staged)
+    errors = {r.table: r.error for r in results if r.staged is None}
+    staged = [r.staged for r in results if r.staged is not None]
+    if errors:
+        for snapshot in staged:
+            discard_snapshot(spark, snapshot)
+    else:
+        try:
+            publish_snapshots(spark, staged)
+        except Exception as exc:
+            errors = {r.table: _reason(exc) for r in results}
+    ok = not errors
     if run_log is not None:
         append_run_log(
             spark,
             run_log,
             "ingest_all_or_nothing",
-            [("landing", r.table, ok, r.attempts, r.staged.row_count if ok else None) for r in results],
+            [
+                ("landing", r.table, ok, r.attempts, r.staged.row_count if ok else None, errors.get(r.table))
+                for r in results
+            ],
         )
     if raise_on_failure and not ok:
-        raise IngestFailed(f"tables not extracted: {[r.table for r in results if r.staged is None]}")
+        raise _failed("landed", errors)
     rows = [(r.table, r.staged is not None, r.attempts, ok) for r in results]
     return spark.createDataFrame(rows, ALL_OR_NOTHING_SCHEMA)
 

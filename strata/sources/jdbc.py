@@ -11,6 +11,7 @@ and are therefore not one consistent snapshot of a changing table.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -32,6 +33,8 @@ def jdbc_extract(
     fetch_size: int = 10_000,
 ) -> DataFrame:
     """Every row and column of ``table`` at ``url``, read in parallel when possible."""
+    if partition_column is None:
+        warnings.warn(f"{table} has no partition column: one task reads it over one connection", stacklevel=2)
     props = {"fetchsize": str(fetch_size), **(properties or {})}
     if partition_column is None or num_partitions <= 1:
         return spark.read.jdbc(url, table, properties=props)
@@ -41,9 +44,9 @@ def jdbc_extract(
             f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds",
             properties=props,
         ).first()
-        if bounds is None or bounds["lo"] is None:
+        if bounds is None or bounds[0] is None:
             return spark.read.jdbc(url, table, properties=props)
-        lower_bound, upper_bound = int(bounds["lo"]), int(bounds["hi"])
+        lower_bound, upper_bound = int(bounds[0]), int(bounds[1])
     return spark.read.jdbc(
         url,
         table,

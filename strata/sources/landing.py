@@ -1,23 +1,25 @@
 """Landing-area snapshots: one Parquet snapshot per source table.
 
 A snapshot lives at ``<landing>/<table>.parquet`` and is always replaced whole.
-Writing goes through a staging table: the new rows are materialized there
-first (this is where a lazy source read, such as JDBC, actually runs and can
-fail), and only then copied over the snapshot.  A failed extract therefore never
-touches the previous snapshot, and several tables can be staged and then
-published together or not at all.
+The new rows are written once, into a folder beside the snapshot (this is where a
+lazy source read, such as JDBC, actually runs and can fail), and the two folders
+then change places by renaming.  A failed extract or write therefore never touches
+the previous snapshot, and several tables can be staged and then published together
+or not at all.  Replaced snapshots stay beside the new ones as ``_replaced-<table>-<id>``,
+which Spark does not read: expire them with the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_STAGING_DATABASE = "landing_staging"
+from strata.sources.files import exists, move, remove_new
 
 
 def snapshot_path(landing: str, table: str) -> str:
@@ -42,50 +44,56 @@ def read_snapshot(
 
 @dataclass(frozen=True)
 class StagedSnapshot:
-    """Rows of one table materialized in a staging table, not yet published."""
+    """Rows written to ``folder``, not yet published as the snapshot at ``path``."""
 
-    table: str
-    staging_table: str
+    path: str
+    folder: str
     row_count: int
 
 
-def stage_snapshot(
-    df: DataFrame, table: str, *, staging_database: str = DEFAULT_STAGING_DATABASE
-) -> StagedSnapshot:
-    """Materialize ``df`` into a fresh staging table and count its rows while writing."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{staging_database}`")
-    staging = f"`{staging_database}`.`{table}_{uuid.uuid4().hex[:12]}`"
+def _beside(path: str, purpose: str) -> str:
+    landing, name = path.rstrip("/").rsplit("/", 1)
+    return f"{landing}/_{purpose}-{name.removesuffix('.parquet')}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_snapshot(df: DataFrame, path: str) -> StagedSnapshot:
+    """Write ``df`` to a new folder beside ``path`` and count its rows while writing."""
+    folder = _beside(path, "staged")
     obs = Observation()
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(
-            staging
-        )
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
     except BaseException:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        remove_new(df.sparkSession, folder)
         raise
-    return StagedSnapshot(table, staging, int(obs.get["rows"]))
+    return StagedSnapshot(path, folder, int(obs.get["rows"]))
 
 
-def publish_snapshot(spark: SparkSession, staged: StagedSnapshot, path: str) -> int:
-    """Replace the snapshot at ``path`` with the staged rows; drop the staging table."""
-    spark.table(staged.staging_table).write.mode("overwrite").parquet(path)
-    discard_snapshot(spark, staged)
-    return staged.row_count
+def publish_snapshots(spark: SparkSession, staged: Sequence[StagedSnapshot]) -> None:
+    """Put all staged snapshots in place, or none: a failure brings the earlier ones back."""
+    moved: list[tuple[str, str]] = []
+    try:
+        for s in staged:
+            steps = [(s.path, _beside(s.path, "replaced"))] if exists(spark, s.path) else []
+            for source, target in [*steps, (s.folder, s.path)]:
+                move(spark, source, target)
+                moved.append((source, target))
+    except BaseException:
+        for source, target in reversed(moved):
+            move(spark, target, source)
+        raise
 
 
 def discard_snapshot(spark: SparkSession, staged: StagedSnapshot) -> None:
-    """Drop a staging table created by ``stage_snapshot``."""
-    spark.sql(f"DROP TABLE IF EXISTS {staged.staging_table}")
+    """Remove the folder that ``stage_snapshot`` made."""
+    remove_new(spark, staged.folder)
 
 
-def write_snapshot(
-    df: DataFrame, path: str, *, table: str = "snapshot", staging_database: str = DEFAULT_STAGING_DATABASE
-) -> int:
+def write_snapshot(df: DataFrame, path: str) -> int:
     """Replace the snapshot at ``path`` with ``df``; return the rows written.
 
-    No row of an earlier snapshot survives.  If ``df`` fails to compute, the
-    earlier snapshot is left as it was.
+    No row of an earlier snapshot is read any more.  If anything fails, the earlier
+    snapshot is left as it was.
     """
-    staged = stage_snapshot(df, table, staging_database=staging_database)
-    return publish_snapshot(df.sparkSession, staged, path)
+    staged = stage_snapshot(df, path)
+    publish_snapshots(df.sparkSession, [staged])
+    return staged.row_count

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import bag_of
 from strata.plans.workspace import fresh_layers
+from strata.sources import catalog
 from strata.sources import (
     ColumnMismatchError,
     Layers,
@@ -134,3 +135,39 @@ def test_layers_with_an_explicit_catalog(spark):
     assert name.count(".") == 2
     overwrite_table(spark.createDataFrame([(1,), (2,)], "a int"), name)
     assert read_table(spark, base.table("gold", "t")).count() == 2
+
+
+def test_refresh_keeps_comment_and_properties(spark, layer):
+    plain, parted = layer.table("silver", "kept"), layer.table("silver", "parted")
+    for name, layout in ((plain, ""), (parted, "PARTITIONED BY (b)")):
+        spark.sql(f"CREATE TABLE {name} (a INT, b STRING) USING parquet {layout} "
+                  "COMMENT \"it's kept\" TBLPROPERTIES ('steward' = 'catalog team')")
+        for value in (1, 2):
+            new = spark.createDataFrame([(value, "x"), (value, "y")], "a int, b string")
+            assert refresh_table(new, name) == 2
+            assert bag_of(read_table(spark, name)) == bag_of(new)
+        described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        assert described["Comment"] == "it's kept"
+        assert ("steward", "catalog team") in [tuple(r) for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()]
+
+
+@pytest.mark.parametrize("step", ["_write", "_point_to", "_register", "_rename"])
+def test_old_rows_survive_a_failure_at_each_step(spark, layer, monkeypatch, step):
+    name = layer.table("silver", "survives")
+    old = spark.createDataFrame([(1, "1")], "a int, b string")
+    overwrite_table(old, name)
+    same = step in ("_write", "_point_to")
+    new = old if same else spark.createDataFrame([(2.5,)], "z double")
+    real, calls = getattr(catalog, step), []
+
+    def failing(*args):
+        calls.append(args)
+        # Of two renames the second fails, when the old table is already out of the way.
+        if step == "_rename" and len(calls) != 2:
+            return real(*args)
+        raise OSError("made-up fault")
+
+    monkeypatch.setattr(catalog, step, failing)
+    with pytest.raises(OSError):
+        overwrite_table(new, name)
+    assert bag_of(read_table(spark, name)) == bag_of(old)

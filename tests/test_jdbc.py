@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pytest
+
 from strata.sources import JdbcSource, jdbc_extract
 
 
@@ -29,7 +31,7 @@ def _fake_spark(bounds):
 
 
 def test_partitioned_read_fetches_bounds_then_splits():
-    spark = _fake_spark({"lo": 5, "hi": 104})
+    spark = _fake_spark((5, 104))
     out = jdbc_extract(spark, "jdbc:made-up://db", "cards", properties={"user": "u"},
                        partition_column="CardId", num_partitions=4)
     bounds_call, read_call = spark.read.calls
@@ -40,18 +42,20 @@ def test_partitioned_read_fetches_bounds_then_splits():
 
 
 def test_empty_table_and_unpartitioned_reads_use_one_connection():
-    empty = _fake_spark({"lo": None, "hi": None})
+    empty = _fake_spark((None, None))
     assert jdbc_extract(empty, "jdbc:made-up://db", "exile", partition_column="CardId") == "frame:exile"
     assert empty.read.calls[-1]["column"] is None
     plain = _fake_spark(None)
-    assert jdbc_extract(plain, "jdbc:made-up://db", "forecast") == "frame:forecast"
+    with pytest.warns(UserWarning, match="forecast has no partition column"):
+        assert jdbc_extract(plain, "jdbc:made-up://db", "forecast") == "frame:forecast"
     assert len(plain.read.calls) == 1
 
 
 def test_source_maps_tables_to_partition_columns_and_names():
-    spark = _fake_spark({"lo": 1, "hi": 9})
+    spark = _fake_spark((1, 9))
     source = JdbcSource("jdbc:made-up://db", partition_columns={"cards": "CardId"},
                         table_names={"cards": "dbo.CARD_CATALOG"}, num_partitions=3)
     assert source.read(spark, "cards") == "frame:dbo.CARD_CATALOG"
     assert spark.read.calls[-1]["parts"] == 3
-    assert source.read(spark, "forecast") == "frame:forecast"
+    with pytest.warns(UserWarning):
+        assert source.read(spark, "forecast") == "frame:forecast"

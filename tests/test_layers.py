@@ -61,9 +61,8 @@ def test_bronze_is_exact_copy_and_silver_shapes(spark, landing):
 def test_missing_snapshot_keeps_old_bronze(spark, landing):
     lay = fresh_layers(spark)
     area = fresh_folder(spark, "landing")
-    staging = lay.database("staging")
     for t, df in source_tables(spark, landing).items():
-        write_snapshot(df, snapshot_path(area, t), staging_database=staging)
+        write_snapshot(df, snapshot_path(area, t))
     layers.bronze_load_rows(spark, area, lay)
     before = bag_of(read_table(spark, lay.table("bronze", "cards")))
     empty_area = fresh_folder(spark, "landing")
@@ -137,9 +136,8 @@ def test_gold_and_warehouse_agree_on_shared_columns(spark, landing):
 def test_daily_job_on_empty_snapshots(spark, landing):
     lay = fresh_layers(spark)
     area = fresh_folder(spark, "landing")
-    staging = lay.database("staging")
     for t, df in source_tables(spark, landing).items():
-        write_snapshot(df.where(F.lit(False)), snapshot_path(area, t), staging_database=staging)
+        write_snapshot(df.where(F.lit(False)), snapshot_path(area, t))
     counts = _counts(layers.medallion_run(spark, area, lay, as_of="2024-06-01"))
     assert len(counts) == 34 and set(counts.values()) == {0}
     assert read_table(spark, lay.table("warehouse", "spawn_chain")).columns[-1] == "createddate"

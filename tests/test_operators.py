@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import bag_of
+from strata.plans.audits import duplicate_card_ids, reconcile
 from strata.operators import (
     add_null_flags,
     append_build_date,
@@ -168,3 +169,21 @@ def test_fingerprint_tells_null_positions_apart(spark):
     right = spark.createDataFrame([("x", None)], "a string, b string")
     r = multiset_difference(left, right, fingerprint=True).collect()[0]
     assert (r.only_in_a, r.only_in_b) == (1, 1)
+
+
+def test_duplicate_card_ids_by_hand(spark):
+    cards = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "a"), (2, None), (2, None), (3, "a"), (None, "a"), (None, "a")],
+        "CardId long, CardName string",
+    )
+    assert sorted(map(tuple, duplicate_card_ids(cards).collect())) == [(1, 2, 1), (2, 3, 2)]
+
+
+def test_reconcile_sees_lost_columns_lost_rows_and_extra_copies(spark):
+    whole = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    right = {"same": whole, "column": whole.drop("v"), "row": whole.where("k = 1"), "copy": whole.union(whole.where("k = 1"))}
+    names = ("left_rows", "right_rows", "missing", "extra", "matches")
+    out = reconcile(dict.fromkeys(right, whole), right, names)
+    assert {r[0]: r.matches for r in out.collect()} == {"same": True, "column": False, "row": False, "copy": False}
+    shared = reconcile({"column": whole}, right, names, all_columns=False)
+    assert shared.first().matches
