@@ -73,7 +73,7 @@ def test_missing_snapshot_keeps_old_bronze(spark, landing):
 
 def test_silver_fails_when_cards_lacks_a_column(spark, landing):
     lay = fresh_layers(spark)
-    bronze = source_tables(spark, landing)
+    bronze = dict(source_tables(spark, landing))
     bronze["cards"] = bronze["cards"].drop("Attack")
     with pytest.raises(layers.SchemaCheckFailed):
         layers.silver_build_rows(spark, lay, bronze=bronze)
