@@ -88,8 +88,9 @@ def grade_documents(
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Grades of all documents: 0 poor, 1 well written but toxic, 2 good."""
+    """Grades of all documents: 0 poor, 1 well written but toxic, 2 good.  Only good ones are kept."""
     labels = read_table(spark, folder, "labels")
     labels = labels.where("quality is not null")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    return grade_documents(read_table(spark, folder, "documents"), labels.select("doc_id", grade.alias("grade")))
+    ratings = labels.select("doc_id", grade.alias("grade"))
+    return grade_documents(read_table(spark, folder, "documents"), ratings, keep_from=2)

@@ -118,6 +118,17 @@ def test_models_learn_and_handle_missing_text(spark):
     assert not graded[5].kept and graded[105].kept and not graded[300].kept
 
 
+def test_toxic_texts_are_not_kept(spark, tmp_path):
+    # Made up for the test: marker words stand for the three kinds of text.
+    kinds = {0: "zzz qqq xxx", 1: "vile hateful insults", 2: "the calm and clear report"}
+    rows = [(i, f"{kinds[i % 3]} {WORDS[i]}", "en", "a") for i in range(90)]
+    _docs(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, int(i % 3 > 0), int(i % 3 == 1)) for i in range(90)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = quality.graded_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in got if r.kept} == {i for i in range(90) if i % 3 == 2}
+
+
 def test_license_notices_are_found(spark):
     rows = [(i, f"{WORDS[i]} some plain text here\nmore", "en", "a") for i in range(30)]
     rows += [(50, "code\nReleased under the MIT License.", "en", "a"), (51, None, None, None)]
