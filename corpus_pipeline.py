@@ -18,9 +18,14 @@ from strata.llm.storage import read_table, stored
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without readable text, and name the language where none is given."""
-    found = identify_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a letter in their text, and name the language where none is given.
+
+    Where no document has a language to learn from, it stays NULL.
+    """
+    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(readable, train_language_model(docs))
+    named = F.nullif("lang_pred", F.lit(UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", named)).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import language, licenses, lines, mixing, neardup, packing, quality, topk, vectors, warc
 
 WORDS = [f"word{i}" for i in range(200)]
@@ -136,6 +137,12 @@ def test_license_notices_are_found(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(50, 1, "MIT")]
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "clean text", None, "a"), (2, "123 !!", None, "a"), (3, None, None, "a")]
+    got = corpus_pipeline.with_known_language(spark, _docs(spark, rows), "").collect()
+    assert [(r.doc_id, r.lang) for r in got] == [(1, None)]
+
+
 @pytest.mark.parametrize("call", [lines.drop_repeated_lines, mixing.mix_sources, neardup.near_duplicates])
 def test_empty_tables_give_empty_results(spark, call):
     assert call(_docs(spark, [(1, "a", "en", "a")]).where("doc_id < 0")).count() == 0
