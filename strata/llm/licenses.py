@@ -1,12 +1,15 @@
-"""Licence notices in documents, by a trained paragraph classifier.
+"""Licence notices in documents, by templates and a trained classifier.
 
-A logistic regression over hashed word pairs and words tells licence families from
-each other and from other text.  A prediction counts only if the paragraph also holds most
-of the words, in order of pairs, of a template of that family.
+A passage is a candidate if it holds most of the words, in order of pairs, of a template of
+a licence family.  A logistic regression over hashed word pairs and words, which tells
+the families from each other and from other text, then has to agree.  Case, punctuation and
+line breaks within a paragraph do not matter.
 """
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,23 +20,101 @@ from pyspark.sql import functions as F
 from strata.llm.neardup import word_edges, word_hashes
 from strata.llm.storage import read_table
 
-#: Short notices by licence family.
+#: Short notices, standard headers and paragraphs of standard texts by licence family.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "BSD": ("Use of this source code is governed by a BSD-style license.",),
-    "CC-BY": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "CC-BY-NC": ("Licensed under CC BY-NC 4.0.",),
-    "GPL": ("This work is licensed under the GNU General Public License, version 3.",),
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License."),
-    "MPL": ("This file is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        "Released under the Apache License 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    "BSD": (
+        "Use of this source code is governed by a BSD-style license.",
+        "Licensed under the BSD License.",
+        "Released under the BSD License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED.",
+    ),
+    "CC-BY": (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under CC BY 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ),
+    "CC-BY-NC": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under CC BY-NC 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ),
+    "GPL": (
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License.",
+        "Released under the GNU General Public License.",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
+        "for more details.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see "
+        "https://www.gnu.org/licenses/.",
+    ),
+    "MIT": (
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    ),
+    "MPL": (
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
 }
 FEATURES = 2**16
+#: Other words that may stand between two word pairs of one notice.
+GAP = 4
+_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
+
+def _plain(text: str) -> bytes:
+    """Lower-cased text with blanks for ASCII punctuation, dashes and curly quotes."""
+    return re.sub(rb"\xe2\x80[\x90-\x9f]", b" ", text.lower().encode().translate(_BLANKS))
+
+
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1] * np.uint64(3) + hashes[1:]
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
-    """Features of the words of one paragraph, then of its pairs of neighbours."""
-    pairs = hashes[:-1] * np.uint64(3) + hashes[1:]
-    return (np.concatenate([hashes, pairs]) % np.uint64(FEATURES)).astype(np.int64)
+    """Features of the words of one passage, then of its pairs of neighbours."""
+    return (np.concatenate([hashes, _pairs(hashes)]) % np.uint64(FEATURES)).astype(np.int64)
 
 
 def train_paragraphs(others: list[str], copies: int = 30, steps: int = 200, seed: int = 0) -> np.ndarray:
@@ -43,11 +124,11 @@ def train_paragraphs(others: list[str], copies: int = 30, steps: int = 200, seed
     ``others``; the unknown class learns from ``others`` themselves.
     """
     rng = np.random.default_rng(seed)
-    others = [line for line in others if line.split()]
+    others = [line for line in (_plain(line).decode() for line in others) if line.split()]
     rows, labels = [], []
     for label, notices in enumerate(TEMPLATES.values()):
         for notice in notices:
-            words = notice.lower().split()
+            words = _plain(notice).decode().split()
             for copy in range(copies):
                 kept = [w for w in words if not copy or rng.random() > 0.1]
                 around = others[rng.integers(len(others))].split()[: rng.integers(0, 4)] if others else []
@@ -79,12 +160,14 @@ def train_paragraphs(others: list[str], copies: int = 30, steps: int = 200, seed
 
 
 def find_licenses(docs: DataFrame, certainty: float = 0.5, overlap: float = 0.8, sample: int = 2000) -> DataFrame:
-    """Licence paragraphs of ``docs``: ``doc_id, paragraph, family, probability, similarity, text``.
-
-    A paragraph is a line, numbered from 0.  One is reported if a family is at least
-    ``certainty`` likely and the paragraph holds ``overlap`` of the word pairs of one of its
-    templates.  Unknown text is learned from about ``sample`` documents, chosen by hash.  NULL
-    texts have no paragraphs; rows that share an id are reported each.
+    """Licence notices of ``docs``: ``doc_id, paragraph, family, probability, similarity, text``.
+
+    A notice is a passage within consecutive non-blank lines that holds ``overlap`` of the
+    word pairs of a template and is at least ``certainty`` likely of that family.
+    ``paragraph`` is the number of its first line, from 0, and ``text`` its lines.  Notices of
+    one family that follow each other directly are one.  Unknown text is learned from about
+    ``sample`` documents, chosen by hash.  NULL texts have no notices; rows that share an id
+    are reported each.
     """
     docs = docs.where("text is not null").select("doc_id", "text")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2.0**31 * docs.count() < sample
@@ -92,21 +175,22 @@ def find_licenses(docs: DataFrame, certainty: float = 0.5, overlap: float = 0.8,
     lines = sorted(r.line for r in plain.where("length(line) < 2000 and not line rlike 'licen[cs]e'").collect())
     weights = train_paragraphs(lines)
     names = list(TEMPLATES)
-    pairs = [[_pairs(t.lower()) for t in notices] for notices in TEMPLATES.values()]
+    pairs = [[set(_pairs(word_hashes(_plain(t))).tolist()) for t in notices] for notices in TEMPLATES.values()]
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for ids, numbers, lines in _paragraphs(batch):
-                at, score = _line_scores(lines, weights)
-                best = score.argmax(1)
-                chance = 1 / np.exp(score - score.max(1, keepdims=True)).sum(1)
-                for k in np.flatnonzero((best < len(names)) & (chance >= certainty)):
-                    line, family = lines[at[k]], best[k]
-                    own = _pairs(line.lower())
+            for ids, numbers, lines in _line_blocks(batch):
+                for family, words, first, last in _passages(lines, pairs, overlap):
+                    own = set(_pairs(words).tolist())
                     held = max(len(t & own) / len(t) for t in pairs[family])
-                    if held >= overlap:
-                        rows.append((ids[at[k]], numbers[at[k]], names[family], float(chance[k]), held, line))
+                    if held < overlap:
+                        continue
+                    score = weights[:, _grams(words)].sum(1) / np.sqrt(2 * len(words) - 1) + weights[:, -1]
+                    chance = 1 / np.exp(score - score[family]).sum()
+                    if score.argmax() == family and chance >= certainty:
+                        text = "\n".join(lines[first : last + 1])
+                        rows.append((ids[first], numbers[first], names[family], float(chance), held, text))
             types = [batch.column("doc_id").type, pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays(
@@ -120,40 +204,50 @@ def find_licenses(docs: DataFrame, certainty: float = 0.5, overlap: float = 0.8,
     )
 
 
-def _paragraphs(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple[list, list[int], list[str]]]:
-    """Ids, numbers and texts of consecutive paragraphs, about ``most`` characters at a time."""
+def _line_blocks(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple[list, list[int], list[str]]]:
+    """Ids, numbers and texts of lines, in blocks of about ``most`` characters that end at a blank line.
+
+    A blank line is added after every document.
+    """
     ids, numbers, lines, held = [], [], [], 0
     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-        for number, line in enumerate(text.as_py().split("\n")):
+        for number, line in enumerate([*text.as_py().split("\n"), ""]):
             ids.append(doc_id)
             numbers.append(number)
             lines.append(line)
             held += len(line)
-            if held > most:
+            if held > most and not line.strip():
                 yield ids, numbers, lines
                 ids, numbers, lines, held = [], [], [], 0
     yield ids, numbers, lines
 
 
-def _line_scores(lines: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the lines that have words, and their score for each class."""
-    text = "\n".join(lines).lower().encode()
-    data = np.frombuffer(text, np.uint8)
+def _passages(
+    lines: list[str], pairs: list[list[set[int]]], overlap: float
+) -> Iterator[tuple[int, np.ndarray, int, int]]:
+    """Passages dense in word pairs of a family: its number, their word hashes, first and last line."""
+    text = _plain("\n".join(lines))
     hashes = word_hashes(text)
-    if not len(hashes):
-        return np.zeros(0, np.int64), np.zeros((0, len(weights)))
+    if len(hashes) < 2:
+        return
+    data = np.frombuffer(text, np.uint8)
     line_of = np.searchsorted(np.flatnonzero(data == ord("\n")), word_edges(data)[0])
-    at, first, words = np.unique(line_of, return_index=True, return_counts=True)
-    by_feature = np.ascontiguousarray(weights.T)
-    grams = _grams(hashes)
-    total = by_feature[grams[: len(hashes)]]
-    total[:-1] += by_feature[grams[len(hashes) :]] * (line_of[1:] == line_of[:-1])[:, None]
-    return at, np.add.reduceat(total, first) / np.sqrt(2 * words - 1)[:, None] + weights[:, -1]
-
-
-def _pairs(text: str) -> set[tuple[str, str]]:
-    words = text.split()
-    return set(zip(words, words[1:]))
+    apart = np.diff(line_of) > 1
+    paragraph = np.cumsum(apart)
+    spots = (_pairs(hashes) % np.uint64(2**20)).astype(np.int64)
+    marks = np.zeros(2**20, np.uint8)
+    for family, notices in enumerate(pairs):
+        marks[[pair % 2**20 for pair in set().union(*notices)]] |= 1 << family
+    marked = np.where(apart, 0, marks[spots])
+    hits = np.flatnonzero(marked)
+    for family, notices in enumerate(pairs):
+        at = hits[marked[hits] >> family & 1 == 1]
+        new = (np.diff(at) > GAP) | (np.diff(paragraph[at]) > 0)
+        starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(at)]])
+        least = overlap * min(map(len, notices))
+        for k in np.flatnonzero(np.diff(starts) >= least):
+            first, last = at[starts[k]], at[starts[k + 1] - 1] + 1
+            yield family, hashes[first : last + 1], line_of[first], line_of[last]
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

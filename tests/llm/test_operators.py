@@ -137,6 +137,29 @@ def test_license_notices_are_found(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(50, 1, "MIT")]
 
 
+def test_standard_license_texts_are_found_across_lines(spark):
+    # Made up for the test: usual notices, wrapped and marked as comments, among other text.
+    texts = {
+        "MIT": "x = 1\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "# of this software and associated documentation files (the “Software”), to deal\n"
+        "# in the Software without restriction, including without limitation the rights\n"
+        "# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "# copies of the Software, and to permit persons to whom the Software is\n"
+        "# furnished to do so, subject to the following conditions:\ny = 2",
+        "BSD": "a\n * Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions are met:",
+        "GPL": "b\nThis program is free software; you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.",
+        "Apache-2.0": "c\n// SPDX-License-Identifier: Apache-2.0",
+    }
+    rows = [(i, f"{WORDS[i]} some plain text here\nmore", "en", "a") for i in range(30)]
+    rows += [(50 + i, text, "en", "a") for i, text in enumerate(texts.values())]
+    rows += [(60, "d\nLicensed under the MIT License\nLicensed under CC BY-NC 4.0", "en", "a")]
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in licenses.find_licenses(_docs(spark, rows)).collect())
+    assert got == [(50 + i, 1, name) for i, name in enumerate(texts)] + [(60, 1, "MIT"), (60, 2, "CC-BY-NC")]
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "clean text", None, "a"), (2, "123 !!", None, "a"), (3, None, None, "a")]
     got = corpus_pipeline.with_known_language(spark, _docs(spark, rows), "").collect()
