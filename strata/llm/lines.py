@@ -129,7 +129,7 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus ``lines_removed``.
 
     ``docs`` needs ``doc_id`` and ``text``; its other columns pass through, except that an

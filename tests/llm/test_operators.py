@@ -31,6 +31,13 @@ def test_lines_keep_the_earliest_within_one_word(spark):
     assert got == {1: line + "\nown", 2: "", 3: "new", 4: None, 5: "", 6: "free text"}
 
 
+def test_lines_of_five_words_have_near_repeats(spark):
+    texts = ["one two three four five", "one two other four five", "one two three four", "one two three other"]
+    rows = [(i, text, "en", "a") for i, text in enumerate(texts)]
+    got = [r.text for r in lines.drop_repeated_lines(_docs(spark, rows)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "", *texts[2:]]
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(WORDS[: 20 + i]), "en", "abc"[i % 3]) for i in range(60)] + [(90, None, None, None)]
     got = mixing.mix_sources(_docs(spark, rows)).collect()
