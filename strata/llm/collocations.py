@@ -34,7 +34,7 @@ WORD_BYTES = bytes.maketrans(
 CHUNK = "tokens binary, words array<struct<id: long, lang: string, word: string, times: long>>"
 
 
-def _chunks(docs: DataFrame, seed: int, most_bytes: int = 16_000_000) -> DataFrame:
+def _chunks(docs: DataFrame, seed: int, most_bytes: int = 8_000_000) -> DataFrame:
     """Texts as numbers: ``tokens`` point to the ``words`` of the same row, 0 parts pieces.
 
     A word's ``id`` is a hash of itself and its language.
@@ -133,9 +133,9 @@ def _phrases(chunks: DataFrame, shorter: DataFrame, hot: list[int], length: int,
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, words in zip(batch.column("tokens"), batch.column("words")):
+            for tokens, ids in zip(batch.column("tokens"), batch.column("ids")):
                 tokens = np.frombuffer(tokens.as_buffer(), np.int32)
-                ids = np.append(0, words.values.field("id").to_numpy())
+                ids = np.append(0, ids.values.to_numpy())
                 starts = np.arange(max(0, len(tokens) - length + 1))
                 for d in range(length):
                     starts = starts[tokens[starts + d] > 0]
@@ -173,7 +173,8 @@ def _phrases(chunks: DataFrame, shorter: DataFrame, hot: list[int], length: int,
 
     columns = ", ".join(f"{name} long" for name in names)
     return stored(
-        chunks.mapInArrow(suffixes, f"{columns}, times long, route long")
+        chunks.select("tokens", F.col("words.id").alias("ids"))
+        .mapInArrow(suffixes, f"{columns}, times long, route long")
         .repartition(tasks, "route")
         .drop("route")
         .mapInArrow(sorted_out, f"{columns}, times long, id long"),
@@ -197,20 +198,14 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, task_words:
     for seed in count():  # until no two words share an id
         chunks = stored(_chunks(docs, seed), "word-numbers")
         words = stored(
-            chunks.select(F.inline("words"))
-            .groupBy("id")
-            .agg(
-                F.min(F.struct("lang", "word")).alias("word"),
-                F.max(F.struct("lang", "word")).alias("other"),
-                F.sum("times").alias("times"),
-            ),
+            chunks.select(F.inline("words")).groupBy("id", "lang", "word").agg(F.sum("times").alias("times")),
             "word-counts",
         )
-        if words.where("word != other").isEmpty():
+        if words.groupBy("id").count().where("count > 1").isEmpty():
             break
-    totals = words.groupBy("word.lang").agg(F.sum("times").alias("n"))
+    totals = words.groupBy("lang").agg(F.sum("times").alias("n"))
     all_words = words.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    frequent = words.where(F.col("times") >= least).select("id", "word.lang", "word.word", "times")
+    frequent = words.where(F.col("times") >= least)
     # No more than a thousand words can each be a thousandth of the text.
     hot = [r.id for r in words.where(F.col("times") > all_words // 1000).select("id").collect()]
     shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
