@@ -1,18 +1,18 @@
 """Single-key equi-joins that stay balanced when one key holds a large share of rows.
 
 A hash-partitioned join sends every row of a key to one task, so a parent that
-owns a third of all children would make one task do a third of the work.  These
-joins first find the *heavy* keys: keys that hold more than an even task's share of a
+owns a third of all children would make one task do a third of the work.  A side within
+Spark's own size limit for broadcasts goes to all tasks instead, and no key can be too
+heavy.  Otherwise these joins first find the *heavy* keys: keys that hold more than an even task's share of a
 side's rows, that is, its row count divided by ``spark.sql.shuffle.partitions``.  No more
 keys than tasks can do so, which bounds the list brought to the driver and the table
 broadcast back, and every heavy key is split.
 
-* With no heavy key the join is a plain DataFrame join and Catalyst chooses
-  broadcast or sort-merge by the size estimates it checks.
+* With no heavy key the join is a plain DataFrame join.
 * Otherwise both sides get a ``_salt`` column and are joined on ``(key, _salt)``:
   for each heavy key the bigger side is split into ``b`` buckets by a hash of each
-  row and the other side's rows of that key are replicated ``b`` times; every
-  other key uses salt 0.  The heavy-key table is broadcast; its size is bounded as above.
+  row, or of the columns named for it, and the other side's rows of that key are
+  replicated ``b`` times; every other key uses salt 0.  The heavy-key table is broadcast; its size is bounded as above.
 
 The result is exact: every pair is produced once, none is dropped or capped.
 A split row's bucket is a hash of its input partition id and its content, so a
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import qcol, resolve_column
+from strata.functions.columns import qcol, resolve_column, resolve_present
 
 _SALT = "_salt"
 _HK, _SPLIT_LEFT, _BUCKETS = "_hot_key", "_hot_split_left", "_hot_buckets"
@@ -84,13 +84,28 @@ def _has_map(dtype: T.DataType) -> bool:
     return False
 
 
-def _salted(df: DataFrame, key: str, hot: DataFrame, split_when: bool) -> DataFrame:
-    """``df`` plus ``_salt``: split (by row hash) or replicated rows for heavy keys, 0 otherwise."""
+def _broadcastable(df: DataFrame) -> bool:
+    """Whether Catalyst's size estimate lets it send ``df`` to all tasks."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return limit >= 0 and int(str(size)) <= limit
+
+
+def _salted(
+    df: DataFrame, key: str, hot: DataFrame, split_when: bool, splits: bool, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """``df`` plus ``_salt``: split (by row hash) or replicated rows for heavy keys, 0 otherwise.
+
+    ``splits`` tells whether this side has rows to split at all.
+    """
     tagged = df.join(F.broadcast(hot), qcol(key).eqNullSafe(F.col(_HK)), "left")
     buckets = F.col(_BUCKETS)
     split = F.col(_SPLIT_LEFT) if split_when else ~F.col(_SPLIT_LEFT)
-    hashable = [qcol(f.name) for f in df.schema.fields if not _has_map(f.dataType)]
-    spread = F.xxhash64(F.spark_partition_id(), *hashable)
+    if splits:
+        hashable = resolve_present(df, spread_by) or [f.name for f in df.schema.fields if not _has_map(f.dataType)]
+        spread = F.xxhash64(F.spark_partition_id(), *map(qcol, hashable))
+    else:
+        spread = F.lit(0)
     salts = (
         F.when(buckets.isNull(), F.array(F.lit(0)))
         .when(split, F.array(F.pmod(spread, buckets.cast("long")).cast("int")))
@@ -121,6 +136,7 @@ def inner_join(
     key: str,
     *,
     hot_key_rows: int | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner equi-join on one key column present on both sides.
 
@@ -128,6 +144,9 @@ def inner_join(
     repeated rows on either side multiply.  Output: all ``left`` columns in order
     (the key once, under the left's stored name), then ``right``'s other columns.
     Other shared column names are rejected rather than silently duplicated.
+
+    ``spread_by`` names columns that tell rows of one key apart, such as a row id; rows of a
+    heavy key are then split by these alone, and no other column has to be read for it.
     """
     spark = left.sparkSession
     lk, rk = resolve_column(left, key), resolve_column(right, key)
@@ -141,14 +160,16 @@ def inner_join(
     out_cols = [qcol(c) for c in left.columns] + [
         qcol(c) for c in right.columns if c != lk
     ]
+    if hot_key_rows is None and (_broadcastable(left) or _broadcastable(right)):
+        return left.join(right, on=lk, how="inner").select(*out_cols)
     left_heavy = heavy_keys(left, lk, hot_key_rows, include_null=False)
     right_heavy = heavy_keys(right, lk, hot_key_rows, include_null=False)
     if not left_heavy and not right_heavy:
         return left.join(right, on=lk, how="inner").select(*out_cols)
     plan = _plan(left_heavy, right_heavy)
     hot = _hot_table(spark, left.schema[lk].dataType, plan)
-    ls = _salted(left, lk, hot, split_when=True)
-    rs = _salted(right, lk, hot, split_when=False)
+    ls = _salted(left, lk, hot, True, any(split_left for _, split_left, _ in plan), spread_by)
+    rs = _salted(right, lk, hot, False, not all(split_left for _, split_left, _ in plan), spread_by)
     return ls.join(rs, on=[lk, _SALT], how="inner").select(*out_cols)
 
 
@@ -158,14 +179,16 @@ def _semi_or_anti(
     spark = left.sparkSession
     lk, rk = resolve_column(left, key), resolve_column(right, key)
     keys = right.select(qcol(rk).alias(lk)).where(qcol(lk).isNotNull()).distinct()
+    if hot_key_rows is None and _broadcastable(keys):
+        return left.join(keys, on=lk, how=how).select(*[qcol(c) for c in left.columns])
     # NULL keys never match, but they still hash to one task: treat them as heavy too.
     heavy = heavy_keys(left, lk, hot_key_rows, include_null=True)
     if not heavy:
         return left.join(keys, on=lk, how=how).select(*[qcol(c) for c in left.columns])
     plan = _plan(heavy, {})
     hot = _hot_table(spark, left.schema[lk].dataType, plan)
-    ls = _salted(left, lk, hot, split_when=True)
-    ks = _salted(keys, lk, hot, split_when=False)
+    ls = _salted(left, lk, hot, True, True)
+    ks = _salted(keys, lk, hot, False, False)
     return ls.join(ks, on=[lk, _SALT], how=how).select(*[qcol(c) for c in left.columns])
 
 

@@ -71,7 +71,7 @@ def spawn_chain(
     all children, so the join splits heavy keys (see ``inner_join``).
     """
     return inner_join(
-        flag_filter(cards, SPAWNABLE), spawnables, CARD_KEY, hot_key_rows=hot_key_rows
+        flag_filter(cards, SPAWNABLE), spawnables, CARD_KEY, hot_key_rows=hot_key_rows, spread_by=("SpawnId",)
     )
 
 
@@ -101,7 +101,7 @@ def exile_data(
 ) -> DataFrame:
     """Every card paired with each of its exile entries: card columns, ExileCardId, AlsoUsedBy."""
     entries = exile.select(*[qcol(c) for c in resolve_columns(exile, (CARD_KEY, "ExileCardId", "AlsoUsedBy"))])
-    return inner_join(cards, entries, CARD_KEY, hot_key_rows=hot_key_rows)
+    return inner_join(cards, entries, CARD_KEY, hot_key_rows=hot_key_rows, spread_by=("ExileCardId",))
 
 
 def related_spawns(

@@ -44,3 +44,21 @@ def test_no_python_evaluation_in_query_plans(spark, data_dir):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_join_with_a_small_side_reads_only_the_columns_needed(spark, data_dir):
+    silver = silver_inputs(spark, f"{data_dir}/sf0.1")
+    chain = ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")
+    before = [spark.conf.get(name) for name in chain]
+    try:
+        spark.conf.set(chain[0], "200")
+        plan = _plan(gold.spawn_chain_report(gold.spawn_chain(silver["cards"], silver["spawnables"])))
+        assert "BroadcastHashJoin" in plan and "_salt" not in plan
+        assert "struct<CardId:bigint,CardName:string,CardNation:string,IsSpawnable:boolean>" in plan
+        # Without broadcasts the hot parent is split, by the child's id alone.
+        spark.conf.set(chain[1], "-1")
+        plan = _plan(gold.spawn_chain_report(gold.spawn_chain(silver["cards"], silver["spawnables"])))
+        assert "_salt" in plan and "SpawnCardEffect" not in plan and "CardEffect" not in plan
+    finally:
+        for name, value in zip(chain, before):
+            spark.conf.set(name, value)
