@@ -37,22 +37,29 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--suffix", default="", help="suffix of every layer database name")
         cmd.add_argument("--format", default="parquet", help="table format (parquet, delta, ...)")
 
+    def from_source(ing: argparse.ArgumentParser) -> None:
+        ing.add_argument("--landing", required=True)
+        ing.add_argument("--source-parquet", help="folder of <table>.parquet files standing in for the source")
+        ing.add_argument("--jdbc-url")
+        ing.add_argument("--jdbc-user")
+        ing.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
+        ing.add_argument("--jdbc-driver")
+        ing.add_argument("--partition-column", action="append", default=[], metavar="TABLE=COLUMN")
+        ing.add_argument("--source-table", action="append", default=[], metavar="TABLE=NAME",
+                         help="name of a table in the source, such as cards=dbo.Cards")
+        ing.add_argument("--partitions", type=int, default=8, help="connections per partitioned table")
+        ing.add_argument("--max-attempts", type=int, default=5)
+        ing.add_argument("--delay-seconds", type=float, default=0.0)
+        ing.add_argument("--run-log", default=None, help="table to append the status rows to")
+
     ing = sub.add_parser("ingest", help="extract the source tables into the landing area")
-    ing.add_argument("--landing", required=True)
-    ing.add_argument("--source-parquet", help="folder of <table>.parquet files standing in for the source")
-    ing.add_argument("--jdbc-url")
-    ing.add_argument("--jdbc-user")
-    ing.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
-    ing.add_argument("--jdbc-driver")
-    ing.add_argument("--partition-column", action="append", default=[], metavar="TABLE=COLUMN")
-    ing.add_argument("--source-table", action="append", default=[], metavar="TABLE=NAME",
-                     help="name of a table in the source, such as cards=dbo.Cards")
-    ing.add_argument("--partitions", type=int, default=8, help="connections per partitioned table")
+    from_source(ing)
     ing.add_argument("--all-or-nothing", action="store_true")
-    ing.add_argument("--max-attempts", type=int, default=5)
-    ing.add_argument("--delay-seconds", type=float, default=0.0)
     ing.add_argument("--raise-on-failure", action="store_true")
-    ing.add_argument("--run-log", default=None, help="table to append the status rows to")
+    night = sub.add_parser("nightly", help="land all source tables, then rebuild every layer")
+    from_source(night)
+    layered(night)
+    night.add_argument("--as-of", default=None, help="build date of the warehouse spawn_chain")
 
     for name in ("bronze", "medallion"):
         cmd = sub.add_parser(name)
@@ -76,7 +83,7 @@ def _source(args: argparse.Namespace):
     if args.source_parquet:
         return ParquetSource(args.source_parquet)
     if not args.jdbc_url:
-        raise SystemExit("ingest needs --source-parquet or --jdbc-url")
+        raise SystemExit(f"{args.command} needs --source-parquet or --jdbc-url")
     props = {}
     if args.jdbc_user:
         props["user"] = args.jdbc_user
@@ -101,6 +108,12 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
             return ingest_all_or_nothing(spark, extracts, args.landing, **kwargs)
         return ingest_tables(spark, extracts, args.landing, **kwargs)
     lay = Layers(root=args.root, suffix=args.suffix, fmt=args.format)
+    if args.command == "nightly":
+        return layers.nightly_refresh(
+            spark, source_extracts(spark, _source(args), SOURCE_TABLES), args.landing, lay,
+            max_attempts=args.max_attempts, delay_seconds=args.delay_seconds,
+            as_of=args.as_of, run_log=args.run_log,
+        )
     if args.command == "bronze":
         return layers.bronze_load(spark, args.landing, lay)
     if args.command == "medallion":

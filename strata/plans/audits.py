@@ -117,6 +117,46 @@ def unflagged_parents(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     )
 
 
+def spawn_flag_conflicts(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
+    """Cards whose spawnable flag disagrees with their children, by cause.
+
+    ``(CardId, cause, child_rows, lost_children, cause_share)``.  ``cause`` is ``childless`` for
+    flagged cards without a child.  Parents that some row does not flag are ``mixed_flag`` if
+    another row does, else ``flag_false`` or ``flag_null``; only the children of these two are
+    missing from spawn_chain.  ``cause_share`` is the share of all child rows that all cards
+    of the cause lose.
+    """
+    key = qcol(resolve_column(cards, CARD_KEY)).alias(CARD_KEY)
+    flag = flag_is_true(cards, SPAWNABLE).alias("flag")
+    flags = (
+        cards.select(key, flag)
+        .where(F.col(CARD_KEY).isNotNull())
+        .groupBy(CARD_KEY)
+        .agg(
+            F.bool_or(F.coalesce("flag", F.lit(False))).alias("some_true"),
+            F.bool_or(F.coalesce(~F.col("flag"), F.lit(False))).alias("some_false"),
+            F.bool_or(F.col("flag").isNull()).alias("some_null"),
+        )
+    )
+    cause = F.expr(
+        "case when child_rows is null then if(some_true, 'childless', null) "
+        "when not (some_false or some_null) then null "
+        "when some_true then 'mixed_flag' when some_false then 'flag_false' else 'flag_null' end"
+    )
+    found = (
+        flags.join(_child_counts(spawnables), CARD_KEY, "left")
+        .withColumn("cause", cause)
+        .where("cause is not null")
+        .withColumn("child_rows", F.coalesce("child_rows", F.lit(0).cast("long")))
+        .withColumn("lost_children", F.expr("if(cause in ('flag_false', 'flag_null'), child_rows, 0L)"))
+    )
+    all_rows = spawnables.select(F.count(F.lit(1))).scalar()
+    shares = found.groupBy("cause").agg(F.sum("lost_children").alias("lost")).select(
+        "cause", F.when(all_rows == 0, 0.0).otherwise(F.col("lost") / all_rows).alias("cause_share")
+    )
+    return found.join(shares, "cause").select(CARD_KEY, "cause", "child_rows", "lost_children", "cause_share")
+
+
 def spawn_fanout_by_card(cards: DataFrame, spawnables: DataFrame) -> DataFrame:
     """Children per parent key: ``(CardId, child_rows, distinct_children, parent_found)``.
 
@@ -445,6 +485,25 @@ JOIN (SELECT CardId, count(*) AS child_rows FROM spawnables
   ON k.CardId = c.CardId
 """
 
+SPAWN_FLAG_CONFLICTS_SQL = """
+WITH k AS (SELECT CardId, coalesce(bool_or(IsSpawnable), false) AS some_true,
+                  coalesce(bool_or(NOT IsSpawnable), false) AS some_false, bool_or(IsSpawnable IS NULL) AS some_null
+           FROM cards WHERE CardId IS NOT NULL GROUP BY CardId),
+     c AS (SELECT CardId, count(*) AS child_rows FROM spawnables GROUP BY CardId),
+     f AS (SELECT k.CardId, coalesce(c.child_rows, 0) AS child_rows,
+                  CASE WHEN c.CardId IS NULL THEN CASE WHEN some_true THEN 'childless' END
+                       WHEN NOT (some_false OR some_null) THEN NULL
+                       WHEN some_true THEN 'mixed_flag' WHEN some_false THEN 'flag_false'
+                       ELSE 'flag_null' END AS cause
+           FROM k LEFT JOIN c ON c.CardId = k.CardId),
+     g AS (SELECT *, CASE WHEN cause IN ('flag_false', 'flag_null') THEN child_rows ELSE 0 END AS lost_children
+           FROM f WHERE cause IS NOT NULL)
+SELECT CardId, cause, child_rows, lost_children,
+       coalesce(CAST(sum(lost_children) OVER (PARTITION BY cause) AS DOUBLE)
+                / nullif((SELECT count(*) FROM spawnables), 0), 0) AS cause_share
+FROM g
+"""
+
 SPAWN_FANOUT_BY_CARD_SQL = """
 SELECT f.CardId, f.child_rows, f.distinct_children, p.CardId IS NOT NULL AS parent_found
 FROM (SELECT CardId, count(*) AS child_rows, count(DISTINCT SpawnId) AS distinct_children

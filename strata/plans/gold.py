@@ -11,6 +11,7 @@ import datetime as _dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from strata.functions.columns import qcol, resolve_column, resolve_columns
 from strata.operators.filters import flag_filter, predicate_filter
@@ -120,6 +121,29 @@ def related_spawns(
     return semi_join(spawnables, predicate_filter(cards, flag), CARD_KEY, hot_key_rows=hot_key_rows)
 
 
+def nation_card_pool(cards: DataFrame, exile: DataFrame) -> DataFrame:
+    """The cards each nation can use: ``(nation, CardId, own_card)``, once per nation and card.
+
+    A nation has its own cards and those whose exile entries name it in AlsoUsedBy, a list
+    parted by commas or semicolons.  Names are compared without surrounding blanks and in
+    upper case; empty ones are dropped, and so are entries for cards not in the catalog.
+    """
+    key, home = resolve_columns(cards, (CARD_KEY, "CardNation"))
+    entry_key, users = resolve_columns(exile, (CARD_KEY, "AlsoUsedBy"))
+    own = cards.select(qcol(home).alias("nation"), qcol(key).alias(CARD_KEY), F.lit(True).alias("own_card"))
+    entries = exile.select(qcol(entry_key).alias(CARD_KEY), qcol(users).alias("users")).distinct()
+    shared = semi_join(entries, cards, CARD_KEY).select(
+        F.explode(F.split("users", "[,;]")).alias("nation"), CARD_KEY, F.lit(False).alias("own_card")
+    )
+    return (
+        own.union(shared)
+        .withColumn("nation", F.upper(F.trim("nation")))
+        .where((F.col("nation") != "") & F.col(CARD_KEY).isNotNull())
+        .groupBy("nation", CARD_KEY)
+        .agg(F.bool_or("own_card").alias("own_card"))
+    )
+
+
 def spawn_chain_report(chain: DataFrame) -> DataFrame:
     """The report's parent-to-child listing from either shape of spawn_chain; repeats kept."""
     return keep_columns(chain, SPAWN_REPORT_COLUMNS)
@@ -227,6 +251,16 @@ SELECT {_K_CARDS_23}, e.ExileCardId, e.AlsoUsedBy
 FROM cards k JOIN exile e ON k.CardId = e.CardId
 """
 
+NATION_CARD_POOL_SQL = """
+SELECT nation, CardId, bool_or(own) AS own_card
+FROM (SELECT upper(trim(CardNation, ' ')) AS nation, CardId, true AS own FROM cards
+      UNION ALL
+      SELECT upper(trim(unnest(string_split(replace(AlsoUsedBy, ';', ','), ',')), ' ')), CardId, false
+      FROM exile WHERE CardId IN (SELECT CardId FROM cards WHERE CardId IS NOT NULL)) n
+WHERE nation != '' AND CardId IS NOT NULL
+GROUP BY nation, CardId
+"""
+
 RELATED_SPAWNS_SQL = f"""
 SELECT {_SPAWN_17} FROM spawnables s
 WHERE EXISTS (SELECT 1 FROM cards k WHERE k.IsVeteran AND k.CardId = s.CardId)

@@ -16,6 +16,7 @@ import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans import gold as _gold
@@ -33,9 +34,10 @@ from strata.sources.catalog import (
     refresh_table,
     table_exists,
 )
+from strata.sources.ingest import DEFAULT_MAX_ATTEMPTS, ingest_tables
 from strata.sources.landing import read_snapshot, snapshot_path
-from strata.sources.parallel import run_concurrently
-from strata.sources.runlog import append_run_log
+from strata.sources.parallel import run_concurrently, table_at_fault, work_on
+from strata.sources.runlog import append_run_log, new_run_id
 
 COUNT_SCHEMA = T.StructType(
     [
@@ -79,7 +81,10 @@ def bronze_load_rows(
 ) -> list[tuple[str, int]]:
     layers.ensure(spark, "bronze")
     # Resolve every snapshot first: a missing one fails the job before any write.
-    snapshots = {t: read_snapshot(spark, snapshot_path(landing, t)) for t in tables}
+    snapshots = {}
+    for t in tables:
+        with work_on(t):
+            snapshots[t] = read_snapshot(spark, snapshot_path(landing, t))
     return run_writes(
         spark,
         [
@@ -105,8 +110,9 @@ def bronze_load(
 def check_silver_inputs(inputs: Mapping[str, DataFrame]) -> None:
     """Raise ``SchemaCheckFailed`` if any input lacks a column its Silver rule keeps."""
     bad = {t: missing for t, _, missing, ok in landing_schema_rows(inputs) if not ok}
-    if bad:
-        raise SchemaCheckFailed(f"missing columns for Silver: {bad}")
+    for table in bad:
+        with work_on(table):
+            raise SchemaCheckFailed(f"missing columns for Silver: {bad}")
 
 
 def silver_build_rows(
@@ -322,8 +328,10 @@ def medallion_run(
     after any failure reaches the same stored tables as an uninterrupted run.
     Returns ``(layer, table_name, row_count)``, one row per stored table; with
     ``run_log``, the rows are also appended to that run-log table, and a failed
-    run logs the steps that finished plus a row ``(layer, "*")`` for the failing step.
+    run logs the steps that finished plus one row for the failing step, with the table at
+    fault (``*`` if it was no single one) and the error's text.  ``run_history`` reads the log.
     """
+    run_id = new_run_id()
 
     def warehouse() -> list[tuple[str, int]]:
         if any(table_exists(spark, layers.table("warehouse", n)) for n in GOLD_TABLES):
@@ -346,14 +354,50 @@ def medallion_run(
             if run_log is not None:
                 # Steps that finished, then one row marking the step that failed.
                 logged = [(lay, t, True, None, n, None) for lay, t, n in rows]
-                logged.append((layer, "*", False, None, None, f"{type(exc).__name__}: {exc}"))
-                append_run_log(spark, run_log, "medallion_run", logged)
+                fault = table_at_fault(exc) or "*"
+                logged.append((layer, fault, False, None, None, f"{type(exc).__name__}: {exc}"))
+                append_run_log(spark, run_log, "medallion_run", logged, run_id)
             raise
     if run_log is not None:
-        append_run_log(spark, run_log, "medallion_run", [(lay, t, True, None, n, None) for lay, t, n in rows])
+        logged = [(lay, t, True, None, n, None) for lay, t, n in rows]
+        append_run_log(spark, run_log, "medallion_run", logged, run_id)
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
+def nightly_refresh(
+    spark: SparkSession,
+    extracts: Mapping[str, Callable[[], DataFrame]],
+    landing: str,
+    layers: Layers,
+    *,
+    max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+    delay_seconds: float = 0.0,
+    as_of: _dt.date | str | None = None,
+    run_log: str | None = None,
+) -> DataFrame:
+    """The whole night's work: land every source table, then run the daily job on the snapshots.
+
+    ``extracts`` maps each landed table name to a function that reads it from the source (see
+    ``source_extracts``).  If any table fails to land, the job raises ``IngestFailed`` before
+    Bronze, so that an old snapshot is never loaded as tonight's.  Returns ``(layer,
+    table_name, row_count)`` for the landing area and every layer.
+    """
+    absent = [t for t in SOURCE_TABLES if t not in extracts]
+    if absent:
+        raise ValueError(f"no extract for {absent}")
+    landed = ingest_tables(
+        spark,
+        extracts,
+        landing,
+        max_attempts=max_attempts,
+        delay_seconds=delay_seconds,
+        raise_on_failure=True,
+        run_log=run_log,
+    )
+    stored = medallion_run(spark, landing, layers, as_of=as_of, run_log=run_log)
+    return landed.select(F.lit("landing").alias("layer"), "table_name", "row_count").union(stored)
+
+
 # --- Reference SQL over the raw source tables -------------------------------------------
 
 def _count_sql(pairs: Sequence[tuple[str, str]], extra: str = "") -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.projection import append_build_date
 from strata.operators.quality import row_counts
-from strata.plans import audits, gold, layers
+from strata.plans import audits, gold, layers, reach, report_model
 from strata.plans.card_catalog import GOLD_TABLES, SOURCE_TABLES
 from strata.plans.workspace import fresh_folder, fresh_layers
 from strata.sources.catalog import create_table, overwrite_table, read_table, refresh_table
@@ -311,6 +311,12 @@ def exile_data(spark: SparkSession, landing: str) -> DataFrame:
     return _gold_one(spark, "exile_data", gold.exile_data(silver["cards"], silver["exile"]))
 
 
+def report_model_build(spark: SparkSession, landing: str) -> DataFrame:
+    """The report model's cards, one row per key, with their number of children."""
+    src = source_tables(spark, landing)
+    return report_model.report_model_build(spark, src["cards"], src["spawnables"], fresh_layers(spark))
+
+
 # --- Reports and audits (not stored) ------------------------------------------------------
 
 def related_spawns(spark: SparkSession, landing: str) -> DataFrame:
@@ -319,6 +325,24 @@ def related_spawns(spark: SparkSession, landing: str) -> DataFrame:
     return gold.related_spawns(silver["cards"], silver["spawnables"])
 
 
+def spawn_reach(spark: SparkSession, landing: str) -> DataFrame:
+    """Cards that veterans can bring into play, and in how many steps."""
+    src = source_tables(spark, landing)
+    return reach.spawn_reach(src["cards"], src["spawnables"])
+
+
+def nation_card_pool(spark: SparkSession, landing: str) -> DataFrame:
+    """The cards each nation can use."""
+    src = source_tables(spark, landing)
+    return gold.nation_card_pool(src["cards"], src["exile"])
+
+
+def spawn_flag_conflicts(spark: SparkSession, landing: str) -> DataFrame:
+    """Cards whose spawnable flag disagrees with their children, by cause."""
+    src = source_tables(spark, landing)
+    return audits.spawn_flag_conflicts(src["cards"], src["spawnables"])
+
+
 def build_date_stamp(spark: SparkSession, landing: str) -> DataFrame:
     """Silver cards with the build date appended."""
     return append_build_date(silver_inputs(spark, landing)["cards"])

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strata.sources.catalog import Layers
 
@@ -39,3 +40,13 @@ def fresh_layers(spark: SparkSession, fmt: str = "parquet") -> Layers:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under ``shared_root`` (for a landing area)."""
     return f"{shared_root(spark)}/strata-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """``df`` written once to a new folder under ``shared_root`` and read back, and its row count.
+
+    Repeated steps build on stored rows, so that none of them is computed again.
+    """
+    path, seen = fresh_folder(df.sparkSession, name), Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["rows"])

@@ -17,11 +17,12 @@ from strata.sources.ingest import (
     ingest_tables,
     source_extracts,
 )
-from strata.sources.jdbc import JdbcSource, ParquetSource, jdbc_extract
+from strata.sources.jdbc import CatalogSource, JdbcSource, ParquetSource, jdbc_extract
 from strata.sources.landing import read_snapshot, snapshot_path, write_snapshot
-from strata.sources.runlog import append_run_log
+from strata.sources.runlog import append_run_log, run_history
 
 __all__ = [
+    "CatalogSource",
     "ColumnMismatchError",
     "JdbcSource",
     "Layers",
@@ -38,6 +39,7 @@ __all__ = [
     "read_snapshot",
     "read_table",
     "refresh_table",
+    "run_history",
     "snapshot_path",
     "source_extracts",
     "table_exists",

@@ -13,15 +13,16 @@ lazy, an attempt covers both the read and the write that forces it.
   is replaced.
 
 The result is a small status table with one row per table, so failures are data
-rather than log lines; ``raise_on_failure`` turns them into an exception.  The run log
-and that exception hold the text of every error.
+rather than log lines; ``raise_on_failure`` turns them into an exception with the last
+error of each failed table.  The run log holds these too, and a table beside it every
+attempt with its outcome and the error's own text.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,11 +35,13 @@ from strata.sources.landing import (
     stage_snapshot,
 )
 from strata.sources.parallel import run_concurrently
-from strata.sources.runlog import append_run_log
+from strata.sources.runlog import append_attempts, append_run_log
 
 CONNECTION_ERROR = "connection_error"
 LOGIN_ERROR = "login_error"
 OTHER_ERROR = "other_error"
+LANDING_ERROR = "landing_error"
+OK = "ok"
 
 DEFAULT_MAX_ATTEMPTS = 5
 
@@ -147,14 +150,32 @@ def classify_error(exc: BaseException) -> str:
     return OTHER_ERROR
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """One attempt at a table: its outcome, and the rows it landed or the error's own text."""
+
+    outcome: str
+    row_count: int | None = None
+    message: str | None = None
+
+
 @dataclass(frozen=True)
 class Attempted:
     """How the extract of one table ended: staged rows, or the last error."""
 
     table: str
     staged: StagedSnapshot | None
-    attempts: int
     error: str | None
+    history: tuple[Attempt, ...]
+
+    @property
+    def attempts(self) -> int:
+        return len(self.history)
+
+    def not_landed(self, exc: BaseException) -> Attempted:
+        """The same attempts when the staged rows could not be put in place."""
+        last = Attempt(LANDING_ERROR, None, str(exc))
+        return replace(self, staged=None, error=_reason(exc), history=(*self.history[:-1], last))
 
 
 def _reason(exc: BaseException) -> str:
@@ -175,18 +196,28 @@ def extract_with_retry(
     classify: Callable[[BaseException], str] = classify_error,
 ) -> Attempted:
     """Extract ``table`` into a staged snapshot for ``path``, retrying connection errors."""
-    attempts = 0
+    history: list[Attempt] = []
     while True:
-        attempts += 1
         try:
             staged = stage_snapshot(extract(), path)
-            return Attempted(table, staged, attempts, None)
+            return Attempted(table, staged, None, (*history, Attempt(OK, staged.row_count)))
         except Exception as exc:
-            if classify(exc) == CONNECTION_ERROR and attempts < max_attempts:
+            outcome = classify(exc)
+            history.append(Attempt(outcome, None, str(exc)))
+            if outcome == CONNECTION_ERROR and len(history) < max_attempts:
                 if delay_seconds > 0:
                     time.sleep(delay_seconds)
                 continue
-            return Attempted(table, None, attempts, _reason(exc))
+            return Attempted(table, None, _reason(exc), tuple(history))
+
+
+def _log_attempts(spark: SparkSession, run_log: str, results: Sequence[Attempted], run_id: str) -> None:
+    rows = [
+        (r.table, number, a.outcome, a.row_count, a.message)
+        for r in results
+        for number, a in enumerate(r.history, 1)
+    ]
+    append_attempts(spark, run_log, rows, run_id)
 
 
 def ingest_tables(
@@ -199,15 +230,18 @@ def ingest_tables(
     classify: Callable[[BaseException], str] = classify_error,
     raise_on_failure: bool = False,
     run_log: str | None = None,
+    publish: Callable[[SparkSession, Sequence[StagedSnapshot]], None] = publish_snapshots,
 ) -> DataFrame:
     """Land each table independently; return ``(table_name, landed, attempts, row_count)``.
 
     ``extracts`` maps a lower-case table name to a function returning its source
     DataFrame.  ``row_count`` is the number of rows landed, NULL when not landed.
-    With ``run_log``, the statuses are also appended to that run-log table.
+    With ``run_log``, the statuses are also appended to that run-log table, and every
+    attempt to the table beside it.  ``publish`` puts the extracted rows in place; if it
+    fails, the table does not land and keeps its previous snapshot.
     """
 
-    def land(table: str, extract: Callable[[], DataFrame]) -> tuple:
+    def land(table: str, extract: Callable[[], DataFrame]) -> Attempted:
         result = extract_with_retry(
             table,
             extract,
@@ -217,21 +251,27 @@ def ingest_tables(
             classify=classify,
         )
         if result.staged is None:
-            return (table, False, result.attempts, None, result.error)
+            return result
         try:
-            publish_snapshots(spark, [result.staged])
+            publish(spark, [result.staged])
         except Exception as exc:
-            return (table, False, result.attempts, None, _reason(exc))
-        return (table, True, result.attempts, result.staged.row_count, None)
+            discard_snapshot(spark, result.staged)
+            return result.not_landed(exc)
+        return result
 
-    rows = [
-        row
-        for _, row in run_concurrently(
+    results = [
+        result
+        for _, result in run_concurrently(
             spark, [(t, lambda t=t, fn=fn: land(t, fn)) for t, fn in extracts.items()]
         )
     ]
+    rows = [
+        (r.table, r.staged is not None, r.attempts, r.staged.row_count if r.staged else None, r.error)
+        for r in results
+    ]
     if run_log is not None:
-        append_run_log(spark, run_log, "ingest", [("landing", *row) for row in rows])
+        run_id = append_run_log(spark, run_log, "ingest", [("landing", *row) for row in rows])
+        _log_attempts(spark, run_log, results, run_id)
     if raise_on_failure and not all(r[1] for r in rows):
         raise _failed("landed", {r[0]: r[4] for r in rows if not r[1]})
     return spark.createDataFrame([r[:4] for r in rows], STATUS_SCHEMA)
@@ -273,6 +313,7 @@ def ingest_all_or_nothing(
             ],
         )
     ]
+    failed: list[Attempted] = []
     errors = {r.table: r.error for r in results if r.staged is None}
     staged = [r.staged for r in results if r.staged is not None]
     if errors:
@@ -283,9 +324,10 @@ def ingest_all_or_nothing(
             publish_snapshots(spark, staged)
         except Exception as exc:
             errors = {r.table: _reason(exc) for r in results}
+            failed = [r.not_landed(exc) for r in results]
     ok = not errors
     if run_log is not None:
-        append_run_log(
+        run_id = append_run_log(
             spark,
             run_log,
             "ingest_all_or_nothing",
@@ -294,6 +336,7 @@ def ingest_all_or_nothing(
                 for r in results
             ],
         )
+        _log_attempts(spark, run_log, failed or results, run_id)
     if raise_on_failure and not ok:
         raise _failed("landed", errors)
     rows = [(r.table, r.staged is not None, r.attempts, ok) for r in results]

@@ -1,4 +1,4 @@
-"""Source readers: a relational database over JDBC, or Parquet files standing in for one.
+"""Source readers: a database over JDBC or registered as a Spark catalog, or Parquet files.
 
 ``jdbc_extract`` reads a whole table with several connections at once: when a
 numeric partition column is given, its bounds are fetched with one small
@@ -83,6 +83,19 @@ class JdbcSource:
         )
 
 
+@dataclass(frozen=True)
+class CatalogSource:
+    """Source tables that Spark reads by name, such as those of a database registered as a catalog.
+
+    ``table_names`` maps a table to its qualified name in the source (``game.CARDS``).
+    """
+
+    table_names: Mapping[str, str]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.table(self.table_names[table])
+
+
 @dataclass(frozen=True)
 class ParquetSource:
     """Parquet files standing in for the source database: ``<root>/<table>.parquet``."""

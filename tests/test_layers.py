@@ -160,4 +160,4 @@ def test_run_log_records_a_failed_step(spark):
     with pytest.raises(AnalysisException):
         layers.medallion_run(spark, fresh_folder(spark, "landing"), lay, run_log=log)
     rows = [(r.layer, r.table_name, r.succeeded) for r in read_table(spark, log).collect()]
-    assert rows == [("bronze", "*", False)]
+    assert rows == [("bronze", "cards", False)]

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import duck_for
 from helpers import bag, bag_of
-from strata.plans import audits, gold, layers
+from strata.plans import audits, gold, layers, reach, report_model
 from strata.plans import queries as q
 
 CASES = {
@@ -20,6 +20,10 @@ CASES = {
     "spawn_chain_dated": (q.spawn_chain_dated, gold.SPAWN_CHAIN_DATED_SQL),
     "exile_data": (q.exile_data, gold.EXILE_DATA_SQL),
     "related_spawns": (q.related_spawns, gold.RELATED_SPAWNS_SQL),
+    "spawn_reach": (q.spawn_reach, reach.SPAWN_REACH_SQL),
+    "report_model_build": (q.report_model_build, report_model.REPORT_MODEL_SQL),
+    "nation_card_pool": (q.nation_card_pool, gold.NATION_CARD_POOL_SQL),
+    "spawn_flag_conflicts": (q.spawn_flag_conflicts, audits.SPAWN_FLAG_CONFLICTS_SQL),
     "build_date_stamp": (q.build_date_stamp, gold.BUILD_DATE_STAMP_SQL),
     "spawn_chain_report": (q.spawn_chain_report, gold.SPAWN_CHAIN_REPORT_SQL),
     "silver_cards": (q.silver_cards, gold.SILVER_CARDS_SQL),
