@@ -1,8 +1,9 @@
 """Line deduplication within an edit bound of one word, keeping the earliest line.
 
 Two lines are near repeats when one becomes the other by replacing, inserting or
-deleting a single word.  A line is removed when an equal or near-repeated line
-stands earlier, by document id and then line number.
+deleting a single word.  A line is removed when an equal or near-repeated line stands
+earlier, by document id and then line number, and is not removed itself: a chain of small
+edits never takes away a line that resembles nothing that stays.
 
 Near repeats meet through their deletion neighbourhoods: a line is keyed by its own
 text and by every text it leaves when one word is deleted, and lines within the bound
@@ -15,6 +16,8 @@ minimum and no pairs of lines are formed, however many share a key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +72,7 @@ def _shared(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Keys of lines that have a near repeat standing earlier."""
+    """Keys of lines that have a near repeat which stands earlier and stays."""
     halves = distinct.select(F.col("key.a").alias("id"), F.explode("halves").alias("half"))
     candidates = stored(
         matching(halves, _shared(halves, "half", "shared-halves"), "half").select("id").distinct(),
@@ -91,14 +94,33 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         ),
         "line-variants",
     )
-    met = (
+    undecided = stored(
         matching(neighbourhood, _shared(neighbourhood, "variant", "shared-variants"), "variant")
         .join(texts.select("id", "key", "first"), "id")
-        .drop("id")
+        .drop("id"),
+        "undecided-lines",
     )
+    # The earliest lines stay and take their near repeats with them; then the next ones do.
+    removed = []
+    while not (later := stored(_earlier(undecided, F.lit(True)).select("key"), "later-lines")).isEmpty():
+        marked = undecided.join(later.withColumn("later", F.lit(True)), "key", "left")
+        gone = stored(_confirmed(_earlier(marked, F.col("later").isNull()), texts), "near-repeats")
+        removed.append(gone)
+        undecided = stored(
+            marked.where("later").drop("later").join(gone, "key", "left_anti"), "undecided-lines"
+        )
+    return reduce(DataFrame.unionByName, removed, texts.select("key").limit(0))
+
+
+def _earlier(met: DataFrame, among: Column) -> DataFrame:
+    """Lines with an earlier near repeat that fulfils ``among``: ``key``, the two positions and its key.
+
+    All lines that lose the same word position to reach a variant are near repeats of each
+    other, and so is a line that equals the variant with each of them.
+    """
     earliest = (
         met.groupBy("variant", "position")
-        .agg(F.min(F.struct("first", "key", "position")).alias("same"))
+        .agg(F.min(F.when(among, F.struct("first", "key", "position"))).alias("same"))
         .withColumn("whole", F.expr("min(if(position = 0, same, null)) over (partition by variant)"))
         .withColumn("cut", F.expr("min(if(position > 0, same, null)) over (partition by variant)"))
         .select(
@@ -107,14 +129,17 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
             F.expr("if(position = 0, cut, least(same, whole))").alias("other"),
         )
     )
-    found = (
+    return (
         met.join(earliest, ["variant", "position"])
         .where("other.first < first")
         .groupBy("key")
         .agg(F.min(F.struct("other", "position")).alias("match"))
         .select("key", "match.position", "match.other")
     )
-    # Equal hashes are confirmed on the texts: both lines must leave the same words.
+
+
+def _confirmed(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Keys of the lines in ``found`` that leave the same words as their near repeat."""
     left = texts.join(found, "key").select(
         "key",
         F.col("other.key").alias("other_key"),
@@ -152,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
         ),
         "distinct-lines",
     )
-    # Of a line's occurrences all but the first go, or all if a near repeat is earlier still.
+    # Of a line's occurrences all but the first go, or all if a near repeat is kept instead.
     repeated = stored(
         distinct.where("copies > 1")
         .select("key", F.col("first").alias("kept"))

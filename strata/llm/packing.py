@@ -22,66 +22,91 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm.exact import LOWER_CASE
 from strata.llm.storage import read_table, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printing characters of Latin-1 stand for themselves, the other bytes are numbered from 256.
+    """
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins words across white space.
 
-    Words recur, so each is tokenized once and kept; all are forgotten when there are
-    ``most_words``.  If the tokenizer ignores case and parts letters from punctuation, a new
-    word is put together from its lower-case letters and the stops and commas behind them.
-    Ids are unsigned 32-bit numbers in the byte order of the machine.
+    Words recur, so each is tokenized once and kept.  With ``most_words`` words kept, the next
+    ones start a new set, which takes over what it needs of the last; older words are
+    forgotten.  If the tokenizer ignores case and parts letters from punctuation, a new word is
+    put together from its letters and the stops and commas behind them, and letters of Latin
+    alphabets go straight to its vocabulary.  Ids are unsigned 32-bit numbers in the byte
+    order of the machine.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_200_000):
+    def __init__(self, definition: str, most_words: int = 400_000):
         # Spark runs a task per core; threads of the tokenizer's own would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = Tokenizer(self._tokenizer.model)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._most_words = most_words
+        self._byte_letters = _byte_letters()
         one, two = ([*self._tokenize(self._tokenizer, [x])] for x in ("Letters.,", "letters .,"))
         self._parts_words = one == two
-        # Lower-case ASCII letters go straight to the model if nothing else changes them.
-        model = Tokenizer(self._tokenizer.model)
-        self._letters = model if [*self._tokenize(model, ["letters"])] == [
-            *self._tokenize(self._tokenizer, ["letters"])
-        ] else self._tokenizer
+        latin = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()] if self._parts_words else []
+        spelled, full = (
+            self._tokenize(tokenizer, [f"{c}a{c}" for c in letters])
+            for tokenizer, letters in ((self._model, map(self._letters, latin)), (self._tokenizer, latin))
+        )
+        self._plain = {c for c, a, b in zip(latin, spelled, full) if a == b}
 
     @staticmethod
     def _tokenize(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
         for found in tokenizer.encode_batch_fast(words, add_special_tokens=False):
             yield array("I", found.ids).tobytes()
 
+    def _letters(self, word: str) -> str:
+        """A word as the vocabulary spells it: in lower case, a character per byte."""
+        return word.lower().encode().decode("latin-1").translate(self._byte_letters)
+
     def _learn(self, words: set[bytes]) -> None:
-        joined, wanted = [], set()
+        joined, latin, others = [], {}, {}
         for word in words:
             stem = word.rstrip(b".,") if self._parts_words else word
-            if stem.isalpha():
-                end = word[len(stem) :]
-                stem = stem.lower() if self._parts_words else stem
+            end = word[len(stem) :]
+            if end:
                 joined.append((word, stem, end))
-                wanted.update((stem, end))
-            else:
-                wanted.add(word)
-        wanted.difference_update(self._known)
-        letters = [w for w in wanted if w.isalpha() and w.islower()]
-        others = list(wanted.difference(letters))
-        for tokenizer, some in ((self._letters, letters), (self._tokenizer, others)):
-            self._known.update(zip(some, self._tokenize(tokenizer, [w.decode() for w in some])))
+            for part in (stem, end):
+                if part not in self._known:
+                    text = part.decode()
+                    if text and self._plain.issuperset(text):
+                        latin[part] = self._letters(text)
+                    else:
+                        others[part] = text
+        for tokenizer, some in ((self._model, latin), (self._tokenizer, others)):
+            self._known.update(zip(some, self._tokenize(tokenizer, [*some.values()])))
         for word, stem, end in joined:
             self._known[word] = self._known[stem] + self._known[end]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text; words that are new to all of them are tokenized together."""
+        if self._parts_words:
+            texts = [text.translate(LOWER_CASE) for text in texts]
         split = [text.split() for text in texts]
-        new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > self._most_words:
-            self._known.clear()
-            new = set().union(*split)
-        self._learn(new)
+        words = set().union(*split)
+        if len(self._known) > self._most_words:
+            self._older, self._known = self._known, {}
+        new = words.difference(self._known)
+        again = new.intersection(self._older)
+        self._known.update((word, self._older[word]) for word in again)
+        self._learn(new - again)
         for words in split:
             yield b"".join(map(self._known.__getitem__, words))
 

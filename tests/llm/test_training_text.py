@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -38,6 +39,36 @@ def test_lines_of_five_words_have_near_repeats(spark):
     assert got == [texts[0], "", *texts[2:]]
 
 
+def _one_edit(a, b):
+    """Whether one word more, less or other turns ``a`` into ``b``."""
+    if abs(len(a) - len(b)) > 1:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
+
+
+def test_every_removed_line_resembles_one_that_stays(spark):
+    made = random.Random(7)
+    chain, line = [], WORDS[:9]
+    for i in range(9):  # each line is one word off the one before, and the last shares none with the first
+        chain.append(line)
+        line = [*line[:i], f"new{i}", *line[i + 1 :]]
+    texts = chain + [line]
+    for _ in range(150):
+        base = list(made.choice(texts))
+        spot = made.randrange(len(base))
+        base[spot : spot + made.choice([0, 1])] = made.choice([[], ["x"], ["y"]])
+        texts.append(base)
+    kept = []
+    for words in texts:
+        near = len(words) >= 5 and any(len(k) >= 5 and _one_edit(words, k) for k in kept)
+        if not near and words not in kept:
+            kept.append(words)
+    rows = [(i, " ".join(words), "en", "a") for i, words in enumerate(texts)]
+    got = lines.drop_repeated_lines(_docs(spark, rows)).where("text != ''").orderBy("doc_id").collect()
+    assert [r.text.split() for r in got] == kept and chain[2] in kept
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(WORDS[: 20 + i]), "en", "abc"[i % 3]) for i in range(60)] + [(90, None, None, None)]
     got = mixing.mix_sources(_docs(spark, rows)).collect()
