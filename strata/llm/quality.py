@@ -52,7 +52,8 @@ def grade_documents(
     ``ratings(doc_id, grade)`` holds grades from 0 up; about ``per_grade`` rated texts of each
     are learned from, chosen by hash.  ``tail_probability`` is the chance of grade
     ``keep_from`` or better, and a text is ``kept`` when that is at least a half.  NULL texts
-    get grade 0 and are not kept.  Without ratings everything else is kept, ungraded.
+    get grade 0 and are not kept.  Without ratings everything else is kept, ungraded; a grade
+    that no rated text has is hardly ever predicted.  Texts may have any length.
     """
     rated = ratings.where("grade is not null and doc_id is not null")
     counts = dict(rated.groupBy("grade").count().collect())
@@ -70,7 +71,7 @@ def grade_documents(
     x = np.zeros((len(examples), FEATURES))
     for row, (_, at, shares) in zip(x, examples):
         row[at] = SCALE * shares
-    top = max(1, max(counts))
+    top = max(1, keep_from, max(counts))
     weights, cuts = fit_grades(x, np.array([int(g) for g, _, _ in examples]), top)
 
     @F.arrow_udf("array<double>")

@@ -65,6 +65,15 @@ def lattice_cells(units: np.ndarray, tables: int, probes: int, scale: float, see
     return np.concatenate(cells, axis=1)
 
 
+def grid_scale(length: int, cosine: float) -> float:
+    """How far to stretch unit vectors of ``length`` components before decoding them.
+
+    Vectors at the bound then lie 0.9 apart on average after the projection, whatever their
+    length: less than neighbouring lattice points, and far less than unrelated vectors.
+    """
+    return float(np.sqrt(max(8, length) * 0.05 / max(1e-9, 1 - cosine)))
+
+
 def _linked(units: np.ndarray, own: np.ndarray, part: np.ndarray, cosine: float):
     """Pairs of rows that meet in a cell and reach ``cosine``; across parts if there are two."""
     close = np.triu(units @ units.T >= cosine, 1) & (own[:, None] | own)
@@ -105,7 +114,7 @@ def link_vectors(
     cosine: float = 0.95,
     tables: int = 6,
     probes: int = 4,
-    scale: float = 8.0,
+    scale: float | None = None,
     block_rows: int = 2000,
     seed: int = 0,
 ) -> DataFrame:
@@ -118,7 +127,8 @@ def link_vectors(
     vectors of equal length link.  Equal vectors are compared once and count as often as
     they occur.  Rows that share an id are separate vectors of one component.
 
-    A coarser grid (smaller ``scale``) and more ``tables`` or ``probes`` find more links and
+    The grid fits the length of the vectors and ``cosine`` (see ``grid_scale``) unless ``scale``
+    is given.  A coarser grid (smaller ``scale``) and more ``tables`` or ``probes`` find more links and
     compare more.  A crowded cell is compared in blocks of about ``block_rows``, each pair
     of blocks in a group of its own.
     """
@@ -145,7 +155,7 @@ def link_vectors(
                 units = matrix(same.column("embedding"))
                 units = units / np.abs(units).max(1, keepdims=True)
                 units = units / np.linalg.norm(units, axis=1, keepdims=True)
-                cells = lattice_cells(units, tables, probes, scale, seed) ^ int(length)
+                cells = lattice_cells(units, tables, probes, scale or grid_scale(length, cosine), seed) ^ int(length)
                 yield pa.RecordBatch.from_arrays(
                     [same.column("id"), same.column("copies"), lists(units), lists(cells)],
                     ["id", "copies", "unit", "cells"],

@@ -207,3 +207,50 @@ def test_unlabelled_documents_stay(spark):
 @pytest.mark.parametrize("call", [lines.drop_repeated_lines, mixing.mix_sources, neardup.near_duplicates])
 def test_empty_tables_give_empty_results(spark, call):
     assert call(_docs(spark, [(1, "a", "en", "a")]).where("doc_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("length", [4, 16, 64, 384, 768])
+def test_vectors_near_the_bound_meet_whatever_their_length(length):
+    made = np.random.default_rng(length)
+    one, other = made.standard_normal((2, 3000, length))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = made.uniform(0.95, 0.96, (3000, 1))
+    near = cosine * one + np.sqrt(1 - cosine**2) * other
+    scale = vectors.grid_scale(length, 0.95)
+    a, b, c = (vectors.lattice_cells(v, 6, 4, scale, 0).reshape(3000, 6, 5) for v in (one, near, one[::-1]))
+
+    def met(x, y):
+        return ((x[:, :, :1] == y) | (y[:, :, :1] == x)).any((1, 2)).mean()
+
+    assert met(a, b) >= 0.9
+    assert length < 16 or met(a, c) < 0.02
+
+
+def test_a_grade_that_nobody_gave_is_no_error(spark):
+    texts = [f"{'good clear words' if i % 2 else 'zzz qqq xxx'} {i}" for i in range(40)]
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, grade int")
+    docs = _docs(spark, [(i, t, "en", "a") for i, t in enumerate([*texts, None])])
+    got = quality.grade_documents(docs, ratings, keep_from=2).collect()
+    assert len(got) == 41 and not any(r.kept for r in got)
+
+
+def test_pipeline_packs_every_clean_document_once(spark, tmp_path):
+    made = random.Random(11)
+    body = [" ".join(made.choices(WORDS, k=60)) for _ in range(40)]
+    texts = body + [body[0], body[1] + " end", body[2] + "\n" + body[3], "...", None, ""]
+    rows = [(i, t, "en", "a", len(t or ""), 0.25) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, score double"
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    named = corpus_pipeline.with_known_language(spark, docs, str(tmp_path))
+    assert named.columns == docs.columns and {r.score for r in named.collect()} == {0.25}
+    placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # A single source is taken whole, so each document appears once; repeats and blanks are gone.
+    assert sorted(r.doc_id for r in placed) == list(range(40))
+    ends = defaultdict(int)
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 2048
