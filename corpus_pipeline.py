@@ -16,16 +16,22 @@ from strata.llm.neardup import near_duplicates
 from strata.llm.packing import default_tokenizer, pack_documents
 from strata.llm.storage import read_table, stored
 
+# How certain a prediction must be to replace the language that a document came with.
+CLEAR_LANGUAGE = 0.95
+
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter in their text, and name the language where none is given.
+    """Drop documents without a letter in their text, and give the others their language.
 
-    Where no document has a language to learn from, it stays NULL.
+    A given language stays unless the text clearly shows another one.  Where no document has
+    a language to learn from, it stays NULL.
     """
-    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    readable = docs.where(F.col("text").rlike(r"\p{L}")).select("text", F.struct(*docs.columns).alias("row"))
     found = identify_language(readable, train_language_model(docs))
     named = F.nullif("lang_pred", F.lit(UNKNOWN))
-    return found.withColumn("lang", F.coalesce("lang", named)).select(*docs.columns)
+    clear = named.isNotNull() & (F.col("score") >= CLEAR_LANGUAGE)
+    lang = F.when(clear, named).otherwise(F.coalesce("row.lang", named))
+    return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
