@@ -208,3 +208,23 @@ def anti_join(
 ) -> DataFrame:
     """Rows of ``left`` whose key equals no ``right`` key; NULL-key rows are kept."""
     return _semi_or_anti(left, right, key, "left_anti", hot_key_rows)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame, key: str, wanted: str, bits: int = 2**24) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in the column ``wanted`` of ``keys``.
+
+    Nothing is shuffled but one bit per wanted key: all tasks get at most ``bits / 64`` numbers,
+    2 MB of data by default, however many keys there are.  Keys can share a bit, so a join has
+    to settle what is left.  NULL keys are dropped.
+    """
+    spots = keys.select(F.pmod(F.xxhash64(qcol(wanted)), F.lit(bits)).alias("_spot"))
+    marks = spots.groupBy(F.expr("_spot div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_spot % 64)))").alias("_marks")
+    )
+    return (
+        rows.where(qcol(key).isNotNull())
+        .withColumn("_spot", F.pmod(F.xxhash64(qcol(key)), F.lit(bits)))
+        .join(F.broadcast(marks), F.expr("_spot div 64 = _word"))
+        .where("getbit(_marks, int(_spot % 64)) = 1")
+        .select(*[qcol(c) for c in rows.columns])
+    )

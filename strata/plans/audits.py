@@ -22,7 +22,7 @@ from strata.functions.columns import (
     resolve_present,
 )
 from strata.functions.flags import flag_is_true
-from strata.operators.joins import anti_join
+from strata.operators.joins import anti_join, likely_matches
 from strata.operators.projection import add_null_flags
 from strata.operators.quality import multiset_difference, null_profile, null_profile_long
 from strata.operators.reports import count_by, share_by
@@ -186,12 +186,13 @@ def duplicate_card_ids(cards: DataFrame) -> DataFrame:
     """Card keys stored more than once: ``(CardId, row_count, distinct_rows)``.
 
     ``distinct_rows`` compares all columns (NULL equal to NULL): 1 means exact
-    repeats, more means conflicting versions.  Keys are counted first, so that only
-    rows of repeated keys are compared in full; repeats collapse map-side.
+    repeats, more means conflicting versions.  Keys are counted first, and rows of other keys
+    are dropped where they are read.  Repeats collapse map-side, and the versions of a key
+    are dealt by their content, so a very frequent key burdens no task.
     """
     key = resolve_column(cards, CARD_KEY)
     repeated = cards.groupBy(qcol(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    versions = cards.join(repeated, qcol(key) == F.col("_key"), "left_semi").distinct()
+    versions = likely_matches(cards, repeated, key, "_key").distinct()
     return (
         versions.groupBy(qcol(key).alias("_version_key"))
         .agg(F.count(F.lit(1)).alias("distinct_rows"))
@@ -283,8 +284,8 @@ def reconcile(
 ) -> DataFrame:
     """Multiset comparison of same-named tables, one row per table.
 
-    Tables whose column names differ do not match, unless ``all_columns`` is off and
-    only the shared columns are to agree.  The rows are compared on shared columns.
+    If the column names of two tables differ, no row of one equals a row of the other, unless
+    ``all_columns`` is off and only the shared columns are to agree.
 
     ``names`` gives the output column names for left rows, right rows, rows only
     in left, rows only in right and the match flag.  ``fingerprint`` trades
@@ -294,8 +295,14 @@ def reconcile(
     parts = []
     for table, a in left.items():
         b = right[table]
-        diff = multiset_difference(a, b, fingerprint=fingerprint)
         same_columns = {c.lower() for c in a.columns} == {c.lower() for c in b.columns}
+        if same_columns or not all_columns:
+            diff = multiset_difference(a, b, fingerprint=fingerprint)
+        else:
+            diff = a.agg(F.count(F.lit(1)).alias("a_rows")).select(
+                "a_rows",
+                b.select(F.count(F.lit(1))).scalar().alias("b_rows"),
+            ).selectExpr("*", "a_rows as only_in_a", "b_rows as only_in_b")
         parts.append(
             diff.select(
                 F.lit(table).alias("table_name"),
@@ -303,11 +310,7 @@ def reconcile(
                 F.col("b_rows").alias(right_rows),
                 F.col("only_in_a").alias(only_left),
                 F.col("only_in_b").alias(only_right),
-                (
-                    (F.col("only_in_a") == 0)
-                    & (F.col("only_in_b") == 0)
-                    & F.lit(same_columns or not all_columns)
-                ).alias(match),
+                ((F.col("only_in_a") == 0) & (F.col("only_in_b") == 0)).alias(match),
             )
         )
     out = parts[0]

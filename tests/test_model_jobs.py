@@ -198,3 +198,17 @@ def test_every_attempt_is_logged_with_its_own_text(spark):
         ("c", 1, "landing_error", None, "no space left"),
     ]
     assert len({r.run_id for r in rows}) == 2
+
+
+def test_a_lost_column_leaves_no_row_matched(spark):
+    whole = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "Id long, Name string")
+    names = ("left_rows", "right_rows", "missing", "extra", "matches")
+    got = audits.reconcile({"t": whole}, {"t": whole.select("Id")}, names).first()
+    assert tuple(got) == ("t", 3, 3, 3, 3, False)
+    assert tuple(audits.reconcile({"t": whole}, {"t": whole}, names).first()) == ("t", 3, 3, 0, 0, True)
+
+
+def test_duplicate_keys_with_many_versions(spark):
+    rows = [(1, f"v{i % 50}") for i in range(300)] + [(i, "x") for i in range(2, 200)] + [(None, "n")] * 3
+    got = audits.duplicate_card_ids(spark.createDataFrame(rows + [(5, "x")], "CardId long, CardName string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 300, 50), (5, 2, 1)]
