@@ -7,6 +7,7 @@ Examples::
         --jdbc-password-env CATALOG_DB_PASSWORD --landing /lake/landing
     python -m strata medallion --landing /lake/landing --root /lake/layers
     python -m strata warehouse-refresh --root /lake/layers --as-of 2024-06-01
+    python -m strata rollback --archive /lake/nights --night 2024-05-31 --landing /lake/landing --root /lake/layers
 
 Every command prints its status table.  The Spark session comes from the
 environment (``spark-submit`` settings or ``SparkSession.builder`` defaults).
@@ -15,6 +16,7 @@ environment (``spark-submit`` settings or ``SparkSession.builder`` defaults).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 import sys
 
@@ -60,6 +62,12 @@ def _parser() -> argparse.ArgumentParser:
     from_source(night)
     layered(night)
     night.add_argument("--as-of", default=None, help="build date of the warehouse spawn_chain")
+    night.add_argument("--archive", default=None, help="folder that keeps every night's snapshots")
+    back = sub.add_parser("rollback", help="rebuild every layer from the snapshots of an earlier night")
+    back.add_argument("--archive", required=True)
+    back.add_argument("--night", required=True, type=dt.date.fromisoformat)
+    back.add_argument("--landing", required=True)
+    layered(back)
 
     for name in ("bronze", "medallion"):
         cmd = sub.add_parser(name)
@@ -68,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         if name == "medallion":
             cmd.add_argument("--as-of", default=None, help="build date of the warehouse spawn_chain")
             cmd.add_argument("--run-log", default=None, help="table to append the status rows to")
-    for name in ("silver", "gold", "gold-copies", "warehouse-build", "warehouse-refresh"):
+    for name in ("silver", "gold", "gold-copies", "warehouse-build", "warehouse-refresh", "warehouse-upgrade"):
         cmd = sub.add_parser(name)
         layered(cmd)
         if name.startswith("warehouse"):
@@ -112,8 +120,10 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
         return layers.nightly_refresh(
             spark, source_extracts(spark, _source(args), SOURCE_TABLES), args.landing, lay,
             max_attempts=args.max_attempts, delay_seconds=args.delay_seconds,
-            as_of=args.as_of, run_log=args.run_log,
+            as_of=args.as_of, run_log=args.run_log, archive=args.archive,
         )
+    if args.command == "rollback":
+        return layers.catalog_rollback(spark, args.archive, args.night, args.landing, lay)
     if args.command == "bronze":
         return layers.bronze_load(spark, args.landing, lay)
     if args.command == "medallion":
@@ -128,6 +138,8 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
         return layers.warehouse_build(spark, lay, as_of=args.as_of)
     if args.command == "warehouse-refresh":
         return layers.warehouse_refresh(spark, lay, as_of=args.as_of)
+    if args.command == "warehouse-upgrade":
+        return layers.warehouse_upgrade(spark, lay, as_of=args.as_of)
     bronze = {t: read_table(spark, lay.table("bronze", t)) for t in SOURCE_TABLES}
     if args.command == "null-profile":
         return audits.null_profile_all_tables(bronze)

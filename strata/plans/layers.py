@@ -36,6 +36,7 @@ from strata.sources.catalog import (
 )
 from strata.sources.ingest import DEFAULT_MAX_ATTEMPTS, ingest_tables
 from strata.sources.landing import read_snapshot, snapshot_path
+from strata.sources.nights import keep_night, put_back
 from strata.sources.parallel import run_concurrently, table_at_fault, work_on
 from strata.sources.runlog import append_run_log, new_run_id
 
@@ -59,6 +60,15 @@ RUN_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType(), False),
     ]
 )
+UPGRADE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("added_columns", T.ArrayType(T.StringType(), False), False),
+        T.StructField("removed_columns", T.ArrayType(T.StringType(), False), False),
+        T.StructField("retyped_columns", T.ArrayType(T.StringType(), False), False),
+        T.StructField("row_count", T.LongType(), False),
+    ]
+)
 
 
 class SchemaCheckFailed(ValueError):
@@ -308,6 +318,47 @@ def warehouse_refresh(
     )
 
 
+def _column_changes(before: T.StructType, after: T.StructType) -> tuple[list[str], list[str], list[str]]:
+    """Names of columns added, removed and of another type, matched without regard to case."""
+    old, new = ({f.name.lower(): f.dataType for f in s.fields} for s in (before, after))
+    return (
+        [f.name for f in after.fields if f.name.lower() not in old],
+        [f.name for f in before.fields if f.name.lower() not in new],
+        [f.name for f in after.fields if old.get(f.name.lower(), f.dataType) != f.dataType],
+    )
+
+
+def warehouse_upgrade(
+    spark: SparkSession,
+    layers: Layers,
+    silver: Mapping[str, DataFrame] | None = None,
+    *,
+    as_of: _dt.date | str | None = None,
+    hot_key_rows: int | None = None,
+) -> DataFrame:
+    """Give the eleven warehouse tables the columns, types and rows of today's Silver.
+
+    For the days when source columns changed and ``warehouse_refresh`` refuses to run.  Returns
+    ``(table_name, added_columns, removed_columns, retyped_columns, row_count)``; a changed
+    order of columns is applied but not listed.  A missing table raises ``TableMissingError``
+    before any change.  A table whose upgrade fails keeps its old columns and rows, and running
+    the upgrade again goes on from there.  Replaced tables stay as ``<name>__replaced_<id>``.
+    """
+    builders = _warehouse_builders(spark, layers, silver, as_of, hot_key_rows)
+    names = {n: layers.table("warehouse", n) for n in builders}
+    absent = [n for n in builders if not table_exists(spark, names[n])]
+    if absent:
+        raise TableMissingError(f"warehouse tables missing: {absent}")
+    stored = {n: read_table(spark, names[n]).schema for n in builders}
+
+    def upgrade(n: str) -> tuple:
+        output = builders[n]()
+        return *_column_changes(stored[n], output.schema), overwrite_table(output, names[n], fmt=layers.fmt)
+
+    rows = run_writes(spark, [(n, lambda n=n: upgrade(n)) for n in builders])
+    return spark.createDataFrame([(n, *found) for n, found in rows], UPGRADE_SCHEMA)
+
+
 # --- The daily run ------------------------------------------------------------------------
 
 def medallion_run(
@@ -374,13 +425,17 @@ def nightly_refresh(
     delay_seconds: float = 0.0,
     as_of: _dt.date | str | None = None,
     run_log: str | None = None,
+    archive: str | None = None,
+    night: _dt.date | None = None,
 ) -> DataFrame:
     """The whole night's work: land every source table, then run the daily job on the snapshots.
 
     ``extracts`` maps each landed table name to a function that reads it from the source (see
     ``source_extracts``).  If any table fails to land, the job raises ``IngestFailed`` before
-    Bronze, so that an old snapshot is never loaded as tonight's.  Returns ``(layer,
-    table_name, row_count)`` for the landing area and every layer.
+    Bronze, so that an old snapshot is never loaded as tonight's.  With a folder ``archive``,
+    the snapshots are also kept there as those of ``night`` (default: today), for
+    ``catalog_rollback``.  Returns ``(layer, table_name, row_count)`` for the landing area and
+    every layer.
     """
     absent = [t for t in SOURCE_TABLES if t not in extracts]
     if absent:
@@ -394,10 +449,36 @@ def nightly_refresh(
         raise_on_failure=True,
         run_log=run_log,
     )
+    if archive is not None:
+        keep_night(spark, landing, archive, night or _dt.date.today(), SOURCE_TABLES)
     stored = medallion_run(spark, landing, layers, as_of=as_of, run_log=run_log)
     return landed.select(F.lit("landing").alias("layer"), "table_name", "row_count").union(stored)
 
 
+def catalog_rollback(
+    spark: SparkSession,
+    archive: str,
+    night: _dt.date,
+    landing: str,
+    layers: Layers,
+    *,
+    as_of: _dt.date | str | None = None,
+    run_log: str | None = None,
+) -> DataFrame:
+    """Undo later nights: rebuild every layer from the raw snapshots that ``night`` left.
+
+    The source is not read.  The kept snapshots become the landed ones again and the daily job
+    runs on them; all kept nights stay as they are, so any of them can be returned to.  A night
+    that was not kept raises ``NightNotKept`` and changes nothing.  If the source had other
+    columns that night, the warehouse step refuses, as after any such change:
+    ``warehouse_upgrade`` then completes the work.  Returns ``(layer, table_name, row_count)``
+    for the landing area and every layer.
+    """
+    landed = put_back(spark, archive, night, landing, SOURCE_TABLES)
+    rows = spark.createDataFrame([("landing", t, n) for t, n in landed], RUN_SCHEMA)
+    return rows.union(medallion_run(spark, landing, layers, as_of=as_of, run_log=run_log))
+
+
 # --- Reference SQL over the raw source tables -------------------------------------------
 
 def _count_sql(pairs: Sequence[tuple[str, str]], extra: str = "") -> str:

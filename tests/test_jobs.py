@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from strata.jobs import run
@@ -29,3 +30,8 @@ def test_commands_end_to_end(spark, data_dir):
     orphans = {(r.table_name, r.reason) for r in run(spark, ["referential-audit", *layered]).collect()}
     assert ("spawnables", "null_parent") in orphans
     assert len(run(spark, ["null-profile", *layered]).collect()) == 71
+    assert len(run(spark, ["warehouse-upgrade", *layered]).collect()) == 11
+    nights = ["--archive", fresh_folder(spark, "nights"), "--landing", landing, *layered]
+    assert len(run(spark, ["nightly", "--source-parquet", f"{data_dir}/sf0.001", *nights]).collect()) == 40
+    tonight = dt.date.today().isoformat()
+    assert len(run(spark, ["rollback", "--night", tonight, *nights]).collect()) == 40
