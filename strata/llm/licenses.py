@@ -1,15 +1,17 @@
-"""Licence notices in documents, by templates and a trained classifier.
+"""Licence notices in documents, by a trained classifier that templates confirm.
 
-A passage is a candidate if it holds most of the words, in order of pairs, of a template of
-a licence family.  A logistic regression over hashed word pairs and words, which tells
-the families from each other and from other text, then has to agree.  Case, punctuation and
-line breaks within a paragraph do not matter.
+A logistic regression over hashed words and word pairs scores every stretch of a text for
+each licence family and for unknown text; the unknown class is calibrated on paragraphs that
+were not learned from.  What looks like a notice is compared with templates: a family counts
+where the nearest template is its own and most of it is there.  Case, punctuation and line
+breaks within a paragraph do not matter.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +22,9 @@ from pyspark.sql import functions as F
 from strata.llm.neardup import word_edges, word_hashes
 from strata.llm.storage import read_table
 
-#: Short notices, standard headers and paragraphs of standard texts by licence family.
-TEMPLATES = {
+#: Paragraphs of standard texts and headers by licence family.
+STANDARD_TEXTS = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache License 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
@@ -35,10 +34,6 @@ TEMPLATES = {
     ),
     "BSD": (
         "Use of this source code is governed by a BSD-style license.",
-        "Licensed under the BSD License.",
-        "Released under the BSD License.",
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -51,35 +46,7 @@ TEMPLATES = {
         "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
         "PARTICULAR PURPOSE ARE DISCLAIMED.",
     ),
-    "CC-BY": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-    ),
-    "CC-BY-NC": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-    ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License.",
-        "Released under the GNU General Public License.",
-        "SPDX-License-Identifier: GPL-2.0-or-later",
-        "SPDX-License-Identifier: GPL-3.0-only",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
-        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
-        "for more details.",
-        "You should have received a copy of the GNU General Public License along with this program. If not, see "
-        "https://www.gnu.org/licenses/.",
-    ),
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -91,14 +58,89 @@ TEMPLATES = {
     ),
     "MPL": (
         "This file is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING "
+        "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.",
+    ),
+}
+#: Names of the families in short notices.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"),
+    "BSD": ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause", "3-clause BSD license"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL v2", "GPL v3", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0"),
+    "LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL v3", "LGPLv3", "LGPL-2.1", "LGPL-3.0"),
+    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL v3", "AGPLv3", "AGPL-3.0"),
+    "ISC": ("ISC License", "ISC"),
+    "MIT": ("MIT License", "MIT"),
+    "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"),
 }
+#: Headers of programs under one of the GNU licences, whose name they give.
+GNU_HEADERS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {} for more details.",
+    "You should have received a copy of the {} along with this program. If not, see https://www.gnu.org/licenses/.",
+)
+#: The parts that Creative Commons licences are put together from.
+CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for _parts in ("BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    _words = "Creative Commons " + "-".join(CREATIVE_COMMONS[part] for part in _parts.split("-"))
+    NAMES[f"CC-{_parts}"] = (f"{_words} 4.0 International License", f"{_words} License", f"CC {_parts} 4.0", f"CC {_parts}")
+#: Sentences that put a text under a licence, and others that only speak of one.
+NOTICES = (
+    "Licensed under the {}.",
+    "Licensed under {}.",
+    "Released under the {}.",
+    "This work is licensed under the {}, version 3.",
+    "This work is licensed under a {}.",
+    "available under the terms of the {}",
+    "distributed under the {}",
+    "SPDX-License-Identifier: {}",
+    "License: {}",
+    "all of it is {} licensed",
+)
+MENTIONS = (
+    "we compared the {} with other licenses",
+    "the history of the {} began long ago",
+    "what does the {} allow and forbid",
+    "lawyers often discuss the {} in court",
+    "many people have never read the {}",
+    "he wrote a book about the {} and its authors",
+)
+#: Other uses of the same words.
+OTHER_USES = (
+    "a driving licence is required for this job",
+    "the license plate of the car was missing",
+    "the restaurant is licensed to serve alcohol until midnight",
+    "all rights reserved and no license is granted",
+    "permission is hereby granted to leave the room",
+    "the software is provided by the school free of charge",
+    "the general public is invited to this free event",
+    "an apache helicopter landed near the creative commons building",
+    "students at MIT released a study under the direction of their teacher",
+)
+
+
+def _templates() -> list[tuple[str, str]]:
+    """``(family, text)`` of every template."""
+    made = [(family, text) for family, texts in STANDARD_TEXTS.items() for text in texts]
+    made += [(family, text.format(NAMES[family][0])) for family in ("GPL", "LGPL", "AGPL") for text in GNU_HEADERS]
+    for family, names in NAMES.items():
+        made += [(family, text.format(name)) for name in names for text in NOTICES]
+        made += [(family, name) for name in names if len(_plain(name).split()) > 1]
+    return made
+
+
 FEATURES = 2**16
-#: Other words that may stand between two word pairs of one notice.
+#: Words of a stretch that is scored at once.
+WIDTH = 12
+#: Other words that may stand between two templates of one notice.
 GAP = 4
 _BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -117,80 +159,144 @@ def _grams(hashes: np.ndarray) -> np.ndarray:
     return (np.concatenate([hashes, _pairs(hashes)]) % np.uint64(FEATURES)).astype(np.int64)
 
 
-def train_paragraphs(others: list[str], copies: int = 30, steps: int = 200, seed: int = 0) -> np.ndarray:
+def _examples(others: list[str], copies: int, rng: np.random.Generator) -> tuple[list[str], list[int]]:
+    """Made-up stretches of notices among words of ``others``, and of unknown text, with their classes."""
+
+    def around() -> list[str]:
+        words = others[rng.integers(len(others))].split() if others else []
+        start = rng.integers(len(words) + 1)
+        return words[start : start + rng.integers(0, WIDTH // 2)]
+
+    families = list(NAMES)
+    rows, labels = [], []
+    for family, text in _templates():
+        words = _plain(text).decode().split()
+        for copy in range(copies * (1 + 2 * len(words) // WIDTH)):
+            start = rng.integers(max(1, len(words) - WIDTH + 1)) if copy % 2 else 0
+            part = words[start : start + WIDTH] if copy % 2 else words
+            kept = [w for w in part if copy < 2 or len(words) < WIDTH or rng.random() > 0.1]
+            rows.append(" ".join(kept if len(words) < 4 or not copy else [*around(), *kept, *around()]))
+            labels.append(families.index(family))
+    spoken = [text.format(name) for names in NAMES.values() for name in names for text in MENTIONS]
+    for text in [*spoken, *OTHER_USES * copies]:
+        rows.append(" ".join([*around(), *_plain(text).decode().split(), *around()]))
+    rows += others
+    return rows, labels + [len(families)] * (len(rows) - len(labels))
+
+
+def train_paragraphs(others: list[str], copies: int = 3, steps: int = 150, seed: int = 0) -> np.ndarray:
     """Class weights, one row per family and a last one for unknown text, with a bias column.
 
-    Families learn from their templates with some words left out, put in among words of
-    ``others``; the unknown class learns from ``others`` themselves.
+    Families learn from their templates, whole and in parts, put among words of ``others``;
+    the unknown class learns from ``others`` and from sentences that only speak of licences.
+    A fifth of all these is not learned from: on it, the scale of the scores and the bias of
+    the unknown class are fitted, so that the chances hold for text not seen before.
     """
     rng = np.random.default_rng(seed)
     others = [line for line in (_plain(line).decode() for line in others) if line.split()]
-    rows, labels = [], []
-    for label, notices in enumerate(TEMPLATES.values()):
-        for notice in notices:
-            words = _plain(notice).decode().split()
-            for copy in range(copies):
-                kept = [w for w in words if not copy or rng.random() > 0.1]
-                around = others[rng.integers(len(others))].split()[: rng.integers(0, 4)] if others else []
-                rows.append(" ".join(kept + around))
-                labels.append(label)
-    rows += others
-    labels = np.array(labels + [len(TEMPLATES)] * len(others))
+    rows, labels = _examples(others, copies, rng)
     grams = [_grams(word_hashes(row.encode())) for row in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
+    held = rng.random(len(rows)) < 0.2
+    weights = _fit([g for g, h in zip(grams, held) if not h], np.array(labels)[~held], steps)
+    unseen = np.array([_scores(weights, g) for g, h in zip(grams, held) if h])
+    truth = np.array(labels)[held]
+
+    def loss(scale: float, shift: float) -> float:
+        score = scale * unseen
+        score[:, -1] += shift
+        top = score.max(1)
+        return (top + np.log(np.exp(score - top[:, None]).sum(1)) - score[np.arange(len(truth)), truth]).mean()
+
+    tried = [(loss(scale, shift), scale, shift) for scale in 2 ** np.arange(-2, 2.5, 0.5) for shift in np.arange(-3, 3.5, 0.5)]
+    _, scale, shift = min(tried)
+    weights *= scale
+    weights[-1, -1] += shift
+    return weights
+
+
+def _scores(weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return weights[:, grams].sum(1) / np.sqrt(len(grams)) + weights[:, -1]
+
+
+def _chances(weights: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How likely a stretch of words is of each class."""
+    score = _scores(weights, _grams(hashes))
+    score = np.exp(score - score.max())
+    return score / score.sum()
+
+
+def _fit(grams: list[np.ndarray], labels: np.ndarray, steps: int) -> np.ndarray:
+    """Logistic regression with one class per family and one for unknown text."""
+    classes = len(NAMES) + 1
+    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     share = 1 / np.sqrt(np.bincount(owner))[owner, None]
-    row_starts = np.searchsorted(owner, np.arange(len(rows)))
+    row_starts = np.searchsorted(owner, np.arange(len(grams)))
     # Only features that occur are learned; `order` brings the grams of each together.
     features, column = np.unique(np.concatenate(grams), return_inverse=True)
     order = np.argsort(column, kind="stable")
     feature_starts = np.searchsorted(column[order], np.arange(len(features)))
     owner_by_feature, share_by_feature = owner[order], share[order]
-    learned, bias = np.zeros((len(features), len(TEMPLATES) + 1)), np.zeros(len(TEMPLATES) + 1)
+    learned, bias = np.zeros((len(features), classes)), np.zeros(classes)
     for _ in range(steps):
         score = np.add.reduceat(learned[column] * share, row_starts) + bias
         chance = np.exp(score - score.max(1, keepdims=True))
         chance /= chance.sum(1, keepdims=True)
-        chance[np.arange(len(rows)), labels] -= 1
+        chance[np.arange(len(grams)), labels] -= 1
         slope = np.add.reduceat(chance[owner_by_feature] * share_by_feature, feature_starts)
-        learned -= 20 / len(rows) * slope
-        bias -= 20 / len(rows) * chance.sum(0)
-    weights = np.zeros((len(bias), FEATURES + 1))
+        learned -= 40 / len(grams) * slope
+        bias -= 4 / len(grams) * chance.sum(0)
+    weights = np.zeros((classes, FEATURES + 1))
     weights[:, features], weights[:, -1] = learned.T, bias
     return weights
 
 
+def _sampled_stretches(docs: DataFrame, sample: int, each: int = 3) -> list[str]:
+    """``each`` stretches of words from anywhere in about ``sample`` documents, chosen by hash."""
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2.0**31 * docs.count() < sample
+    words = docs.where(drawn).select("doc_id", F.split(F.trim("text"), r"\s+").alias("words"))
+    places = F.explode(F.array(*[F.pmod(F.xxhash64("doc_id", F.lit(k)), F.size("words")) + 1 for k in range(each)]))
+    parts = words.select("words", places.alias("at")).select(
+        F.substring(F.array_join(F.slice("words", F.col("at").cast("int"), WIDTH), " "), 1, 40 * WIDTH).alias("part")
+    )
+    return sorted(r.part for r in parts.collect())
+
+
 def find_licenses(docs: DataFrame, certainty: float = 0.5, overlap: float = 0.8, sample: int = 2000) -> DataFrame:
     """Licence notices of ``docs``: ``doc_id, paragraph, family, probability, similarity, text``.
 
-    A notice is a passage within consecutive non-blank lines that holds ``overlap`` of the
-    word pairs of a template and is at least ``certainty`` likely of that family.
-    ``paragraph`` is the number of its first line, from 0, and ``text`` its lines.  Notices of
-    one family that follow each other directly are one.  Unknown text is learned from about
-    ``sample`` documents, chosen by hash.  NULL texts have no notices; rows that share an id
-    are reported each.
+    Every stretch of words within consecutive non-blank lines is scored.  A notice is at least
+    ``certainty`` likely of its family, and it holds at least ``overlap`` of the word pairs of a
+    template of that family, nearer than those of any other.  ``paragraph`` is the number of its
+    first line, from 0, and ``text`` its lines.  Notices of one family that follow each other
+    directly are one.  Unknown text is learned from three stretches each of about ``sample``
+    documents, chosen by hash, leaving out those that match a template.  NULL and empty texts
+    have no notices, texts may have any length, and rows that share an id are reported each.
     """
     docs = docs.where("text is not null").select("doc_id", "text")
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2.0**31 * docs.count() < sample
-    plain = docs.where(drawn).select(F.substring_index(F.lower("text"), "\n", 1).alias("line"))
-    lines = sorted(r.line for r in plain.where("length(line) < 2000 and not line rlike 'licen[cs]e'").collect())
-    weights = train_paragraphs(lines)
-    names = list(TEMPLATES)
-    pairs = [[set(_pairs(word_hashes(_plain(t))).tolist()) for t in notices] for notices in TEMPLATES.values()]
+    families = list(NAMES)
+    templates = [
+        (families.index(family), frozenset(_pairs(word_hashes(_plain(text))).tolist())) for family, text in _templates()
+    ]
+    holders = defaultdict(list)
+    for number, (_, pairs) in enumerate(templates):
+        for pair in pairs:
+            holders[pair].append(number)
+    others = _sampled_stretches(docs, sample)
+    others = [o for o in others if not _matches(_pairs(word_hashes(_plain(o))).tolist(), templates, holders, overlap)]
+    weights = train_paragraphs(others)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for ids, numbers, lines in _line_blocks(batch):
-                for family, words, first, last in _passages(lines, pairs, overlap):
-                    own = set(_pairs(words).tolist())
-                    held = max(len(t & own) / len(t) for t in pairs[family])
-                    if held < overlap:
-                        continue
-                    score = weights[:, _grams(words)].sum(1) / np.sqrt(2 * len(words) - 1) + weights[:, -1]
-                    chance = 1 / np.exp(score - score[family]).sum()
-                    if score.argmax() == family and chance >= certainty:
-                        text = "\n".join(lines[first : last + 1])
-                        rows.append((ids[first], numbers[first], names[family], float(chance), held, text))
+                for hashes, line_of in _likely_notices(lines, weights, certainty):
+                    for family, held, first, last in _matches(_pairs(hashes).tolist(), templates, holders, overlap):
+                        around = hashes[max(0, first - GAP) : last + GAP]
+                        chance = min(_chances(weights, hashes[first:last])[family], 1 - _chances(weights, around)[-1])
+                        if chance >= certainty:
+                            top, end = line_of[first], line_of[last - 1]
+                            text = "\n".join(lines[top : end + 1])
+                            rows.append((ids[top], numbers[top], families[family], float(chance), held, text))
             types = [batch.column("doc_id").type, pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays(
@@ -222,32 +328,76 @@ def _line_blocks(batch: pa.RecordBatch, most: int = 1_000_000) -> Iterator[tuple
     yield ids, numbers, lines
 
 
-def _passages(
-    lines: list[str], pairs: list[list[set[int]]], overlap: float
-) -> Iterator[tuple[int, np.ndarray, int, int]]:
-    """Passages dense in word pairs of a family: its number, their word hashes, first and last line."""
+def _likely_notices(
+    lines: list[str], weights: np.ndarray, certainty: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stretches that are hardly unknown text, with a few words around: hashes and lines of their words."""
     text = _plain("\n".join(lines))
     hashes = word_hashes(text)
     if len(hashes) < 2:
         return
     data = np.frombuffer(text, np.uint8)
     line_of = np.searchsorted(np.flatnonzero(data == ord("\n")), word_edges(data)[0])
-    apart = np.diff(line_of) > 1
-    paragraph = np.cumsum(apart)
-    spots = (_pairs(hashes) % np.uint64(2**20)).astype(np.int64)
-    marks = np.zeros(2**20, np.uint8)
-    for family, notices in enumerate(pairs):
-        marks[[pair % 2**20 for pair in set().union(*notices)]] |= 1 << family
-    marked = np.where(apart, 0, marks[spots])
-    hits = np.flatnonzero(marked)
-    for family, notices in enumerate(pairs):
-        at = hits[marked[hits] >> family & 1 == 1]
-        new = (np.diff(at) > GAP) | (np.diff(paragraph[at]) > 0)
-        starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(at)]])
-        least = overlap * min(map(len, notices))
-        for k in np.flatnonzero(np.diff(starts) >= least):
-            first, last = at[starts[k]], at[starts[k + 1] - 1] + 1
-            yield family, hashes[first : last + 1], line_of[first], line_of[last]
+    paragraph = np.concatenate([[0], np.cumsum(np.diff(line_of) > 1)])
+    starts = np.arange(len(hashes))
+    opened, closed = (np.searchsorted(paragraph, paragraph, side=side) for side in ("left", "right"))
+    ends = np.minimum(starts + WIDTH, closed)
+    # Sums over any stretch are differences of running sums over words and over pairs.
+    by_feature = np.ascontiguousarray(weights[:, :-1].T)
+    zero = np.zeros((1, len(weights)))
+    words = np.concatenate([zero, np.cumsum(by_feature[(hashes % np.uint64(FEATURES)).astype(np.int64)], 0)])
+    pairs = np.concatenate([zero, np.cumsum(by_feature[(_pairs(hashes) % np.uint64(FEATURES)).astype(np.int64)], 0)])
+    score = words[ends] - words[starts] + pairs[ends - 1] - pairs[starts]
+    score = score / np.sqrt(2 * (ends - starts) - 1)[:, None] + weights[:, -1]
+    score -= score[:, -1:]
+    likely = np.flatnonzero(1 / np.exp(np.minimum(score, 50)).sum(1) <= 1 - certainty)
+    inside = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(inside, np.maximum(starts - GAP, opened)[likely], 1)
+    np.add.at(inside, np.minimum(ends + GAP, closed)[likely], -1)
+    chosen = np.flatnonzero(np.cumsum(inside[:-1]))
+    for part in np.split(chosen, np.flatnonzero((np.diff(chosen) > 1) | (np.diff(paragraph[chosen]) > 0)) + 1):
+        if len(part) > 1:
+            yield hashes[part], line_of[part]
+
+
+def _matches(
+    pairs: list[int], templates: list[tuple[int, frozenset[int]]], holders: dict[int, list[int]], overlap: float
+) -> list[tuple[int, float, int, int]]:
+    """Families whose templates are nearest to parts of a stretch: number, share held, first and end word.
+
+    A part is at most ``1 / overlap`` times as long as its template.  Where parts of two
+    families overlap, the one that holds more of its template stays.
+    """
+    places = defaultdict(list)
+    for at, pair in enumerate(pairs):
+        for number in holders.get(pair, ()):
+            places[number].append(at)
+    found = []
+    for number, hits in places.items():
+        family, wanted = templates[number]
+        if len(hits) < overlap * len(wanted):
+            continue
+        held, first = Counter(), 0
+        for last, at in enumerate(hits):
+            held[pairs[at]] += 1
+            while held[pairs[hits[first]]] > 1 or at - hits[first] + 1 > len(wanted) / overlap:
+                held[pairs[hits[first]]] -= 1
+                held += Counter()
+                first += 1
+            if len(held) >= overlap * len(wanted):
+                share = len(held) / len(wanted)
+                found.append((share * len(held), share, family, hits[first], at + 2))
+    owner, best = np.full(len(pairs) + 1, -1), np.zeros(len(pairs) + 1)
+    for _, share, family, first, end in sorted(found, reverse=True):
+        if np.isin(owner[first:end], (-1, family)).all():
+            owner[first:end] = family
+            best[first:end] = np.maximum(best[first:end], share)
+    notices = []
+    owned = np.flatnonzero(owner >= 0)
+    for part in np.split(owned, np.flatnonzero((np.diff(owned) > GAP + 1) | (np.diff(owner[owned]) != 0)) + 1):
+        if len(part):
+            notices.append((int(owner[part[0]]), float(best[part].max()), int(part[0]), int(part[-1]) + 1))
+    return notices
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

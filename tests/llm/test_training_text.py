@@ -198,6 +198,34 @@ def test_standard_license_texts_are_found_across_lines(spark):
     assert got == [(50 + i, 1, name) for i, name in enumerate(texts)] + [(60, 1, "MIT"), (60, 2, "CC-BY-NC")]
 
 
+def test_related_licenses_are_told_apart_and_other_text_stays_unknown(spark):
+    # Made up for the test: usual notices, and sentences that only use the same words.
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of\n"
+        "the GNU {} General Public License as published by the Free Software Foundation"
+    )
+    notices = {
+        gnu.format("Lesser"): "LGPL",
+        gnu.format("Affero"): "AGPL",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA",
+        "The pictures are licensed under CC BY-ND 4.0": "CC-BY-ND",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "The package is available under the terms of the MIT license": "MIT",
+        "GNU GPL v3": "GPL",
+        "You need a driving licence to rent a car under the terms of the contract": None,
+        "Lawyers often discuss the MIT License in court": None,
+        "The software was great, and permission was granted to use it without fee": None,
+        "": None,
+        "word " * 200_000 + "\n\nReleased under the BSD License.": "BSD",
+    }
+    rows = [(i, f"{WORDS[i]} some plain text here\nmore", "en", "a") for i in range(30)]
+    rows += [(50 + i, text, "en", "a") for i, text in enumerate(notices)]
+    got = [(r.doc_id, r.family) for r in licenses.find_licenses(_docs(spark, rows)).orderBy("doc_id").collect()]
+    assert got == [(50 + i, family) for i, family in enumerate(notices.values()) if family]
+    assert licenses.find_licenses(_docs(spark, rows).limit(0)).collect() == []
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "clean text", None, "a"), (2, "123 !!", None, "a"), (3, None, None, "a")]
     got = corpus_pipeline.with_known_language(spark, _docs(spark, rows), "").collect()
