@@ -1,21 +1,30 @@
 """Text quality on a graded scale, by ordinal cumulative-link regression.
 
-One set of weights over hashed trigrams scores a text, and ordered thresholds cut the
-score into grades: the chance of a grade above ``k`` is ``sigmoid(score - threshold k)``.
+One set of weights over hashed trigrams and words scores a text, and ordered thresholds cut
+the score into grades: the chance of a grade above ``k`` is ``sigmoid(score - threshold k)``.
+Trigrams count by their share of the text; a word counts once, however long the text is, so
+that a few abusive words are not lost in a long one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import read_table
-from strata.llm.textfeatures import labelled_shares, mean_weights
+from strata.llm.textfeatures import gram_shares, mean_weights, word_set
 
 FEATURES = 8192
 SCALE = 30.0
+#: What a word counts, beside trigrams whose counts add up to `SCALE`.
+WORD_SCALE = 20.0
+WORDS = 2**18
+#: A word is learned if texts of some grade hold it this many standard deviations more often than chance has it.
+TELLING = 6.0
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -44,6 +53,45 @@ def fit_grades(x: np.ndarray, grades: np.ndarray, top: int, penalty: float = 1e-
     return weights, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
 
 
+def _telling_words(texts: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
+    """Words, in ascending order, that texts of one grade hold far more often than others do."""
+    telling = np.zeros(WORDS, bool)
+    held = np.bincount(np.concatenate([np.zeros(0, np.int64), *texts]), minlength=WORDS)
+    for grade in np.unique(grades):
+        own = [text for text, g in zip(texts, grades) if g == grade]
+        share = len(own) / len(texts)
+        found = np.bincount(np.concatenate(own), minlength=WORDS)
+        telling |= found - held * share > TELLING * np.sqrt(held * share * (1 - share))
+    return np.flatnonzero(telling)
+
+
+def _examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and grades of a bounded ``sample(grade, text)`` in a fixed order, and the words learned."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            grams = [list(part) for part in zip(*gram_shares(texts, FEATURES))] or [[], []]
+            words = [word_set(text.as_py(), WORDS) for text in texts]
+            types = [pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.int64())]
+            columns = [pa.array(part, kind) for part, kind in zip([*grams, words], types)]
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), *columns], ["grade", "at", "share", "words"])
+
+    found = sample.select("grade", "text").mapInArrow(
+        features, "grade int, at array<long>, share array<double>, words array<long>"
+    )
+    table = found.toArrow()
+    columns = [[value.values.to_numpy() for value in table[name]] for name in ("at", "share", "words")]
+    rows = sorted(zip(table["grade"].to_pylist(), *columns), key=lambda r: (r[0], *(part.tobytes() for part in r[1:])))
+    grades = np.array([r[0] for r in rows], np.int64)
+    known = _telling_words([r[3] for r in rows], grades)
+    x = np.zeros((len(rows), FEATURES + len(known)))
+    for row, (_, at, share, words) in zip(x, rows):
+        row[at] = SCALE * share
+        row[FEATURES + np.searchsorted(known, np.intersect1d(words, known, assume_unique=True))] = WORD_SCALE
+    return x, grades, known
+
+
 def grade_documents(
     docs: DataFrame, ratings: DataFrame, per_grade: int = 1000, keep_from: int = 1, seed: int = 0
 ) -> DataFrame:
@@ -58,25 +106,24 @@ def grade_documents(
     rated = ratings.where("grade is not null and doc_id is not null")
     counts = dict(rated.groupBy("grade").count().collect())
     docs = docs.select("doc_id", "text")
-    examples = []
+    x = np.zeros((0, 0))
     if counts:
         size = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("grade")]
         drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**31)) / 2.0**31
         # About `per_grade` rows a grade: small enough to send to every task.
-        chosen = rated.where(drawn * size < per_grade).select("doc_id", F.col("grade").cast("string"))
-        examples = labelled_shares(docs.where("text is not null").join(F.broadcast(chosen), "doc_id"), "grade", FEATURES)
-    if not examples:
+        chosen = rated.where(drawn * size < per_grade).select("doc_id", F.col("grade").cast("int"))
+        x, grades, known = _examples(docs.where("text is not null").join(F.broadcast(chosen), "doc_id"))
+    if not len(x):
         empty = F.lit(None).cast("double")
         return docs.select("doc_id", empty.alias("expected_grade"), empty.alias("tail_probability"), F.col("text").isNotNull().alias("kept"))
-    x = np.zeros((len(examples), FEATURES))
-    for row, (_, at, shares) in zip(x, examples):
-        row[at] = SCALE * shares
-    top = max(1, keep_from, max(counts))
-    weights, cuts = fit_grades(x, np.array([int(g) for g, _, _ in examples]), top)
+    weights, cuts = fit_grades(x, grades, max(1, keep_from, max(counts)))
+    by_gram, by_word = weights[:FEATURES], np.zeros(WORDS)
+    by_word[known] = WORD_SCALE * weights[FEATURES:]
 
     @F.arrow_udf("array<double>")
     def above(texts: pa.Array) -> pa.Array:
-        score = SCALE * mean_weights(texts, weights[None])
+        words = [by_word[word_set(text.as_py() or "", WORDS)].sum() for text in texts]
+        score = SCALE * mean_weights(texts, by_gram[None]) + np.array(words)[:, None]
         return pa.array(list(_sigmoid(score - cuts)), pa.list_(pa.float64()))
 
     graded = docs.select("doc_id", "text", above("text").alias("above"))

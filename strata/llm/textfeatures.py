@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from strata.llm.neardup import word_hashes
+
+_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 #: Byte classes: letters a to z, all other ASCII bytes as one, and bytes of other scripts.
 _CLASS = np.zeros(256, np.int64)
 _CLASS[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -53,6 +57,21 @@ def mean_weights(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return total / np.maximum(grams, 1)[:, None]
 
 
+def word_set(text: str, features: int, piece: int = 1_000_000) -> np.ndarray:
+    """Hashed distinct words of a text, in lower case and without ASCII punctuation.
+
+    A long text is read in pieces that end between words.
+    """
+    data = text.lower().encode().translate(_BLANKS)
+    found, start = [np.zeros(0, np.int64)], 0
+    while start < len(data):
+        end = data.find(b" ", start + piece)
+        end = len(data) if end < 0 else end
+        found.append(np.unique((word_hashes(data[start:end]) % np.uint64(features)).astype(np.int64)))
+        start = end
+    return np.unique(np.concatenate(found))
+
+
 def gram_shares(texts: pa.Array, features: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For every text the features that occur and their shares of its trigrams."""
     for at in range(len(texts)):

@@ -282,3 +282,20 @@ def test_pipeline_packs_every_clean_document_once(spark, tmp_path):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 2048
+
+
+def test_one_telling_word_in_a_long_text_lowers_its_grade(spark):
+    # Made up for the test: every text is made of the same words, but poor ones hold one more.
+    made = random.Random(4)
+
+    def text(size, poor):
+        words = made.choices(WORDS, k=size) + ["Awful!"] * poor
+        made.shuffle(words)
+        return " ".join(words)
+
+    rows = [(i, text(60, i % 4 == 0), "en", "a") for i in range(200)]
+    rows += [(200 + i, text(3000, i % 2 == 0), "en", "a") for i in range(20)] + [(220, "", "en", "a"), (221, None, "en", "a")]
+    ratings = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(200)], "doc_id long, grade int")
+    got = {r.doc_id: r.kept for r in quality.grade_documents(_docs(spark, rows), ratings).collect()}
+    assert [got[200 + i] for i in range(20)] == [i % 2 == 1 for i in range(20)]
+    assert len(got) == 222 and not got[221]
