@@ -12,6 +12,20 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Types whose values are equal exactly if their texts are.
+_EXACT_AS_TEXT = (
+    T.StringType(),
+    T.BinaryType(),
+    T.BooleanType(),
+    T.ByteType(),
+    T.ShortType(),
+    T.IntegerType(),
+    T.LongType(),
+    T.DateType(),
+    T.TimestampNTZType(),
+)
 
 
 def qcol(name: str) -> Column:
@@ -59,3 +73,24 @@ def missing_columns(columns: Sequence[str], required: Iterable[str]) -> list[str
     """The required names absent from ``columns`` (case-insensitive), in required order."""
     present = {c.lower() for c in columns}
     return [r for r in required if r.lower() not in present]
+
+
+def row_key(df: DataFrame) -> list[Column]:
+    """Short columns ``k0``, ``k1``, ... that are equal for two rows exactly if the rows are; NULL equals NULL.
+
+    ``k0`` is the SHA-256 digest of all values that have an exact text, each led by its length
+    so that no two rows give the same bytes.  No two inputs with one digest are known.  Values
+    of other types, such as floating-point numbers, stay columns of their own.
+    """
+    texts, others = [], []
+    for field in df.schema.fields:
+        value = qcol(field.name)
+        if field.dataType in _EXACT_AS_TEXT:
+            texts.append(value.cast("string"))
+        else:
+            others.append(value)
+    led = F.transform(
+        F.array(*texts).cast("array<string>"), lambda t: F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-"))
+    )
+    digest = F.unhex(F.sha2(F.array_join(led, ""), 256))
+    return [c.alias(f"k{i}") for i, c in enumerate([digest, *others])]

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import qcol
+from strata.functions.columns import qcol, row_key
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -91,14 +91,14 @@ def multiset_difference(
 
     One row: ``a_rows``, ``b_rows``, ``only_in_a`` (rows of ``a`` unmatched in ``b``,
     counting multiplicity: a row twice in ``a`` and once in ``b`` counts 1) and
-    ``only_in_b``.  Both inputs are tagged, unioned and grouped on all compared
-    columns in one shuffle; copies collapse in the map-side partial aggregate.
+    ``only_in_b``.  Both inputs are tagged, unioned and grouped in one shuffle on a
+    SHA-256 digest of each row's values (see ``row_key``), so wide rows are read but not
+    shuffled; copies collapse in the map-side partial aggregate.
 
     ``fingerprint=True`` groups on two 64-bit hashes of each row instead of the
-    row itself, so the shuffle carries 16 bytes per distinct row however wide the
-    rows are.  Two different rows could then share a fingerprint and hide a
-    difference, with a chance of about n^2 / 2^129 for n distinct rows; the exact
-    comparison is the default.
+    digest, so the shuffle carries 16 bytes per distinct row.  These hashes are quick but
+    not collision-resistant: two different rows could share a fingerprint and hide a
+    difference, with a chance of about n^2 / 2^129 for n distinct rows.
     """
     pairs = list(columns) if columns is not None else shared_columns(a, b)
     if not pairs:
@@ -119,11 +119,11 @@ def multiset_difference(
     # is exact and cheaper to analyze than a union by name.
     ta = side(a, [ca for ca, _ in pairs], True)
     tb = side(b, [cb for _, cb in pairs], False)
-    if fingerprint:
-        names = ["c0", "c1"]
+    both = ta.union(tb)
+    keys = [F.col("c0"), F.col("c1")] if fingerprint else row_key(both.drop("_in_a"))
     grouped = (
-        ta.union(tb)
-        .groupBy(*names)
+        both.select(*keys, "_in_a")
+        .groupBy(*[f"{'c' if fingerprint else 'k'}{i}" for i in range(len(keys))])
         .agg(F.count_if(F.col("_in_a")).alias("na"), F.count_if(~F.col("_in_a")).alias("nb"))
     )
     zero = F.lit(0).cast("bigint")

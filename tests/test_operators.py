@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpers import bag_of
+from strata.functions.columns import row_key
 from strata.plans.audits import duplicate_card_ids, reconcile
 from strata.operators import (
     add_null_flags,
@@ -187,3 +188,13 @@ def test_reconcile_sees_lost_columns_lost_rows_and_extra_copies(spark):
     assert {r[0]: r.matches for r in out.collect()} == {"same": True, "column": False, "row": False, "copy": False}
     shared = reconcile({"column": whole}, right, names, all_columns=False)
     assert shared.first().matches
+
+
+def test_comparison_shuffles_digests_that_keep_rows_apart(spark):
+    rows = [("ab", "c", 1), ("a", "bc", 1), (None, "c", 1), ("-", "c", 1), ("", "c", None), (None, None, None)]
+    a, b = (spark.createDataFrame(r, "x string, y string, n int") for r in (rows[:3], rows[3:]))
+    got = multiset_difference(a, b).collect()[0]
+    assert (got.only_in_a, got.only_in_b) == (3, 3)
+    assert a.union(b).select(*row_key(a.union(b))).distinct().count() == len(rows)
+    plan = multiset_difference(a, b)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k0" in plan
