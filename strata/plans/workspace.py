@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources.catalog import Layers
+from strata.sources.files import DENSE
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,5 +49,5 @@ def stored_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     Repeated steps build on stored rows, so that none of them is computed again.
     """
     path, seen = fresh_folder(df.sparkSession, name), Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.options(**DENSE["parquet"]).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), int(seen.get["rows"])

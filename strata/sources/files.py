@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Every night's rows are stored in each layer and kept, so files take the denser of the
+# compressions that all readers of these formats know.
+DENSE = {"parquet": {"compression": "zstd"}, "orc": {"compression": "zstd"}}
+
 
 def _at(spark: SparkSession, path: str):
     found = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -212,3 +212,10 @@ def test_duplicate_keys_with_many_versions(spark):
     rows = [(1, f"v{i % 50}") for i in range(300)] + [(i, "x") for i in range(2, 200)] + [(None, "n")] * 3
     got = audits.duplicate_card_ids(spark.createDataFrame(rows + [(5, "x")], "CardId long, CardName string"))
     assert sorted(map(tuple, got.collect())) == [(1, 300, 50), (5, 2, 1)]
+
+
+def test_changed_records_are_found_once(spark):
+    older, now = (spark.createDataFrame([(1, "a"), (2, text)], "id long, text string") for text in ("b", "c"))
+    got = changes.table_changes(older, now)
+    assert [tuple(r) for r in got.collect()] == [(2, "changed", ["text"])]
+    assert any("changed-records" in file for file in got.inputFiles())
