@@ -181,15 +181,16 @@ def _semi_or_anti(
     keys = right.select(qcol(rk).alias(lk)).where(qcol(lk).isNotNull()).distinct()
     if hot_key_rows is None and _broadcastable(keys):
         return left.join(keys, on=lk, how=how).select(*[qcol(c) for c in left.columns])
+    # The keys are narrow and distinct, so hashing them spares a sort of the wide rows.
     # NULL keys never match, but they still hash to one task: treat them as heavy too.
     heavy = heavy_keys(left, lk, hot_key_rows, include_null=True)
     if not heavy:
-        return left.join(keys, on=lk, how=how).select(*[qcol(c) for c in left.columns])
+        return left.join(keys.hint("shuffle_hash"), on=lk, how=how).select(*[qcol(c) for c in left.columns])
     plan = _plan(heavy, {})
     hot = _hot_table(spark, left.schema[lk].dataType, plan)
     ls = _salted(left, lk, hot, True, True)
     ks = _salted(keys, lk, hot, False, False)
-    return ls.join(ks, on=[lk, _SALT], how=how).select(*[qcol(c) for c in left.columns])
+    return ls.join(ks.hint("shuffle_hash"), on=[lk, _SALT], how=how).select(*[qcol(c) for c in left.columns])
 
 
 def semi_join(

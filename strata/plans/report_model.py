@@ -7,6 +7,8 @@ from card to child is one to many.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from strata.plans.gold import SILVER_SPAWNABLES_COLUMNS, silver_table
 from strata.sources.catalog import Layers, overwrite_table, read_table
 
 REPORT_MODEL = "report_model"
+# Wide rows that one task holds in memory to find repeats.
+ROWS_PER_TASK = 200_000
 
 
 def current_cards(cards: DataFrame) -> DataFrame:
@@ -36,6 +40,12 @@ def current_cards(cards: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(df: DataFrame, rows: int) -> DataFrame:
+    """The distinct rows of ``df``, which has at most ``rows``, in as many tasks as keep each one's share small."""
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, math.ceil(rows / ROWS_PER_TASK)), *map(qcol, df.columns)).distinct()
+
+
 def report_model_build(
     spark: SparkSession, cards: DataFrame, spawnables: DataFrame, layers: Layers
 ) -> DataFrame:
@@ -49,7 +59,9 @@ def report_model_build(
     names = {t: layers.table(REPORT_MODEL, t) for t in ("cards", "spawnables")}
     overwrite_table(current_cards(cards), names["cards"], fmt=layers.fmt)
     stored = read_table(spark, names["cards"])
-    children = semi_join(silver_table("spawnables", spawnables).distinct(), stored, CARD_KEY)
+    children = distinct_rows(
+        semi_join(silver_table("spawnables", spawnables), stored, CARD_KEY), spawnables.count()
+    )
     overwrite_table(children, names["spawnables"], fmt=layers.fmt)
     counts = (
         read_table(spark, names["spawnables"])

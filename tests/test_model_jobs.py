@@ -214,6 +214,14 @@ def test_duplicate_keys_with_many_versions(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 300, 50), (5, 2, 1)]
 
 
+def test_more_rows_get_more_tasks_to_find_repeats(spark, monkeypatch):
+    monkeypatch.setattr(report_model, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id % 150 AS a", "if(id % 2 = 0, NULL, 'x') AS b")
+    got = report_model.distinct_rows(rows, 200)
+    assert got.count() == 150
+    assert got.rdd.getNumPartitions() == 20
+
+
 def test_changed_records_are_found_once(spark):
     older, now = (spark.createDataFrame([(1, "a"), (2, text)], "id long, text string") for text in ("b", "c"))
     got = changes.table_changes(older, now)
