@@ -7,8 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import bag_of
-from strata.plans.workspace import fresh_layers
+from strata.plans.workspace import fresh_folder, fresh_layers
 from strata.sources import catalog
+from strata.sources.landing import snapshot_path, write_snapshot
 from strata.sources import (
     ColumnMismatchError,
     Layers,
@@ -171,3 +172,13 @@ def test_old_rows_survive_a_failure_at_each_step(spark, layer, monkeypatch, step
     with pytest.raises(OSError):
         overwrite_table(new, name)
     assert bag_of(read_table(spark, name)) == bag_of(old)
+
+
+def test_stored_files_are_densely_compressed(spark):
+    lay = fresh_layers(spark)
+    lay.ensure(spark, "silver")
+    overwrite_table(spark.range(5).toDF("id"), lay.table("silver", "t"))
+    path = snapshot_path(fresh_folder(spark, "landing"), "t")
+    write_snapshot(spark.range(5).toDF("id"), path)
+    for stored in (read_table(spark, lay.table("silver", "t")), spark.read.parquet(path)):
+        assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
