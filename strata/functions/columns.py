@@ -89,8 +89,22 @@ def row_key(df: DataFrame) -> list[Column]:
             texts.append(value.cast("string"))
         else:
             others.append(value)
-    led = F.transform(
-        F.array(*texts).cast("array<string>"), lambda t: F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-"))
-    )
-    digest = F.unhex(F.sha2(F.array_join(led, ""), 256))
+    led = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    digest = F.unhex(F.sha2(F.concat(F.lit(""), *led), 256))
     return [c.alias(f"k{i}") for i, c in enumerate([digest, *others])]
+
+
+def has_map(dtype: T.DataType) -> bool:
+    """Whether values of a type hold maps, which have no hash."""
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return has_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(has_map(f.dataType) for f in dtype.fields)
+    return False
+
+
+def exact_as_text(dtype: T.DataType) -> bool:
+    """Whether two values of a type are equal exactly if their texts, or their bits, are."""
+    return dtype in _EXACT_AS_TEXT

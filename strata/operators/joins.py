@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.columns import qcol, resolve_column, resolve_present
+from strata.functions.columns import exact_as_text, has_map, qcol, resolve_column, resolve_present
 
 _SALT = "_salt"
 _HK, _SPLIT_LEFT, _BUCKETS = "_hot_key", "_hot_split_left", "_hot_buckets"
@@ -74,16 +74,6 @@ def _hot_table(
     return spark.createDataFrame(plan, schema)
 
 
-def _has_map(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.MapType):
-        return True
-    if isinstance(dtype, T.ArrayType):
-        return _has_map(dtype.elementType)
-    if isinstance(dtype, T.StructType):
-        return any(_has_map(f.dataType) for f in dtype.fields)
-    return False
-
-
 def _broadcastable(df: DataFrame) -> bool:
     """Whether Catalyst's size estimate lets it send ``df`` to all tasks."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -102,7 +92,7 @@ def _salted(
     buckets = F.col(_BUCKETS)
     split = F.col(_SPLIT_LEFT) if split_when else ~F.col(_SPLIT_LEFT)
     if splits:
-        hashable = resolve_present(df, spread_by) or [f.name for f in df.schema.fields if not _has_map(f.dataType)]
+        hashable = resolve_present(df, spread_by) or [f.name for f in df.schema.fields if not has_map(f.dataType)]
         spread = F.xxhash64(F.spark_partition_id(), *map(qcol, hashable))
     else:
         spread = F.lit(0)
@@ -137,6 +127,7 @@ def inner_join(
     *,
     hot_key_rows: int | None = None,
     spread_by: Sequence[str] = (),
+    few_match: bool = False,
 ) -> DataFrame:
     """Inner equi-join on one key column present on both sides.
 
@@ -147,6 +138,8 @@ def inner_join(
 
     ``spread_by`` names columns that tell rows of one key apart, such as a row id; rows of a
     heavy key are then split by these alone, and no other column has to be read for it.
+    ``few_match`` tells that most ``left`` rows have no match, so that these are found by their
+    keys and left out before rows are shuffled (see ``likely_matches``).
     """
     spark = left.sparkSession
     lk, rk = resolve_column(left, key), resolve_column(right, key)
@@ -164,6 +157,9 @@ def inner_join(
         return left.join(right, on=lk, how="inner").select(*out_cols)
     left_heavy = heavy_keys(left, lk, hot_key_rows, include_null=False)
     right_heavy = heavy_keys(right, lk, hot_key_rows, include_null=False)
+    key_type = left.schema[lk].dataType
+    if few_match and key_type == right.schema[lk].dataType and exact_as_text(key_type):
+        left = likely_matches(left, right, lk, lk)
     if not left_heavy and not right_heavy:
         return left.join(right, on=lk, how="inner").select(*out_cols)
     plan = _plan(left_heavy, right_heavy)

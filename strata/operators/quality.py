@@ -1,8 +1,8 @@
 """Data-quality operators: NULL profiles, row counts, multiset comparisons.
 
-All of them are single-pass aggregations with partial (map-side) aggregation, so
-a value or a group of repeated rows that holds a large share of a table is
-collapsed before any shuffle.
+All of them are aggregations with partial (map-side) aggregation, so a value or a
+group of repeated rows that holds a large share of a table is collapsed before any
+shuffle.  Only a comparison reads a table twice, and only if the two sides differ.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import qcol, row_key
+from strata.functions.columns import has_map, qcol, row_key
+
+#: How many groups of rows a comparison sums up before it looks at single rows.
+COMPARED_GROUPS = 4096
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -91,9 +94,10 @@ def multiset_difference(
 
     One row: ``a_rows``, ``b_rows``, ``only_in_a`` (rows of ``a`` unmatched in ``b``,
     counting multiplicity: a row twice in ``a`` and once in ``b`` counts 1) and
-    ``only_in_b``.  Both inputs are tagged, unioned and grouped in one shuffle on a
-    SHA-256 digest of each row's values (see ``row_key``), so wide rows are read but not
-    shuffled; copies collapse in the map-side partial aggregate.
+    ``only_in_b``.  Each row is represented by a SHA-256 digest of its values (see
+    ``row_key``).  The digests fall into ``COMPARED_GROUPS`` groups, and each task sends only
+    a group's row counts and sums over its digests.  Groups whose counts and sums agree on
+    both sides hold the same rows; only the digests of the others are shuffled and matched.
 
     ``fingerprint=True`` groups on two 64-bit hashes of each row instead of the
     digest, so the shuffle carries 16 bytes per distinct row.  These hashes are quick but
@@ -121,20 +125,48 @@ def multiset_difference(
     tb = side(b, [cb for _, cb in pairs], False)
     both = ta.union(tb)
     keys = [F.col("c0"), F.col("c1")] if fingerprint else row_key(both.drop("_in_a"))
-    grouped = (
-        both.select(*keys, "_in_a")
-        .groupBy(*[f"{'c' if fingerprint else 'k'}{i}" for i in range(len(keys))])
-        .agg(F.count_if(F.col("_in_a")).alias("na"), F.count_if(~F.col("_in_a")).alias("nb"))
+    names = [f"{'c' if fingerprint else 'k'}{i}" for i in range(len(keys))]
+    rows = both.select(*keys, "_in_a")
+    if fingerprint or any(has_map(rows.schema[n].dataType) for n in names):
+        return _summed(_matched(rows, names))
+
+    # The digest is never NULL; every other value is led by its NULL flag, as hashes skip NULLs.
+    parts = [F.col(names[0]), *[x for n in names[1:] for x in (F.col(n).isNull(), F.col(n))]]
+    marked = rows.select("*", *[F.xxhash64(F.lit(i), *parts).alias(f"_mark{i}") for i in (1, 2)])
+    group = F.pmod("_mark1", F.lit(COMPARED_GROUPS)).alias("_group")
+    # Halves of the marks are summed, so that no number of rows makes a sum too large.
+    halves = [h for m in map(F.col, ("_mark1", "_mark2")) for h in (F.shiftright(m, 32), m.bitwiseAND(0xFFFFFFFF))]
+    sums = marked.groupBy(group, "_in_a").agg(F.count(F.lit(1)), *map(F.sum, halves)).collect()
+    left, right = ({r[0]: tuple(r[2:]) for r in sums if r["_in_a"] == in_a} for in_a in (True, False))
+    differ = [g for g in left.keys() | right.keys() if left.get(g) != right.get(g)]
+    agreed = sum(counts[0] for g, counts in left.items() if right.get(g) == counts)
+    settled = a.sparkSession.range(1).select(
+        *[F.lit(n).cast("bigint").alias(c) for c, n in zip(_COUNTS, (agreed, agreed, 0, 0))]
     )
-    zero = F.lit(0).cast("bigint")
-    return grouped.agg(
-        F.coalesce(F.sum("na"), zero).alias("a_rows"),
-        F.coalesce(F.sum("nb"), zero).alias("b_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))), zero).alias("only_in_a"),
-        F.coalesce(F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))), zero).alias("only_in_b"),
+    if not differ:
+        return settled
+    return _summed(settled.union(_matched(marked.where(group.isin(differ)), names)))
+
+
+_COUNTS = ("a_rows", "b_rows", "only_in_a", "only_in_b")
+
+
+def _matched(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per distinct row, how often it occurs on each side and how many of these have no match."""
+    counted = rows.groupBy(*keys).agg(F.count_if("_in_a").alias("a_rows"), F.count_if(~F.col("_in_a")).alias("b_rows"))
+    more = F.col("a_rows") - F.col("b_rows")
+    return counted.select(
+        "a_rows",
+        "b_rows",
+        F.greatest(more, F.lit(0)).alias("only_in_a"),
+        F.greatest(-more, F.lit(0)).alias("only_in_b"),
     )
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts.columns])
+
+
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     if not parts:
         raise ValueError("no tables given")

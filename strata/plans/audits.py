@@ -34,6 +34,7 @@ from strata.plans.card_catalog import (
     VETERAN,
     VETERAN_COLUMNS,
 )
+from strata.sources.parallel import run_concurrently
 
 
 def _orphans(
@@ -292,9 +293,9 @@ def reconcile(
     exactness for a narrower shuffle (see ``multiset_difference``).
     """
     left_rows, right_rows, only_left, only_right, match = names
-    parts = []
-    for table, a in left.items():
-        b = right[table]
+
+    def compared(table: str) -> DataFrame:
+        a, b = left[table], right[table]
         same_columns = {c.lower() for c in a.columns} == {c.lower() for c in b.columns}
         if same_columns or not all_columns:
             diff = multiset_difference(a, b, fingerprint=fingerprint)
@@ -303,16 +304,17 @@ def reconcile(
                 "a_rows",
                 b.select(F.count(F.lit(1))).scalar().alias("b_rows"),
             ).selectExpr("*", "a_rows as only_in_a", "b_rows as only_in_b")
-        parts.append(
-            diff.select(
-                F.lit(table).alias("table_name"),
-                F.col("a_rows").alias(left_rows),
-                F.col("b_rows").alias(right_rows),
-                F.col("only_in_a").alias(only_left),
-                F.col("only_in_b").alias(only_right),
-                ((F.col("only_in_a") == 0) & (F.col("only_in_b") == 0)).alias(match),
-            )
+        return diff.select(
+            F.lit(table).alias("table_name"),
+            F.col("a_rows").alias(left_rows),
+            F.col("b_rows").alias(right_rows),
+            F.col("only_in_a").alias(only_left),
+            F.col("only_in_b").alias(only_right),
+            ((F.col("only_in_a") == 0) & (F.col("only_in_b") == 0)).alias(match),
         )
+
+    spark = next(iter(left.values())).sparkSession
+    parts = [part for _, part in run_concurrently(spark, [(t, lambda t=t: compared(t)) for t in left])]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

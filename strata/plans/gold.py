@@ -102,7 +102,9 @@ def exile_data(
 ) -> DataFrame:
     """Every card paired with each of its exile entries: card columns, ExileCardId, AlsoUsedBy."""
     entries = exile.select(*[qcol(c) for c in resolve_columns(exile, (CARD_KEY, "ExileCardId", "AlsoUsedBy"))])
-    return inner_join(cards, entries, CARD_KEY, hot_key_rows=hot_key_rows, spread_by=("ExileCardId",))
+    return inner_join(
+        cards, entries, CARD_KEY, hot_key_rows=hot_key_rows, spread_by=("ExileCardId",), few_match=True
+    )
 
 
 def related_spawns(

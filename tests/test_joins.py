@@ -139,3 +139,14 @@ def test_every_hot_key_is_split(spark):
     want = Counter((k, v, str(k)) for k, v in rows)
     assert bag_of(inner_join(df, other, "k")) == want
     assert bag_of(semi_join(df, other, "k")) == Counter(rows)
+
+
+@pytest.mark.parametrize("hot_key_rows", [10, 1_000_000])
+def test_inner_join_leaves_out_rows_without_a_match_before_the_shuffle(spark, hot_key_rows):
+    left_rows, right_rows = _skewed()
+    left, right = _frames(spark, left_rows, right_rows)
+    out = inner_join(left, right, "CardId", hot_key_rows=hot_key_rows, few_match=True)
+    assert bag_of(out) == _brute_inner(left_rows, right_rows)
+    assert "getbit" in out._jdf.queryExecution().optimizedPlan().toString().lower()
+    other_type = right.selectExpr("SpawnId", "int(cardid) as cardid")
+    assert bag_of(inner_join(left, other_type, "CardId", hot_key_rows=hot_key_rows, few_match=True)) == bag_of(out)

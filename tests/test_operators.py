@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from helpers import bag_of
 from strata.functions.columns import row_key
 from strata.plans.audits import duplicate_card_ids, reconcile
+from strata.plans.workspace import stored_rows
 from strata.operators import (
     add_null_flags,
     append_build_date,
@@ -198,3 +199,13 @@ def test_comparison_shuffles_digests_that_keep_rows_apart(spark):
     assert a.union(b).select(*row_key(a.union(b))).distinct().count() == len(rows)
     plan = multiset_difference(a, b)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(k0" in plan
+
+
+def test_comparison_shuffles_no_rows_of_equal_tables(spark):
+    rows = spark.range(20_000).selectExpr("id % 15000 as k", "if(id % 7 = 0, null, string(id % 15000)) as v")
+    a, b = (stored_rows(df, "compared")[0] for df in (rows, rows.repartition(5)))
+    same = multiset_difference(a, b)
+    assert list(map(tuple, same.collect())) == [(20_000, 20_000, 0, 0)]
+    assert "hashpartitioning(k0" not in same._jdf.queryExecution().executedPlan().toString()
+    changed = b.where("k != 11").union(b.where("k = 3000"))
+    assert tuple(multiset_difference(a, changed).first()) == (20_000, 20_000, 2, 2)
