@@ -97,7 +97,9 @@ def multiset_difference(
     ``only_in_b``.  Each row is represented by a SHA-256 digest of its values (see
     ``row_key``).  The digests fall into ``COMPARED_GROUPS`` groups, and each task sends only
     a group's row counts and sums over its digests.  Groups whose counts and sums agree on
-    both sides hold the same rows; only the digests of the others are shuffled and matched.
+    both sides are taken to hold the same rows (different rows agree by a chance of about
+    1 in 2^116); only the digests of the others are shuffled and matched.  The sums are
+    gathered when this function is called.
 
     ``fingerprint=True`` groups on two 64-bit hashes of each row instead of the
     digest, so the shuffle carries 16 bytes per distinct row.  These hashes are quick but
