@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import exact_as_text, has_map, qcol, resolve_column, resolve_present
+from strata.functions.sizes import expected_bytes
 
 _SALT = "_salt"
 _HK, _SPLIT_LEFT, _BUCKETS = "_hot_key", "_hot_split_left", "_hot_buckets"
@@ -77,8 +78,7 @@ def _hot_table(
 def _broadcastable(df: DataFrame) -> bool:
     """Whether Catalyst's size estimate lets it send ``df`` to all tasks."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return limit >= 0 and int(str(size)) <= limit
+    return limit >= 0 and expected_bytes(df) <= limit
 
 
 def _salted(
@@ -128,6 +128,7 @@ def inner_join(
     hot_key_rows: int | None = None,
     spread_by: Sequence[str] = (),
     few_match: bool = False,
+    stored_by_key: bool = False,
 ) -> DataFrame:
     """Inner equi-join on one key column present on both sides.
 
@@ -140,6 +141,8 @@ def inner_join(
     heavy key are then split by these alone, and no other column has to be read for it.
     ``few_match`` tells that most ``left`` rows have no match, so that these are found by their
     keys and left out before rows are shuffled (see ``likely_matches``).
+    ``stored_by_key`` tells that a side may be a table stored in buckets of the key.  Of that side
+    only the rows of heavy keys are shuffled then; each side is read once more if there are any.
     """
     spark = left.sparkSession
     lk, rk = resolve_column(left, key), resolve_column(right, key)
@@ -163,10 +166,17 @@ def inner_join(
     if not left_heavy and not right_heavy:
         return left.join(right, on=lk, how="inner").select(*out_cols)
     plan = _plan(left_heavy, right_heavy)
-    hot = _hot_table(spark, left.schema[lk].dataType, plan)
+    others = None
+    if stored_by_key and isinstance(key_type, T.IntegralType) and key_type == right.schema[lk].dataType:
+        # A salt would part all rows anew, so the other keys are joined without one.
+        is_heavy = qcol(lk).isin([k for k, _, _ in plan])
+        others = left.where(~is_heavy).join(right.where(~is_heavy), on=lk, how="inner").select(*out_cols)
+        left, right = left.where(is_heavy), right.where(is_heavy)
+    hot = _hot_table(spark, key_type, plan)
     ls = _salted(left, lk, hot, True, any(split_left for _, split_left, _ in plan), spread_by)
     rs = _salted(right, lk, hot, False, not all(split_left for _, split_left, _ in plan), spread_by)
-    return ls.join(rs, on=[lk, _SALT], how="inner").select(*out_cols)
+    joined = ls.join(rs, on=[lk, _SALT], how="inner").select(*out_cols)
+    return joined if others is None else others.union(joined)
 
 
 def _semi_or_anti(

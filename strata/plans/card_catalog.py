@@ -106,6 +106,9 @@ SPAWN_REPORT_COLUMNS = (
     "SpawnHitPoint",
 )
 
+# Silver tables stored by the key that both Gold and the warehouse join them on.
+SILVER_BUCKETED_BY = {"spawnables": CARD_KEY}
+
 # Gold outputs: five derived tables, then a copy of each Silver table.
 GOLD_DERIVED = (
     "spawn_chain",

@@ -72,7 +72,12 @@ def spawn_chain(
     all children, so the join splits heavy keys (see ``inner_join``).
     """
     return inner_join(
-        flag_filter(cards, SPAWNABLE), spawnables, CARD_KEY, hot_key_rows=hot_key_rows, spread_by=("SpawnId",)
+        flag_filter(cards, SPAWNABLE),
+        spawnables,
+        CARD_KEY,
+        hot_key_rows=hot_key_rows,
+        spread_by=("SpawnId",),
+        stored_by_key=True,
     )
 
 

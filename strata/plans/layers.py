@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from strata.plans import gold as _gold
 from strata.plans.audits import landing_schema_rows
-from strata.plans.card_catalog import GOLD_TABLES, SOURCE_TABLES
+from strata.plans.card_catalog import GOLD_TABLES, SILVER_BUCKETED_BY, SOURCE_TABLES
 from strata.plans.gold import gold_builders, silver_table
 from strata.sources.catalog import (
     Layers,
@@ -135,13 +135,13 @@ def silver_build_rows(
     check_silver_inputs(inputs)
     layers.ensure(spark, "silver")
     shaped = {t: silver_table(t, df) for t, df in inputs.items()}
-    written = run_writes(
-        spark,
-        [
-            (t, lambda t=t: overwrite_table(shaped[t], layers.table("silver", t), fmt=layers.fmt))
-            for t in shaped
-        ],
-    )
+
+    def write(t: str) -> int:
+        return overwrite_table(
+            shaped[t], layers.table("silver", t), fmt=layers.fmt, bucket_by=SILVER_BUCKETED_BY.get(t.lower())
+        )
+
+    written = run_writes(spark, [(t, lambda t=t: write(t)) for t in shaped])
     return [(t, n, len(shaped[t].columns)) for t, n in written]
 
 
@@ -154,7 +154,8 @@ def silver_build(
     """Build the six Silver tables from Bronze by each table's keep- or drop-list.
 
     ``bronze`` defaults to the stored Bronze tables.  Rows are not changed or
-    deduplicated and types are not cast.  Returns ``(table_name, row_count, column_count)``.
+    deduplicated and types are not cast.  Spawnables are stored in buckets of their parent
+    key, so that neither spawn_chain has to shuffle them.  Returns ``(table_name, row_count, column_count)``.
     """
     return spark.createDataFrame(silver_build_rows(spark, layers, bronze, tables), SHAPE_SCHEMA)
 

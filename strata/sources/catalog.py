@@ -13,6 +13,7 @@ storage's own retention rules.  With a transactional format (``delta``,
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,11 +22,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import qcol
+from strata.functions.columns import qcol, resolve_present
+from strata.functions.sizes import expected_bytes
 from strata.sources.files import DENSE, remove_new
 
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg"})
 
+# A bucket is filled by every writing task, so more or smaller ones would mean very small files.
+BUCKET_BYTES, MOST_BUCKETS, LARGEST_BUCKET_BYTES = 8 << 20, 128, 64 << 20
+
 
 class TableExistsError(RuntimeError):
     """A create-once target already exists."""
@@ -163,6 +168,30 @@ def _write(df: DataFrame, folder: str, fmt: str) -> int:
     return int(obs.get["rows"])
 
 
+def _bucket_count(df: DataFrame) -> int:
+    """Into how many buckets to store ``df``; 0 if it is too small or too large for any.
+
+    Powers of two, so that a table that grows a little keeps its layout.
+    """
+    size = expected_bytes(df)
+    if not BUCKET_BYTES < size <= MOST_BUCKETS * LARGEST_BUCKET_BYTES:
+        return 0
+    return min(MOST_BUCKETS, 2 ** math.ceil(math.log2(size / BUCKET_BYTES)))
+
+
+def _write_buckets(df: DataFrame, name: str, folder: str, fmt: str, key: str, buckets: int) -> int:
+    """Write ``df`` into the new ``folder`` as table ``name``, in buckets of ``key``; return the rows written."""
+    obs = Observation()
+    try:
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt)
+        writer = writer.options(**DENSE.get(fmt.lower(), {}), path=folder)
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    except BaseException:
+        remove_new(df.sparkSession, folder)
+        raise
+    return int(obs.get["rows"])
+
+
 def _register(df: DataFrame, name: str, folder: str, fmt: str) -> None:
     """Create table ``name`` over the files that ``df`` was written to."""
     reader = df.sparkSession.read.format(fmt).schema(df.schema)
@@ -184,6 +213,12 @@ def _plain(details: dict[str, str]) -> bool:
     return "Partitioned" not in details and details.get("Num Buckets", "-1") in ("-1", "0")
 
 
+def _in_buckets(details: dict[str, str], key: str, buckets: int) -> bool:
+    """Whether a table is the files of one folder in so many buckets of ``key``."""
+    found = details.get("Num Buckets"), details.get("Bucket Columns")
+    return "Partitioned" not in details and found == (str(buckets), f"[{_join([key])}]")
+
+
 def _point_to(spark: SparkSession, target: str, folder: str) -> None:
     spark.sql(f"ALTER TABLE {target} SET LOCATION {_text(folder)}")
     spark.catalog.refreshTable(target)
@@ -204,13 +239,17 @@ def _take_place(spark: SparkSession, stage: str, target: str) -> None:
         raise
 
 
-def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
+def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet", bucket_by: str | None = None) -> int:
     """Create ``name`` or replace all of its rows; the table takes ``df``'s schema.
 
     Returns the number of rows written (gathered during the write, no rescan).
     If anything fails, the earlier contents are left intact.  A table whose columns,
     format or layout change is replaced by a new one, and the earlier table stays in
     the catalog as ``<name>__replaced_<id>``.
+
+    ``bucket_by`` names a column that the table is joined on later.  Rows are then stored in
+    buckets of it, if ``df`` has it, and such joins need not shuffle them.  Small tables, very
+    large ones (more than 8 GB) and those of transactional formats are stored without buckets.
     """
     spark = df.sparkSession
     target = _resolve(spark, name)
@@ -225,6 +264,10 @@ def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
         )
         return int(obs.get["rows"])
     folder = _new_folder(spark, target)
+    key = resolve_present(df, [bucket_by] if bucket_by else [])
+    buckets = _bucket_count(df) if key else 0
+    if buckets:
+        return _overwrite_in_buckets(df, target, folder, fmt, key[0], buckets)
     rows = _write(df, folder, fmt)
     if not spark.catalog.tableExists(target):
         _register(df, target, folder, fmt)
@@ -240,6 +283,25 @@ def overwrite_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
     return rows
 
 
+def _overwrite_in_buckets(df: DataFrame, target: str, folder: str, fmt: str, key: str, buckets: int) -> int:
+    spark, stage = df.sparkSession, _beside(target, "staging")
+    rows = _write_buckets(df, stage, folder, fmt, key, buckets)
+    try:
+        if not spark.catalog.tableExists(target):
+            _rename(spark, stage, target)
+            return rows
+        details = _details(spark, target)
+        same_format = details.get("Provider", "").lower() == fmt.lower()
+        if same_format and _in_buckets(details, key, buckets) and spark.table(target).dtypes == df.dtypes:
+            _point_to(spark, target, folder)
+        else:
+            _take_place(spark, stage, target)
+    finally:
+        # The files belong to the folder, not to the staging table, and stay.
+        spark.sql(f"DROP TABLE IF EXISTS {stage}")
+    return rows
+
+
 def create_table(df: DataFrame, name: str, *, fmt: str = "parquet") -> int:
     """Create ``name`` from ``df``; refuse (``TableExistsError``) if it already exists.
 

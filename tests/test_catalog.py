@@ -182,3 +182,35 @@ def test_stored_files_are_densely_compressed(spark):
     write_snapshot(spark.range(5).toDF("id"), path)
     for stored in (read_table(spark, lay.table("silver", "t")), spark.read.parquet(path)):
         assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+
+
+def test_rows_stored_in_buckets_are_replaced_in_place(spark, layer, monkeypatch):
+    monkeypatch.setattr(catalog, "_bucket_count", lambda df: 2)
+    name = layer.table("silver", "bucketed")
+    for rows in ([(1, "a"), (1, "a"), (None, "b"), (2, None)], [(3, "c"), (4, "c"), (4, "d"), (None, "d")]):
+        df = spark.createDataFrame(rows, "CardId bigint, b string")
+        assert overwrite_table(df, name, bucket_by="cardid") == 4
+        assert bag_of(read_table(spark, name)) == bag_of(df)
+        described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        assert described["Bucket Columns"] == "[`CardId`]"
+    assert [t.name for t in spark.catalog.listTables(layer.database("silver"))] == ["bucketed"]
+    overwrite_table(df.select("b"), name, bucket_by="CardId")  # without the column, without buckets
+    assert bag_of(read_table(spark, name)) == bag_of(df.select("b"))
+
+
+@pytest.mark.parametrize("step", ["_write_buckets", "_point_to", "_rename"])
+def test_old_rows_in_buckets_survive_a_failure(spark, layer, monkeypatch, step):
+    monkeypatch.setattr(catalog, "_bucket_count", lambda df: 2)
+    name = layer.table("silver", "survives_in_buckets")
+    old = spark.createDataFrame([(1, "1"), (2, "2")], "a int, b string")
+    overwrite_table(old, name, bucket_by="a")
+    new = spark.createDataFrame([(3, 2.5), (4, 3.5)], "a int, z double") if step == "_rename" else old
+
+    def failing(*args):
+        raise OSError("made-up fault")
+
+    monkeypatch.setattr(catalog, step, failing)
+    with pytest.raises(OSError):
+        overwrite_table(new, name, bucket_by="a")
+    assert bag_of(read_table(spark, name)) == bag_of(old)
+    assert [t.name for t in spark.catalog.listTables(layer.database("silver"))] == ["survives_in_buckets"]

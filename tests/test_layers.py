@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from helpers import bag_of
 from strata.operators import multiset_difference
-from strata.plans import layers
+from strata.plans import gold, layers
 from strata.plans.card_catalog import GOLD_TABLES, SOURCE_TABLES
 from strata.plans.queries import silver_inputs, source_tables
 from strata.plans.workspace import fresh_folder, fresh_layers
-from strata.sources import TableExistsError, read_table, snapshot_path, write_snapshot
+from strata.sources import TableExistsError, catalog, read_table, snapshot_path, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -161,3 +161,22 @@ def test_run_log_records_a_failed_step(spark):
         layers.medallion_run(spark, fresh_folder(spark, "landing"), lay, run_log=log)
     rows = [(r.layer, r.table_name, r.succeeded) for r in read_table(spark, log).collect()]
     assert rows == [("bronze", "cards", False)]
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 1_000_000])
+def test_spawn_chains_do_not_shuffle_stored_children(spark, landing, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(catalog, "BUCKET_BYTES", 4096)
+    lay, given = fresh_layers(spark), silver_inputs(spark, landing)
+    layers.silver_build_rows(spark, lay, bronze=source_tables(spark, landing))
+    cards, children = (read_table(spark, lay.table("silver", t)) for t in ("cards", "spawnables"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chain = gold.spawn_chain(cards, children, hot_key_rows=hot_key_rows)
+        plan = chain._jdf.queryExecution().executedPlan().toString()
+        # The cards are shuffled; so are both sides' rows of heavy keys, with a salt.
+        assert plan.count("Exchange hashpartitioning(CardId") == (3 if hot_key_rows == 20 else 1)
+        assert plan.count("_salt") > 0 if hot_key_rows == 20 else "_salt" not in plan
+        assert _equal(chain, gold.spawn_chain(given["cards"], given["spawnables"], hot_key_rows=1_000_000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
